@@ -79,7 +79,7 @@ def dmy_date_is_valid(col: Column) -> Column:
     """True when text is exactly D-M-YYYY (one or two digit day and month)
     and names a real calendar date; year 0000 is rejected."""
     shaped = col.rlike(r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$") & ~col.rlike(r"-0000$")
-    parsed = F.try_to_date(col, F.lit("d-M-yyyy"))
+    parsed = F.try_to_date(col, "d-M-yyyy")
     return shaped & parsed.isNotNull()
 
 

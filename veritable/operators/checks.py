@@ -391,6 +391,66 @@ def first_differences(source: DataFrame, target: DataFrame, n: int = 20, mode: s
 # ------------------------------------------------------------- one-sided
 
 
+def rule_failing(target: DataFrame, validation_type: str, column: str, low: float | None = None, high: float | None = None) -> Column:
+    """The failing-row condition of a one-sided row rule on one column:
+    ``null_value_check``, ``name_check``, ``check_range`` or ``date_check``."""
+    name = resolve(target, column)
+    value, dtype = col(name), target.schema[name].dataType
+    if validation_type == "null_value_check":
+        return null_like(value, dtype)
+    if validation_type == "name_check":
+        text = value.cast("string")
+        return text.isNotNull() & ~text.rlike("^[A-Za-z]")
+    if validation_type == "check_range":
+        return range_failing(value, dtype, low, high)
+    if validation_type == "date_check":
+        text = value.cast("string")
+        return text.isNotNull() & ~dmy_date_is_valid(text)
+    raise ValueError(f"not a row rule: {validation_type}")
+
+
+def fused_rules(target: DataFrame, items: list[tuple[str, str, str, Column]], labels: Labels) -> DataFrame:
+    """Many one-sided row rules in one scan of the target.
+
+    ``items`` holds (case id, check name, column label, failing condition).
+    Returns summary rows with a leading ``test_case_id`` column.
+    """
+    agg = target.agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[F.count_if(cond).alias(f"f{i}") for i, (_, _, _, cond) in enumerate(items)],
+    )
+    stacked = agg.select(
+        "rows",
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(case_id).alias("case_id"),
+                        F.lit(vtype).alias("vtype"),
+                        F.lit(label).cast("string").alias("label"),
+                        F.col(f"f{i}").alias("failed"),
+                    )
+                    for i, (case_id, vtype, label, _) in enumerate(items)
+                ]
+            )
+        ),
+    )
+    failed = F.col("failed").cast("bigint")
+    return stacked.select(
+        F.col("case_id").alias("test_case_id"),
+        F.col("vtype").alias("validation_type"),
+        F.lit(labels.source).alias("source"),
+        F.lit(labels.target).alias("target"),
+        F.lit(None).cast("bigint").alias("number_of_source_records"),
+        F.col("rows").cast("bigint").alias("number_of_target_records"),
+        failed.alias("number_of_failed_records"),
+        F.col("label").alias("column"),
+        _status(failed).alias("status"),
+        F.lit(labels.source_type).alias("source_type"),
+        F.lit(labels.target_type).alias("target_type"),
+    )
+
+
 def _one_sided(target: DataFrame, validation_type: str, labels: Labels, column: str, failing: Column) -> CheckResult:
     agg = target.agg(F.count(F.lit(1)).alias("rows"), F.count_if(failing).alias("failed"))
     summary = summarize(agg, validation_type, labels, column, None, F.col("rows"), F.col("failed"))

@@ -61,27 +61,27 @@ def null_profile(df: DataFrame, columns: list[str]) -> DataFrame:
 
 def approx_distinct(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per column: all rows (exact) and the HyperLogLog++ estimate of distinct
-    non-NULL values, all columns in one scan."""
-    aggs = [F.count(F.lit(1)).cast("bigint").alias("rows")]
-    for i, field in enumerate(df.schema.fields):
+    non-NULL values.
+
+    Cells are unpivoted to (column, 64-bit hash of the value) and one sketch
+    per column is built by a grouped aggregate.  A single sketch type keeps
+    the generated code small however many columns the table has, where one
+    wide sketch per column would grow it linearly.
+    """
+    cells = []
+    for field in df.schema.fields:
         value = col(field.name)
         if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
             # Every NaN bit pattern is one value.
             value = F.when(F.isnan(value), F.lit(float("nan"))).otherwise(value)
-        aggs.append(F.approx_count_distinct(value, rsd).alias(f"d{i}"))
-    agg = df.agg(*aggs)
-    long = agg.select(
-        "rows",
-        F.inline(
-            F.array(
-                *[
-                    F.struct(F.lit(f.name).alias("column_name"), F.col(f"d{i}").cast("double").alias("approx_distinct"))
-                    for i, f in enumerate(df.schema.fields)
-                ]
-            )
-        ),
+        hashed = F.when(value.isNull(), F.lit(None).cast("bigint")).otherwise(F.xxhash64(value))
+        cells.append(F.struct(F.lit(field.name).alias("column_name"), hashed.alias("h")))
+    long = df.select(F.inline(F.array(*cells)))
+    agg = long.groupBy("column_name").agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.approx_count_distinct("h", rsd).cast("double").alias("approx_distinct"),
     )
-    return long.select("column_name", "rows", "approx_distinct")
+    return agg.select("column_name", "rows", "approx_distinct")
 
 
 def batch_quantiles(df: DataFrame, column: str, batch_col: str, accuracy: int = 10000) -> DataFrame:

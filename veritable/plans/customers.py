@@ -41,6 +41,12 @@ def incoming_batch(deltas: DataFrame, batch: int) -> DataFrame:
     )
 
 
+def check_date_format(spark: SparkSession, root: str) -> DataFrame:
+    """Delta rows whose update date is not a real day-month-year date."""
+    deltas = _deltas(spark, root)
+    return checks.date_check(deltas, "UPDATED_ON", Labels("customer_delta", "customer_delta")).summary
+
+
 def scd1_updates(spark: SparkSession, root: str) -> DataFrame:
     return scd.scd1_updates(_snapshot(spark, root), _deltas(spark, root).select(*DIM_COLUMNS), KEY)
 

@@ -1,0 +1 @@
+ALL: dict[str, str] = {}
