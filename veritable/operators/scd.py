@@ -36,16 +36,27 @@ def scd1_inserts(existing: DataFrame, delta: DataFrame, key: str) -> DataFrame:
     return delta.join(existing.select(col(key)), key, "left_anti")
 
 
-def scd1_not_received(existing: DataFrame, delta: DataFrame, key: str) -> DataFrame:
-    """Snapshot rows whose key no delta row has; kept, never deleted."""
-    return existing.join(delta.select(col(key)), key, "left_anti")
+def scd1_not_received(existing: DataFrame, delta: DataFrame, key: str, null_safe: bool = False) -> DataFrame:
+    """Snapshot rows whose key no delta row has; kept, never deleted.
+
+    With ``null_safe`` a NULL key in the snapshot counts as received when the
+    delta has NULL keys too (the snapshot's NULL-key rows are replaced).
+    """
+    if not null_safe:
+        return existing.join(delta.select(col(key)), key, "left_anti")
+    keys = delta.select(col(key).alias("_delta_key"))
+    return existing.join(keys, col(key).eqNullSafe(F.col("_delta_key")), "left_anti")
 
 
-def scd1_merge(existing: DataFrame, delta: DataFrame, key: str) -> DataFrame:
+def scd1_merge(existing: DataFrame, delta: DataFrame, key: str, null_safe: bool = True) -> DataFrame:
     """Expected table after an upsert: every delta row plus untouched snapshot
     rows.  Updates and inserts together are the whole delta, so one anti join
-    suffices.  No change detection, deletes or de-duplication."""
-    return delta.unionByName(scd1_not_received(existing, delta, key))
+    suffices.  No change detection, deletes or de-duplication.
+
+    By default NULL-key rows of the existing table are replaced by the delta's
+    NULL-key rows, so applying the same delta twice gives the same table.
+    """
+    return delta.unionByName(scd1_not_received(existing, delta, key, null_safe))
 
 
 def scd1_replay(existing: DataFrame, deltas: DataFrame, key: str, batch_col: str) -> DataFrame:
