@@ -97,3 +97,32 @@ def test_incremental_load_resumes(spark):
     final = incremental_load(spark, df, "batch_id", f"{base}/t", f"{base}/l")
     assert {(r.batch_id, r.rows_loaded) for r in final.collect()} == {(202401, 10), (202402, 10), (202403, 10)}
     assert spark_bag(spark.read.parquet(f"{base}/t").select("x", "batch_id")) == spark_bag(df)
+
+
+def test_approx_distinct_within_bounds(spark, sf001):
+    from veritable.operators.profile import approx_distinct
+
+    df = spark.read.parquet(f"{sf001}/trip_records.parquet")
+    got = {r.column_name: (r.rows, r.approx_distinct) for r in approx_distinct(df).collect()}
+    total = df.count()
+    for name in df.columns:
+        exact = df.where(F.col(name).isNotNull()).select(name).distinct().count()
+        rows, estimate = got[name]
+        assert rows == total
+        assert abs(estimate - exact) <= (5 if exact < 100 else 0.05 * exact), name
+
+
+def test_quantiles_rank_bound(spark, sf001):
+    from veritable.operators.profile import batch_quantiles
+
+    df = spark.read.parquet(f"{sf001}/trip_records.parquet")
+    for r in batch_quantiles(df, "fare_amount", "batch_id").collect():
+        values = sorted(
+            x.fare_amount for x in df.where((F.col("batch_id") == r.batch_id) & F.col("fare_amount").isNotNull() & ~F.isnan("fare_amount")).collect()
+        )
+        n = len(values)
+        assert r.rows == n
+        for q, v in ((0.5, r.p50), (0.95, r.p95)):
+            lo = sum(1 for x in values if x < v)
+            hi = sum(1 for x in values if x <= v)
+            assert lo - 0.01 * n <= q * n <= hi + 0.01 * n

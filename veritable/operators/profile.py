@@ -59,29 +59,46 @@ def null_profile(df: DataFrame, columns: list[str]) -> DataFrame:
     return long.select("column_name", "rows", "null_count", _status(F.col("null_count")).alias("status"))
 
 
-def approx_distinct(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per column: all rows (exact) and the HyperLogLog++ estimate of distinct
-    non-NULL values.
-
-    Cells are unpivoted to (column, 64-bit hash of the value) and one sketch
-    per column is built by a grouped aggregate.  A single sketch type keeps
-    the generated code small however many columns the table has, where one
-    wide sketch per column would grow it linearly.
+def _sketch_input(field: T.StructField) -> F.Column:
+    """The value an HLL sketch counts: ints, longs and text as they are,
+    anything else as a 64-bit hash.  NaN is one value and -0.0 equals 0.0."""
+    value = col(field.name)
+    dtype = field.dataType
+    if isinstance(dtype, (T.IntegerType, T.LongType, T.StringType)):
+        return value
+    if isinstance(dtype, (T.ByteType, T.ShortType)):
+        return value.cast("int")
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        value = F.when(F.isnan(value), F.lit(float("nan"))).when(value == 0, F.lit(0.0)).otherwise(value.cast("double"))
+    return F.when(value.isNull(), F.lit(None).cast("bigint")).otherwise(F.xxhash64(value))
+
+
+def approx_distinct(df: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Per column: all rows (exact) and an HLL estimate of distinct non-NULL
+    values (relative error about 1.04 / sqrt(2 ** lg_config_k), 0.8% by
+    default).
+
+    One scan builds one mergeable DataSketches HLL sketch per column; the
+    sketches are binary aggregation buffers, so the cost stays flat however
+    many columns the table has, and partial sketches merge across tasks.
     """
-    cells = []
-    for field in df.schema.fields:
-        value = col(field.name)
-        if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
-            # Every NaN bit pattern is one value.
-            value = F.when(F.isnan(value), F.lit(float("nan"))).otherwise(value)
-        hashed = F.when(value.isNull(), F.lit(None).cast("bigint")).otherwise(F.xxhash64(value))
-        cells.append(F.struct(F.lit(field.name).alias("column_name"), hashed.alias("h")))
-    long = df.select(F.inline(F.array(*cells)))
-    agg = long.groupBy("column_name").agg(
+    fields = df.schema.fields
+    agg = df.agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),
-        F.approx_count_distinct("h", rsd).cast("double").alias("approx_distinct"),
+        *[F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_input(f), lg_config_k)).alias(f"d{i}") for i, f in enumerate(fields)],
+    )
+    long = agg.select(
+        "rows",
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(f.name).alias("column_name"), F.col(f"d{i}").cast("double").alias("approx_distinct"))
+                    for i, f in enumerate(fields)
+                ]
+            )
+        ),
     )
-    return agg.select("column_name", "rows", "approx_distinct")
+    return long.select("column_name", "rows", "approx_distinct")
 
 
 def batch_quantiles(df: DataFrame, column: str, batch_col: str, accuracy: int = 10000) -> DataFrame:

@@ -10,7 +10,9 @@ dozen rows, is collected to the driver.
 
 from __future__ import annotations
 
+import hashlib
 import math
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -287,13 +289,15 @@ def run_suite(
     resolver: TableResolver,
     run_dir: str,
     on_case_done: Callable[[str], None] | None = None,
+    parallel_pairs: int = 4,
 ) -> SuiteRun:
     """Run every active case; results land in ``run_dir/results``.
 
-    Cases are processed pair by pair: all cases bound to the same source and
-    target run in one job whose results are written partitioned by case id
-    (replacing any partial output of those cases), then a marker per case
-    records completion.  A rerun with the same
+    All cases bound to the same source and target run in one job whose
+    results are written under that pair's own folder, partitioned by case id
+    (dynamic overwrite replaces only those cases' partial output); then a
+    marker per case records completion.  Pairs are independent, so up to
+    ``parallel_pairs`` of their jobs run at once.  A rerun with the same
     ``run_dir`` skips cases whose marker exists, so any number of stops and
     restarts give the same rows, none twice.
     """
@@ -304,22 +308,28 @@ def run_suite(
         groups.setdefault(_binding_key(case), []).append(case)
     results_path = f"{run_dir}/results"
     all_details: dict[str, DataFrame] = {}
-    for group in groups.values():
+
+    def run_pair(key: tuple, group: list[dict]) -> None:
         todo = [c for c in group if not path_exists(spark, _marker(run_dir, c["test_case_id"]))]
         if not todo:
-            continue
+            return
         frame, details = build_group(spark, todo, resolver, table_names)
         all_details.update(details)
         (
             frame.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("test_case_id")
-            .parquet(results_path)
+            .parquet(f"{results_path}/pair={_pair_id(key)}")
         )
         for case in todo:
             write_marker(spark, _marker(run_dir, case["test_case_id"]))
             if on_case_done is not None:
                 on_case_done(case["test_case_id"])
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_pairs)) as pool:
+        futures = [pool.submit(run_pair, key, group) for key, group in groups.items()]
+        for future in futures:
+            future.result()
     if active:
         stored = spark.read.schema(RESULT_SCHEMA).parquet(results_path).select(*RESULT_COLUMNS)
     else:
@@ -327,6 +337,10 @@ def run_suite(
     return SuiteRun(stored, all_details, run_dir)
 
 
+def _pair_id(key: tuple) -> str:
+    return hashlib.sha1(repr(key).encode("utf-8")).hexdigest()[:16]
+
+
 def _marker(run_dir: str, case_id: str) -> str:
     return f"{run_dir}/done/{case_id}"
 
