@@ -117,3 +117,12 @@ def test_report_keeps_every_case(spark, tables):
     inactive = [r for r in report if r.test_case_id == "C13"][0]
     assert inactive.status is None and inactive.batch_date == "20240702013000"
     assert len({r.hash_key for r in report}) == len(report)
+
+
+def test_failing_cases_keep_details(spark, tables):
+    run_dir = tempfile.mkdtemp(prefix="suite-run-")
+    suite.run_suite(spark, sheet(spark), suite.TableResolver(spark, tables), run_dir, details_path=f"{run_dir}/details")
+    dup = spark.read.parquet(f"{run_dir}/details/test_case_id=C4").collect()
+    assert {(r.k, r.occurrences) for r in dup} == {(None, 1), ("2", 1)}
+    assert spark.read.parquet(f"{run_dir}/details/test_case_id=C9").count() == 2
+    assert not os.path.exists(f"{run_dir}/details/test_case_id=C2")

@@ -167,6 +167,11 @@ def key_profile(source: DataFrame, target: DataFrame, keys: list[str]) -> DataFr
     only_in_target_failed, only_in_source_failed.
     """
     counts, _ = key_counts(source, target, keys)
+    return profile_from_counts(counts)
+
+
+def profile_from_counts(counts: DataFrame) -> DataFrame:
+    """The one-row key profile from per-key counts ``s`` and ``t``."""
     return counts.agg(
         F.coalesce(F.sum("s"), F.lit(0)).cast("bigint").alias("source_rows"),
         F.coalesce(F.sum("t"), F.lit(0)).cast("bigint").alias("target_rows"),

@@ -36,36 +36,43 @@ def contact_pair(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 
 
 def check_count(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts of the landed file and the loaded table; failed is their absolute difference."""
     s, t = contact_pair(spark, root)
     return checks.count_check(s, t, PAIR, KEY).summary
 
 
 def check_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Identifiers occurring in two or more loaded rows (NULL forms one group); failed counts keys, not surplus rows."""
     _, t = contact_pair(spark, root)
     return checks.duplicate_check(t, [KEY], PAIR, KEY).summary
 
 
 def check_uniqueness(spark: SparkSession, root: str) -> DataFrame:
+    """Per column (Identifier, Email) of the loaded table, values occurring in two or more rows."""
     _, t = contact_pair(spark, root)
     return checks.uniqueness_check(t, ["Identifier", "Email"], PAIR).summary
 
 
 def check_nulls(spark: SparkSession, root: str) -> DataFrame:
+    """Per text column of the landed file, rows that are missing or hold a null-like token."""
     landed = ParquetCatalog(spark, root).table(LANDING)
     return checks.null_value_check(landed, ["Surname", "middle_initial", "Email", "Phone"], Labels(LANDING, LANDING)).summary
 
 
 def check_only_in_target(spark: SparkSession, root: str) -> DataFrame:
+    """Identifier occurrences loaded beyond those landed, counted as bags."""
     s, t = contact_pair(spark, root)
     return checks.only_in_target(s, t, [KEY], PAIR, KEY).summary
 
 
 def check_only_in_source(spark: SparkSession, root: str) -> DataFrame:
+    """Identifier occurrences landed but missing from the loaded table, counted as bags."""
     s, t = contact_pair(spark, root)
     return checks.only_in_source(s, t, [KEY], PAIR, KEY).summary
 
 
 def check_data_compare(spark: SparkSession, root: str) -> DataFrame:
+    """Whole-row bag difference of file and table; a changed row counts once per side."""
     s, t = contact_pair(spark, root)
     return checks.data_compare(s, t, PAIR, KEY).summary
 
@@ -77,36 +84,43 @@ def data_compare_details(spark: SparkSession, root: str) -> DataFrame:
 
 
 def diff_mismatched_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Every file and table row whose identifier (NULL included) has a differing row, tagged by side."""
     s, t = contact_pair(spark, root)
     return checks.mismatched_rows(s, t, KEY)
 
 
 def diff_columns(spark: SparkSession, root: str) -> DataFrame:
+    """For each non-NULL identifier with differences, every differing cell with both values."""
     s, t = contact_pair(spark, root)
     return checks.column_differences(s, t, KEY)
 
 
 def check_name(spark: SparkSession, root: str) -> DataFrame:
+    """Loaded surnames that do not start with an ASCII letter (NULL passes)."""
     loaded = ParquetCatalog(spark, root).table(LOADED)
     return checks.name_check(loaded, "Surname", Labels(LOADED, LOADED)).summary
 
 
 def check_range(spark: SparkSession, root: str) -> DataFrame:
+    """Loaded birth months outside 1 to 12 (NULL passes)."""
     loaded = ParquetCatalog(spark, root).table(LOADED)
     return checks.range_check(loaded, "birthmonth", 1, 12, Labels(LOADED, LOADED)).summary
 
 
 def key_reconcile_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Count, duplicate and only-in results of the contact pair from one key aggregate."""
     s, t = contact_pair(spark, root)
     return checks.key_profile(s, t, [KEY])
 
 
 def sample_failures(spark: SparkSession, root: str) -> DataFrame:
+    """The first 20 differing rows in a fixed order, as repeatable evidence."""
     s, t = contact_pair(spark, root)
     return checks.first_differences(s, t, 20)
 
 
 def scan_csv_schema(spark: SparkSession, root: str) -> DataFrame:
+    """The landed file typed by its declared schema; unparsable cells become NULL."""
     return landing_declared(spark, root)
 
 

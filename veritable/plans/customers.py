@@ -48,18 +48,22 @@ def check_date_format(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scd1_updates(spark: SparkSession, root: str) -> DataFrame:
+    """Delta rows (all months) whose customer exists in the snapshot."""
     return scd.scd1_updates(_snapshot(spark, root), _deltas(spark, root).select(*DIM_COLUMNS), KEY)
 
 
 def scd1_inserts(spark: SparkSession, root: str) -> DataFrame:
+    """Delta rows (all months) whose customer the snapshot lacks; NULL ids included."""
     return scd.scd1_inserts(_snapshot(spark, root), _deltas(spark, root).select(*DIM_COLUMNS), KEY)
 
 
 def scd1_not_received(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshot rows whose customer no delta has; kept, never deleted."""
     return scd.scd1_not_received(_snapshot(spark, root), _deltas(spark, root).select(*DIM_COLUMNS), KEY)
 
 
 def scd1_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Expected type 1 dimension: every delta row plus untouched snapshot rows."""
     return scd.scd1_merge(_snapshot(spark, root), _deltas(spark, root).select(*DIM_COLUMNS), KEY)
 
 
@@ -78,6 +82,7 @@ def scd1_expected_vs_dimension(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scd1_monthly_replay(spark: SparkSession, root: str) -> DataFrame:
+    """Dimension after applying each month's delta in order as a type 1 merge."""
     deltas = _deltas(spark, root).select(*DIM_COLUMNS, "batch_month")
     return scd.scd1_replay(_snapshot(spark, root), deltas, KEY, "batch_month")
 
@@ -91,14 +96,17 @@ def scd2_initial_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scd2_new_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Latest-batch rows of customers with history, opened as new versions."""
     return scd.scd2_new_versions(_history(spark, root), incoming_batch(_deltas(spark, root), LATEST_BATCH), AS_OF)
 
 
 def scd2_expire(spark: SparkSession, root: str) -> DataFrame:
+    """Open versions of customers arriving in the latest batch, closed the day before."""
     return scd.scd2_expire(_history(spark, root), incoming_batch(_deltas(spark, root), LATEST_BATCH), AS_OF)
 
 
 def scd2_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Whole expected type 2 history after the latest batch."""
     return scd.scd2_merge(_history(spark, root), incoming_batch(_deltas(spark, root), LATEST_BATCH), AS_OF)
 
 
@@ -108,6 +116,7 @@ def scd2_expected_build(spark: SparkSession, root: str, path: str | None = None)
 
 
 def scd2_monthly_replay(spark: SparkSession, root: str) -> DataFrame:
+    """History after applying each month's delta in order as a type 2 merge."""
     deltas = _deltas(spark, root).where(F.col(KEY).isNotNull()).select(
         F.col(KEY).alias("id"), F.col("NAME").alias("name"), F.col("CITY").alias("city"), "batch_month"
     )
@@ -115,6 +124,7 @@ def scd2_monthly_replay(spark: SparkSession, root: str) -> DataFrame:
 
 
 def add_audit_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshot rows stamped with batch, timestamps and user from the run context."""
     return _audit(ParquetCatalog(spark, root).table("customer_master"), DEFAULT_CONTEXT)
 
 
@@ -126,5 +136,6 @@ def copy_if_absent(df: DataFrame, path: str) -> DataFrame:
 
 
 def parquet_filter_copy(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """History rows with id below 2000000, written only if the target folder is absent."""
     kept = _history(spark, root).where(F.col("id") < 2000000)
     return copy_if_absent(kept, path or shared_dir(spark, "copies/customer_history"))

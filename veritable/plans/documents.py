@@ -14,14 +14,17 @@ def _people(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flatten_struct(spark: SparkSession, root: str) -> DataFrame:
+    """Documents with the household struct replaced by its fields."""
     return nested.flatten_struct(_people(spark, root), "household")
 
 
 def explode_array(spark: SparkSession, root: str) -> DataFrame:
+    """One row per person of each document, keeping documents without people."""
     return nested.explode_array(_people(spark, root), "people")
 
 
 def flatten_nested(spark: SparkSession, root: str) -> DataFrame:
+    """Documents flattened into plain columns, one row per person and tag."""
     return nested.flatten(_people(spark, root))
 
 

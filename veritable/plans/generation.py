@@ -17,10 +17,12 @@ def contact_columns(spark: SparkSession, root: str) -> list[str]:
 
 
 def generate_valid_rows(spark: SparkSession, root: str, n: int = 1_000_000, seed: int = 7) -> DataFrame:
+    """Repeatable well-formed contact rows."""
     return generate.valid_rows(spark, n, seed, contact_columns(spark, root))
 
 
 def generate_invalid_rows(spark: SparkSession, root: str, n: int = 1_000_000, seed: int = 7) -> DataFrame:
+    """Repeatable contact rows breaking every field's rule."""
     return generate.invalid_rows(spark, n, seed, contact_columns(spark, root))
 
 

@@ -29,15 +29,18 @@ def load_layers(spark: SparkSession, landing: DataFrame, folder: str, ctx: RunCo
 
 
 def layer_raw(spark: SparkSession, root: str) -> DataFrame:
+    """The raw contact layer, written and read back."""
     return publish(layers.layer_raw(_landing(spark, root), DEFAULT_CONTEXT), spark, "layers/raw")
 
 
 def layer_bronze(spark: SparkSession, root: str) -> DataFrame:
+    """The bronze contact layer built from the written raw layer."""
     raw = layer_raw(spark, root)
     return publish(layers.layer_bronze(raw, DEFAULT_CONTEXT), spark, "layers/bronze")
 
 
 def layer_silver(spark: SparkSession, root: str) -> DataFrame:
+    """The silver contact layer built from the written bronze layer."""
     bronze = layer_bronze(spark, root)
     return publish(layers.layer_silver(bronze, DEFAULT_CONTEXT), spark, "layers/silver")
 

@@ -16,10 +16,12 @@ EXPORTED_TABLES = ["trip_records", "contact_landing", "contact_warehouse", "cust
 
 
 def schema_column_listing(spark: SparkSession, root: str) -> DataFrame:
+    """Columns and types of every workload table, as rows."""
     cat = ParquetCatalog(spark, root)
     return schema.column_listing(spark, {name: cat.table(name) for name in WORKLOAD_TABLES})
 
 
 def schema_json_export(spark: SparkSession, root: str) -> DataFrame:
+    """Schema JSON of the main tables, loadable by the declared-schema reader."""
     cat = ParquetCatalog(spark, root)
     return schema.schema_export(spark, {name: cat.table(name) for name in EXPORTED_TABLES})

@@ -127,13 +127,32 @@ def _num(value) -> float | None:
 class _Pair:
     source: DataFrame
     target: DataFrame
+    counts: dict = field(default_factory=dict)
     profiles: dict = field(default_factory=dict)
 
+    def key_counts(self, keys: tuple[str, ...]) -> tuple[DataFrame, list[str]]:
+        if keys not in self.counts:
+            self.counts[keys] = checks.key_counts(self.source, self.target, list(keys))
+        return self.counts[keys]
+
     def profile(self, keys: tuple[str, ...]) -> DataFrame:
         if keys not in self.profiles:
-            self.profiles[keys] = checks.key_profile(self.source, self.target, list(keys))
+            self.profiles[keys] = checks.profile_from_counts(self.key_counts(keys)[0])
         return self.profiles[keys]
 
+    def keyed_details(self, vtype: str, keys: tuple[str, ...]) -> DataFrame:
+        counts, names = self.key_counts(keys)
+        if vtype == "duplicate":
+            picked = counts.where(F.col("t") > 1).withColumn("row_count", F.col("t"))
+            extra = "row_count"
+        elif vtype == "records_present_only_target":
+            picked = counts.where(F.col("t") > F.col("s")).withColumn("occurrences", F.col("t") - F.col("s"))
+            extra = "occurrences"
+        else:
+            picked = counts.where(F.col("s") > F.col("t")).withColumn("occurrences", F.col("s") - F.col("t"))
+            extra = "occurrences"
+        return picked.select(*[F.col(n).alias(k) for n, k in zip(names, keys)], extra)
+
 
 def _case_summary(case: dict, pair: _Pair, labels: Labels) -> checks.CheckResult:
     vtype = case["validation_Type"]
@@ -157,7 +176,7 @@ def _case_summary(case: dict, pair: _Pair, labels: Labels) -> checks.CheckResult
             "records_present_only_in_source": ("only_in_source_failed", F.col("source_rows")),
         }[vtype]
         summary = checks.summarize(prof, vtype, labels, key_text, src, F.col("target_rows"), F.col(failed))
-        return checks.CheckResult(summary)
+        return checks.CheckResult(summary, pair.keyed_details(vtype, tuple(keys)))
     if vtype == "uniqueness_check":
         cols = split_list(case["unique_col_list"])
         if not cols:
@@ -241,7 +260,12 @@ def build_group(spark: SparkSession, cases: list[dict], resolver: TableResolver,
         if pair is not None and vtype in KNOWN_CHECKS:
             try:
                 if vtype in RULE_CHECKS or vtype == "null_value_check":
-                    rules.extend(_rule_items(case, pair.target))
+                    items = _rule_items(case, pair.target)
+                    rules.extend(items)
+                    failing = F.lit(False)
+                    for _, _, _, cond in items:
+                        failing = failing | cond
+                    details[case["test_case_id"]] = pair.target.where(failing)
                     continue
                 result = _case_summary(case, pair, labels)
             except (_CaseError, AnalysisException, KeyError, ValueError):
@@ -290,6 +314,7 @@ def run_suite(
     run_dir: str,
     on_case_done: Callable[[str], None] | None = None,
     parallel_pairs: int = 4,
+    details_path: str | None = None,
 ) -> SuiteRun:
     """Run every active case; results land in ``run_dir/results``.
 
@@ -300,6 +325,9 @@ def run_suite(
     ``parallel_pairs`` of their jobs run at once.  A rerun with the same
     ``run_dir`` skips cases whose marker exists, so any number of stops and
     restarts give the same rows, none twice.
+
+    With ``details_path`` the failing rows of every case that did not pass
+    are written there as one table per case before the case is marked done.
     """
     active = [r.asDict() for r in active_cases(cases).collect()]
     table_names = sorted({c["source"] for c in active} | {c["target"] for c in active})
@@ -321,6 +349,12 @@ def run_suite(
             .partitionBy("test_case_id")
             .parquet(f"{results_path}/pair={_pair_id(key)}")
         )
+        if details_path is not None:
+            written = spark.read.parquet(f"{results_path}/pair={_pair_id(key)}")
+            failing = {r[0] for r in written.where(F.col("status") != "PASS").select("test_case_id").distinct().collect()}
+            for case_id in sorted(failing & set(details)):
+                if details[case_id] is not None:
+                    details[case_id].write.mode("overwrite").parquet(f"{details_path}/test_case_id={case_id}")
         for case in todo:
             write_marker(spark, _marker(run_dir, case["test_case_id"]))
             if on_case_done is not None:
@@ -382,10 +416,12 @@ def _sheet(spark: SparkSession, root: str) -> DataFrame:
 
 
 def suite_active_cases(spark: SparkSession, root: str) -> DataFrame:
+    """Control-sheet cases marked to run, with sentinels read as NULL."""
     return active_case_listing(_sheet(spark, root))
 
 
 def suite_group_cases(spark: SparkSession, root: str) -> DataFrame:
+    """Active cases grouped by shared settings, so each pair loads once."""
     return group_cases(_sheet(spark, root))
 
 
@@ -393,16 +429,19 @@ def validation_suite_run(spark: SparkSession, root: str, run_dir: str | None = N
     """Run the control sheet over the catalog's tables; write the summary CSV
     and the report; return the per-case results."""
     cases = _sheet(spark, root)
-    run = run_suite(spark, cases, TableResolver(spark, root), run_dir or shared_dir(spark, f"suite/{DEFAULT_CONTEXT.batch_id}"))
+    folder = run_dir or shared_dir(spark, f"suite/{DEFAULT_CONTEXT.batch_id}")
+    run = run_suite(spark, cases, TableResolver(spark, root), folder, details_path=f"{folder}/details")
     publish_outputs(spark, cases, run, DEFAULT_CONTEXT)
     return run.results
 
 
 def suite_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The suite's results without case ids, as written to the summary CSV."""
     return validation_suite_run(spark, root).drop("test_case_id")
 
 
 def suite_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every case joined to its own results, stamped and hashed, as written to the report."""
     cases = _sheet(spark, root)
     run = run_suite(spark, cases, TableResolver(spark, root), shared_dir(spark, f"suite/{DEFAULT_CONTEXT.batch_id}"))
     publish_outputs(spark, cases, run, DEFAULT_CONTEXT)

@@ -21,26 +21,31 @@ def _tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 
 
 def check_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Columns missing, extra or retyped between the lake trips and the warehouse copy."""
     lake, warehouse = _tables(spark, root)
     return checks.schema_differences(lake, warehouse)
 
 
 def duplicate_keys_detail(spark: SparkSession, root: str) -> DataFrame:
+    """Every trip key repeated in the warehouse copy with its row count."""
     _, warehouse = _tables(spark, root)
     return checks.repeated_keys(warehouse, [k.upper() for k in TRIP_KEY])
 
 
 def trip_duplicate_check(spark: SparkSession, root: str) -> DataFrame:
+    """Per monthly batch of landed trips: rows, repeated trip keys and surplus rows."""
     lake, _ = _tables(spark, root)
     return profile.batch_duplicates(lake, TRIP_KEY, "batch_id")
 
 
 def trip_fare_range_check(spark: SparkSession, root: str) -> DataFrame:
+    """Per monthly batch: trips whose fare is NaN or outside 0 to 500."""
     lake, _ = _tables(spark, root)
     return profile.batch_range(lake, "fare_amount", 0.0, 500.0, "batch_id")
 
 
 def trip_null_check(spark: SparkSession, root: str) -> DataFrame:
+    """Per column of the landed trips: rows with a NULL, NaN or null-like value."""
     lake, _ = _tables(spark, root)
     columns = ["passenger_count", "RatecodeID", "store_and_fwd_flag", "congestion_surcharge", "Airport_fee", "total_amount"]
     return profile.null_profile(lake, columns)
@@ -55,21 +60,25 @@ def trip_batch_count_check(spark: SparkSession, root: str, batch: int = 202403)
 
 
 def trip_batch_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    """Row-level bag reconciliation of lake and warehouse trips, one result per batch."""
     lake, warehouse = _tables(spark, root)
     return profile.batch_reconcile(lake, warehouse.drop("LOAD_TS"), "batch_id")
 
 
 def add_hash_key(spark: SparkSession, root: str) -> DataFrame:
+    """Landed trips with a collision-safe SHA-256 of vendor, pickup time and pickup zone."""
     lake, _ = _tables(spark, root)
     picked = lake.select("VendorID", "tpep_pickup_datetime", "PULocationID")
     return _add_hash(picked, ["VendorID", "tpep_pickup_datetime", "PULocationID"], "row_hash")
 
 
 def approx_distinct_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct values per trip column, for fast uniqueness profiling."""
     lake, _ = _tables(spark, root)
     return profile.approx_distinct(lake)
 
 
 def approx_fare_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 95th percentile of fares per batch, for tuning range checks."""
     lake, _ = _tables(spark, root)
     return profile.batch_quantiles(lake, "fare_amount", "batch_id")
