@@ -18,6 +18,7 @@ PAIRS = [
     (contacts.check_data_compare, contacts_sql.CHECK_DATA_COMPARE_SQL),
     (contacts.diff_mismatched_rows, contacts_sql.DIFF_MISMATCHED_ROWS_SQL),
     (contacts.diff_columns, contacts_sql.DIFF_COLUMNS_SQL),
+    (contacts.diff_column_counts, contacts_sql.DIFF_COLUMN_COUNTS_SQL),
     (contacts.check_name, contacts_sql.CHECK_NAME_SQL),
     (contacts.check_range, contacts_sql.CHECK_RANGE_SQL),
     (contacts.key_reconcile_profile, contacts_sql.KEY_RECONCILE_PROFILE_SQL),
@@ -33,6 +34,7 @@ PAIRS = [
     (trips.trip_null_check, trips_sql.TRIP_NULL_CHECK_SQL),
     (trips.trip_batch_count_check, trips_sql.TRIP_BATCH_COUNT_CHECK_SQL),
     (trips.trip_batch_reconcile, trips_sql.TRIP_BATCH_RECONCILE_SQL),
+    (trips.trip_batch_key_reconcile, trips_sql.TRIP_BATCH_KEY_RECONCILE_SQL),
     (customers.check_date_format, customers_sql.CHECK_DATE_FORMAT_SQL),
     (customers.scd1_updates, customers_sql.SCD1_UPDATES_SQL),
     (customers.scd1_inserts, customers_sql.SCD1_INSERTS_SQL),

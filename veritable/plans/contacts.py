@@ -95,6 +95,16 @@ def diff_columns(spark: SparkSession, root: str) -> DataFrame:
     return checks.column_differences(s, t, KEY)
 
 
+def diff_column_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per column, how many cells differ between file and table and for how
+    many identifiers: a triage view of :func:`diff_columns`."""
+    cells = diff_columns(spark, root)
+    return cells.groupBy("column_name").agg(
+        F.count(F.lit(1)).cast("bigint").alias("differing_cells"),
+        F.countDistinct(KEY).cast("bigint").alias("keys"),
+    )
+
+
 def check_name(spark: SparkSession, root: str) -> DataFrame:
     """Loaded surnames that do not start with an ASCII letter (NULL passes)."""
     loaded = ParquetCatalog(spark, root).table(LOADED)

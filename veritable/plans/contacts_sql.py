@@ -172,3 +172,8 @@ CONTACT_GOLDEN_SUITE_SQL = " UNION ALL ".join(
         _summary("schema_check", "18", "18", "0"),
     ]
 )
+
+DIFF_COLUMN_COUNTS_SQL = (
+    "SELECT column_name, CAST(count(*) AS BIGINT) AS differing_cells, CAST(count(DISTINCT Identifier) AS BIGINT) AS keys "
+    f"FROM ({DIFF_COLUMNS_SQL}) GROUP BY column_name"
+)

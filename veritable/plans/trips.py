@@ -65,6 +65,22 @@ def trip_batch_reconcile(spark: SparkSession, root: str) -> DataFrame:
     return profile.batch_reconcile(lake, warehouse.drop("LOAD_TS"), "batch_id")
 
 
+def trip_batch_key_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    """Per batch, trips lost or added by the load judged by trip key alone
+    (bag counts), separating missing and extra trips from changed values."""
+    lake, warehouse = _tables(spark, root)
+    counts, names = checks.key_counts(lake, warehouse, ["batch_id", *TRIP_KEY])
+    out = counts.groupBy(F.col(names[0]).cast("int").alias("batch_id")).agg(
+        F.sum("s").cast("bigint").alias("source_rows"),
+        F.sum("t").cast("bigint").alias("target_rows"),
+        F.sum(F.greatest(F.col("s") - F.col("t"), F.lit(0))).cast("bigint").alias("missing_in_target"),
+        F.sum(F.greatest(F.col("t") - F.col("s"), F.lit(0))).cast("bigint").alias("extra_in_target"),
+        F.count_if(F.col("t") > 1).cast("bigint").alias("repeated_target_keys"),
+    )
+    failed = F.col("missing_in_target") + F.col("extra_in_target")
+    return out.withColumn("status", F.when(failed > 0, F.lit("FAIL")).otherwise(F.lit("PASS")))
+
+
 def add_hash_key(spark: SparkSession, root: str) -> DataFrame:
     """Landed trips with a collision-safe SHA-256 of vendor, pickup time and pickup zone."""
     lake, _ = _tables(spark, root)

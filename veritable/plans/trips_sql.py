@@ -99,3 +99,25 @@ CHECK_SCHEMA_SQL = (
     "(NULL, 'load_ts', NULL, 'timestamp')) "
     "AS v(source_col_name, target_col_name, source_data_type, target_data_type)"
 )
+
+_TEXT_KEY = ["batch_id", "VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "PULocationID", "DOLocationID"]
+
+
+def _key_text(c: str, warehouse: bool) -> str:
+    name = c.upper() if warehouse else c
+    if c.startswith("tpep_"):
+        value = f"timezone('UTC', {name})" if warehouse else name
+        return f"strftime({value}, '%Y-%m-%d %H:%M:%S')"
+    return f"CAST({name} AS VARCHAR)"
+
+
+TRIP_BATCH_KEY_RECONCILE_SQL = (
+    "WITH u AS (SELECT " + ", ".join(f"{_key_text(c, False)} AS k{i}" for i, c in enumerate(_TEXT_KEY)) + ", 0 AS side FROM trip_records "
+    "UNION ALL SELECT " + ", ".join(f"{_key_text(c, True)} AS k{i}" for i, c in enumerate(_TEXT_KEY)) + ", 1 AS side FROM trip_warehouse), "
+    "g AS (SELECT k0, count(*) FILTER (WHERE side = 0) AS s, count(*) FILTER (WHERE side = 1) AS t FROM u GROUP BY k0, k1, k2, k3, k4, k5), "
+    "b AS (SELECT CAST(k0 AS INTEGER) AS batch_id, sum(s) AS sr, sum(t) AS tr, sum(greatest(s - t, 0)) AS mis, "
+    "sum(greatest(t - s, 0)) AS ext, count(*) FILTER (WHERE t > 1) AS rep FROM g GROUP BY k0) "
+    "SELECT batch_id, CAST(sr AS BIGINT) AS source_rows, CAST(tr AS BIGINT) AS target_rows, CAST(mis AS BIGINT) AS missing_in_target, "
+    "CAST(ext AS BIGINT) AS extra_in_target, CAST(rep AS BIGINT) AS repeated_target_keys, "
+    "CASE WHEN mis + ext > 0 THEN 'FAIL' ELSE 'PASS' END AS status FROM b"
+)
