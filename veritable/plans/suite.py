@@ -313,7 +313,7 @@ def run_suite(
     resolver: TableResolver,
     run_dir: str,
     on_case_done: Callable[[str], None] | None = None,
-    parallel_pairs: int = 4,
+    parallel_pairs: int = 8,
     details_path: str | None = None,
 ) -> SuiteRun:
     """Run every active case; results land in ``run_dir/results``.
@@ -352,9 +352,14 @@ def run_suite(
         if details_path is not None:
             written = spark.read.parquet(f"{results_path}/pair={_pair_id(key)}")
             failing = {r[0] for r in written.where(F.col("status") != "PASS").select("test_case_id").distinct().collect()}
-            for case_id in sorted(failing & set(details)):
-                if details[case_id] is not None:
-                    details[case_id].write.mode("overwrite").parquet(f"{details_path}/test_case_id={case_id}")
+            chosen = [c for c in sorted(failing & set(details)) if details[c] is not None]
+            with ThreadPoolExecutor(max_workers=max(1, parallel_pairs)) as writers:
+                jobs = [
+                    writers.submit(details[c].write.mode("overwrite").parquet, f"{details_path}/test_case_id={c}")
+                    for c in chosen
+                ]
+                for job in jobs:
+                    job.result()
         for case in todo:
             write_marker(spark, _marker(run_dir, case["test_case_id"]))
             if on_case_done is not None:
