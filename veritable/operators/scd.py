@@ -23,17 +23,24 @@ CLOSE_SUFFIX = "T23:59:59.0000Z"
 HISTORY_COLUMNS = ["id", "name", "city", "start_date", "end_date", "history_flag"]
 
 
+def _keys(df: DataFrame, key: str) -> DataFrame:
+    """Distinct key values.  Deduplicating before a semi or anti join lets a
+    key repeated many times collapse in the map-side partial aggregate instead
+    of landing whole in one join task."""
+    return df.select(col(key)).distinct()
+
+
 # ------------------------------------------------------------------ type 1
 
 
 def scd1_updates(existing: DataFrame, delta: DataFrame, key: str) -> DataFrame:
     """Delta rows whose key exists in the snapshot (each delta row once)."""
-    return delta.join(existing.select(col(key)), key, "left_semi")
+    return delta.join(_keys(existing, key), key, "left_semi")
 
 
 def scd1_inserts(existing: DataFrame, delta: DataFrame, key: str) -> DataFrame:
     """Delta rows with a key the snapshot lacks; NULL keys match nothing."""
-    return delta.join(existing.select(col(key)), key, "left_anti")
+    return delta.join(_keys(existing, key), key, "left_anti")
 
 
 def scd1_not_received(existing: DataFrame, delta: DataFrame, key: str, null_safe: bool = False) -> DataFrame:
@@ -43,8 +50,8 @@ def scd1_not_received(existing: DataFrame, delta: DataFrame, key: str, null_safe
     delta has NULL keys too (the snapshot's NULL-key rows are replaced).
     """
     if not null_safe:
-        return existing.join(delta.select(col(key)), key, "left_anti")
-    keys = delta.select(col(key).alias("_delta_key"))
+        return existing.join(_keys(delta, key), key, "left_anti")
+    keys = _keys(delta, key).select(col(key).alias("_delta_key"))
     return existing.join(keys, col(key).eqNullSafe(F.col("_delta_key")), "left_anti")
 
 
@@ -72,7 +79,7 @@ def scd1_replay(existing: DataFrame, deltas: DataFrame, key: str, batch_col: str
     latest = keyed.groupBy(col(key)).agg(F.max(col(batch_col)).alias("_latest"))
     winners = keyed.join(latest, [key]).where(col(batch_col) == F.col("_latest")).select(*[col(c) for c in columns])
     orphans = deltas.where(col(key).isNull()).select(*[col(c) for c in columns])
-    untouched = existing.join(keyed.select(col(key)), key, "left_anti")
+    untouched = existing.join(_keys(keyed, key), key, "left_anti")
     return winners.unionByName(orphans).unionByName(untouched)
 
 
@@ -99,13 +106,13 @@ def scd2_open(rows: DataFrame, as_of: date) -> DataFrame:
 
 def scd2_new_versions(history: DataFrame, incoming: DataFrame, as_of: date) -> DataFrame:
     """Incoming rows whose id already has history, opened as new versions."""
-    return scd2_open(incoming.join(history.select("id"), "id", "left_semi"), as_of)
+    return scd2_open(incoming.join(_keys(history, "id"), "id", "left_semi"), as_of)
 
 
 def scd2_expire(history: DataFrame, incoming: DataFrame, as_of: date) -> DataFrame:
     """Open versions of arriving ids, closed the day before as_of."""
     opened = history.where(~F.col("history_flag"))
-    hit = opened.join(incoming.select("id"), "id", "left_semi")
+    hit = opened.join(_keys(incoming, "id"), "id", "left_semi")
     return hit.select(
         "id", "name", "city", "start_date",
         F.lit(close_text(as_of)).alias("end_date"),
