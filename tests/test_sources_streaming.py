@@ -126,3 +126,21 @@ def test_quantiles_rank_bound(spark, sf001):
             lo = sum(1 for x in values if x < v)
             hi = sum(1 for x in values if x <= v)
             assert lo - 0.01 * n <= q * n <= hi + 0.01 * n
+
+
+def test_declared_csv_read(spark):
+    from veritable.sources.declared import read_csv_declared
+
+    path = _tmp("declared")
+    # made-up contact-like cells: padded, signed, fractional and oversized numbers
+    rows = [(" 12 ", "Ann", "5"), ("+7", "", "1.0"), ("12ab", " Bo ", "99999999999"), (None, None, None)]
+    spark.createDataFrame(rows, "a string, b string, c string").write.option("header", True).option(
+        "ignoreLeadingWhiteSpace", False
+    ).option("ignoreTrailingWhiteSpace", False).csv(path)
+    schema = schema_from_json(json.dumps({"type": "struct", "fields": [
+        {"name": "id", "type": "bigint", "nullable": True, "metadata": {}},
+        {"name": "name", "type": "string", "nullable": True, "metadata": {}},
+        {"name": "n", "type": "int", "nullable": True, "metadata": {}},
+    ]}))
+    got = Counter(tuple(r) for r in read_csv_declared(spark, path, schema).collect())
+    assert got == Counter([(12, "Ann", 5), (7, None, None), (None, " Bo ", None), (None, None, None)])

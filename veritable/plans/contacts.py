@@ -149,8 +149,8 @@ def exclude_audit_columns(spark: SparkSession, root: str) -> DataFrame:
 def contact_golden_suite(spark: SparkSession, root: str) -> DataFrame:
     """The nine classic results of the contact pair in one plan.
 
-    Keyed checks share one key aggregate, so the file and table are each
-    scanned once for them.
+    Keyed checks share one key aggregate and the null checks share one scan
+    of the table.
     """
     s, t = contact_pair(spark, root)
     profile = checks.key_profile(s, t, [KEY])
@@ -166,7 +166,8 @@ def contact_golden_suite(spark: SparkSession, root: str) -> DataFrame:
     ]
     parts.append(checks.data_compare(s, t, PAIR, KEY).summary)
     parts.append(checks.uniqueness_check(t, [KEY], PAIR).summary)
-    parts.append(checks.null_value_check(t, ["Surname", "middle_initial"], PAIR).summary)
+    rules = [("", "null_value_check", c, checks.rule_failing(t, "null_value_check", c)) for c in ("Surname", "middle_initial")]
+    parts.append(checks.fused_rules(t, rules, PAIR).drop("test_case_id"))
     parts.append(checks.schema_check(s, t, PAIR, KEY).summary)
     out = parts[0]
     for part in parts[1:]:
