@@ -126,3 +126,46 @@ def test_failing_cases_keep_details(spark, tables):
     assert {(r.k, r.occurrences) for r in dup} == {(None, 1), ("2", 1)}
     assert spark.read.parquet(f"{run_dir}/details/test_case_id=C9").count() == 2
     assert not os.path.exists(f"{run_dir}/details/test_case_id=C2")
+
+
+def test_file_sources_and_builders(spark, tables):
+    from veritable.operators.schema import schema_json
+
+    a = spark.read.parquet(os.path.join(tables, "a.parquet"))
+    a.write.option("header", True).csv(os.path.join(tables, "a_csv"))
+    a.write.json(os.path.join(tables, "a_json"))
+    with open(os.path.join(tables, "a_schema.json"), "w") as handle:
+        handle.write(schema_json(a.schema))
+    with open(os.path.join(tables, "pick.sql"), "w") as handle:
+        handle.write("select * from a where k = 1")
+
+    def row(cid, kind, name, schema_path=None, query=None):
+        values = list(case(cid, "data_compare", target="a"))
+        values[COLUMNS.index("source")] = name
+        values[COLUMNS.index("source_type")] = kind
+        values[COLUMNS.index("source_schema_path")] = schema_path or "NOT APPL"
+        values[COLUMNS.index("source_transformation_query_path")] = query or "NOT APPL"
+        return tuple(values)
+
+    cases = spark.createDataFrame(
+        [
+            row("F1", "csv", "a_csv", schema_path="a_schema.json"),
+            row("F2", "json", "a_json"),
+            row("F3", "parquet", "a.parquet"),
+            row("F4", "table", "a", query="pick.sql"),
+            row("F5", "derived", "x", query="same_as_a"),
+            row("F6", "csv", "a_csv"),
+        ],
+        SCHEMA,
+    )
+    builders = {"same_as_a": lambda s: s.read.parquet(os.path.join(tables, "a.parquet"))}
+    resolver = suite.TableResolver(spark, tables, builders=builders)
+    got = _results(suite.run_suite(spark, cases, resolver, tempfile.mkdtemp(prefix="suite-run-")).results)
+    assert got[("F1", "k")][2] == 0
+    assert got[("F3", "k")][2] == 0
+    assert got[("F4", "k")][:3] == (1, 4, 3)
+    assert got[("F5", "k")][2] == 0
+    # inferred CSV types differ from the table's, so cells compare as text and still match
+    assert got[("F6", "k")][2] == 0
+    # JSON inference orders columns by name, so positions pair other columns: bound, and different
+    assert got[("F2", "k")][3] == "FAIL"

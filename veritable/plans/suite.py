@@ -27,6 +27,8 @@ from veritable.operators import checks
 from veritable.operators.checks import SUMMARY_COLUMNS, Labels
 from veritable.operators.columns import exclude_columns
 from veritable.sources.catalog import ParquetCatalog
+from veritable.sources.declared import read_csv_declared, schema_from_json
+from veritable.sources.files import read_avro, read_csv_inferred, read_json, read_lake_folder, read_text
 
 UNSET = "NOT APPL"
 
@@ -89,12 +91,31 @@ def group_cases(cases: DataFrame) -> DataFrame:
 
 
 class TableResolver:
-    """Binds a case side to a table of a Parquet catalog, or to the result of
-    the case's SQL text run over the catalog's tables."""
+    """Binds a case side to data.
+
+    * SQL text in the query column runs over the catalog's tables (registered
+      as temporary views); a query path ending in ``.sql`` is read and run the
+      same way; a query naming a registered builder computes a derived table.
+    * ``table`` and ``snowflake`` sides (and any side without a file kind) read
+      the catalog table of that name.
+    * ``parquet``, ``csv``, ``json``, ``avro``, ``text`` and ``adls`` sides
+      read a file or folder under ``files_root`` with the matching reader:
+      CSV by its declared schema file when one is named, else with inferred
+      types; JSON as lines or multi-line documents, flattened; lake folders as
+      all-text CSV.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        files_root: str | None = None,
+        builders: dict[str, Callable[[SparkSession], DataFrame]] | None = None,
+    ):
         self.spark = spark
         self.catalog = ParquetCatalog(spark, root)
+        self.files_root = (files_root or root).rstrip("/")
+        self.builders = builders or {}
         self._views: set[str] = set()
 
     def _view(self, name: str) -> None:
@@ -102,15 +123,54 @@ class TableResolver:
             self.catalog.register([name])
             self._views.add(name)
 
-    def bind(self, name: str, kind: str | None, query: str | None, table_names: list[str]) -> DataFrame:
-        if query and not query.lower().endswith((".sql", ".py")):
-            for table in table_names:
-                try:
-                    self._view(table)
-                except AnalysisException:
-                    pass
-            return self.spark.sql(query)
-        return self.catalog.table(name)
+    def _sql(self, text: str, table_names: list[str]) -> DataFrame:
+        for table in table_names:
+            try:
+                self._view(table)
+            except AnalysisException:
+                pass
+        return self.spark.sql(text)
+
+    def _path(self, name: str) -> str:
+        return name if "://" in name or name.startswith("/") else f"{self.files_root}/{name}"
+
+    def bind(
+        self,
+        name: str,
+        kind: str | None,
+        query: str | None,
+        table_names: list[str],
+        multiline: str | None = None,
+        schema_path: str | None = None,
+    ) -> DataFrame:
+        if query:
+            if query in self.builders:
+                return self.builders[query](self.spark)
+            if query.lower().endswith(".sql"):
+                text = self.spark.read.text(self._path(query), wholetext=True).first()[0]
+                return self._sql(text, table_names)
+            if not query.lower().endswith(".py"):
+                return self._sql(query, table_names)
+        kind = (kind or "table").lower()
+        if kind in ("table", "snowflake"):
+            return self.catalog.table(name)
+        path = self._path(name)
+        if kind == "parquet":
+            return self.spark.read.parquet(path)
+        if kind == "csv":
+            if schema_path:
+                text = self.spark.read.text(self._path(schema_path), wholetext=True).first()[0]
+                return read_csv_declared(self.spark, path, schema_from_json(text))
+            return read_csv_inferred(self.spark, path)[0]
+        if kind == "json":
+            return read_json(self.spark, path, multiline=str(multiline).strip().lower() in ("true", "y", "yes", "1"))
+        if kind == "avro":
+            return read_avro(self.spark, path)
+        if kind == "text":
+            return read_text(self.spark, path)
+        if kind == "adls":
+            return read_lake_folder(self.spark, path)
+        raise ValueError(f"unknown source kind {kind!r}")
 
 
 # --------------------------------------------------------------- one case
@@ -247,8 +307,14 @@ def build_group(spark: SparkSession, cases: list[dict], resolver: TableResolver,
     first = cases[0]
     parts, details, rules = [], {}, []
     try:
-        source = resolver.bind(first["source"], first["source_type"], first["source_transformation_query_path"], table_names)
-        target = resolver.bind(first["target"], first["target_type"], first["target_transformation_query_path"], table_names)
+        source = resolver.bind(
+            first["source"], first["source_type"], first["source_transformation_query_path"], table_names,
+            first["source_json_multiline"], first["source_schema_path"],
+        )
+        target = resolver.bind(
+            first["target"], first["target_type"], first["target_transformation_query_path"], table_names,
+            first["target_json_multiline"], first["target_schema_path"],
+        )
         excluded = first["exclude_columns"]
         pair = _Pair(exclude_columns(source, excluded), exclude_columns(target, excluded))
     except (AnalysisException, KeyError, ValueError):
