@@ -191,3 +191,9 @@ def test_text_alignment_of_differing_types(spark):
     t = spark.createDataFrame([(1, "2024-01-01 10:00:00")], "k bigint, ts string").select("k", F.to_timestamp("ts").alias("ts"))
     assert _one(checks.data_compare(s, t, L, "k").summary).number_of_failed_records == 0
     assert norm(1.0) == 1.0
+
+
+def test_map_columns_compare_by_entries(spark):
+    s = spark.createDataFrame([(1, {"a": 1, "b": 2}), (2, {"x": 1})], "k int, m map<string,int>")
+    t = spark.createDataFrame([(1, {"b": 2, "a": 1}), (2, {"x": 2})], "k int, m map<string,int>")
+    assert _one(checks.data_compare(s, t, L, "k").summary).number_of_failed_records == 2

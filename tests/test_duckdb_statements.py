@@ -62,6 +62,6 @@ def _folders(root):
 
 
 @pytest.mark.parametrize("job,sql", PAIRS, ids=[p[0].__name__ for p in PAIRS])
-def test_job_matches_reference_sql(spark, data_root, job, sql):
+def test_job_matches_duckdb_statement(spark, data_root, job, sql):
     for folder in _folders(data_root):
         assert_same_bag(job(spark, folder), folder, sql)

@@ -101,7 +101,7 @@ def align_pair(source: DataFrame, target: DataFrame, mode: str = "text") -> tupl
     tz = source.sparkSession.conf.get("spark.sql.session.timeZone", "UTC")
     s_cols, t_cols = [], []
     for s_field, t_field in zip(source.schema.fields, target.schema.fields):
-        s_expr, t_expr = col(s_field.name), col(t_field.name)
+        s_expr, t_expr = _comparable(col(s_field.name), s_field.dataType), _comparable(col(t_field.name), t_field.dataType)
         if s_field.dataType != t_field.dataType:
             if mode == "text":
                 s_expr = as_text(s_expr, s_field.dataType, tz)
@@ -113,6 +113,13 @@ def align_pair(source: DataFrame, target: DataFrame, mode: str = "text") -> tupl
     return source.select(*s_cols), target.select(*t_cols)
 
 
+def _comparable(expr: Column, dtype: T.DataType) -> Column:
+    """Maps cannot be grouped or compared; their sorted entries can."""
+    if isinstance(dtype, T.MapType):
+        return F.array_sort(F.map_entries(expr))
+    return expr
+
+
 def _to_type(expr: Column, have: T.DataType, want: T.DataType, tz: str) -> Column:
     if isinstance(have, T.TimestampType) and isinstance(want, T.TimestampNTZType):
         return utc_wall_time(expr, tz)
