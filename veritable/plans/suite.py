@@ -215,6 +215,8 @@ class _Pair:
 
 
 def _case_summary(case: dict, pair: _Pair, labels: Labels) -> checks.CheckResult:
+    """Summary and details of a keyed, uniqueness, whole-row or schema case
+    (row rules are fused separately, see :func:`_rule_items`)."""
     vtype = case["validation_Type"]
     key_text = case["key_col_list"]
     keys = split_list(key_text)
@@ -242,24 +244,10 @@ def _case_summary(case: dict, pair: _Pair, labels: Labels) -> checks.CheckResult
         if not cols:
             raise _CaseError("unique column list required")
         return checks.uniqueness_check(t, cols, labels)
-    if vtype == "null_value_check":
-        cols = split_list(case["null_col_list"])
-        if not cols:
-            raise _CaseError("null column list required")
-        return checks.null_value_check(t, cols, labels)
     if vtype == "data_compare":
         return checks.data_compare(s, t, labels, key_text)
     if vtype == "schema_check":
         return checks.schema_check(s, t, labels, key_text)
-    if vtype in RULE_CHECKS:
-        column = (case["dq_column"] or "").strip()
-        if not column:
-            raise _CaseError("rule column required")
-        if vtype == "name_check":
-            return checks.name_check(t, column, labels, case["dq_column"])
-        if vtype == "check_range":
-            return checks.range_check(t, column, _num(case["min_val"]), _num(case["max_val"]), labels, case["dq_column"])
-        return checks.date_check(t, column, labels, case["dq_column"])
     raise _CaseError(f"unknown check {vtype!r}")
 
 
