@@ -197,3 +197,17 @@ def test_map_columns_compare_by_entries(spark):
     s = spark.createDataFrame([(1, {"a": 1, "b": 2}), (2, {"x": 1})], "k int, m map<string,int>")
     t = spark.createDataFrame([(1, {"b": 2, "a": 1}), (2, {"x": 2})], "k int, m map<string,int>")
     assert _one(checks.data_compare(s, t, L, "k").summary).number_of_failed_records == 2
+
+
+def test_utc_alignment_under_other_session_zone(spark):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        s = spark.createDataFrame([(1, "2024-03-10 09:30:00")], "k int, ts string").select("k", F.to_timestamp_ntz("ts").alias("ts"))
+        # the same instant stored with a zone: 09:30 UTC
+        t = spark.createDataFrame([(1, 1710063000)], "k bigint, sec bigint").select("k", F.timestamp_seconds("sec").alias("ts"))
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        assert _one(checks.data_compare(s, t, L, "k").summary).number_of_failed_records == 0
+        a, b = checks.align_pair(s, t, mode="source")
+        assert a.collect() == b.collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
