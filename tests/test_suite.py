@@ -169,3 +169,18 @@ def test_file_sources_and_builders(spark, tables):
     assert got[("F6", "k")][2] == 0
     # JSON inference orders columns by name, so positions pair other columns: bound, and different
     assert got[("F2", "k")][3] == "FAIL"
+
+
+def test_summary_csv_and_report_written(spark, tables):
+    from veritable.context import DEFAULT_CONTEXT
+    from veritable.operators.checks import SUMMARY_COLUMNS
+
+    cases = sheet(spark)
+    run = suite.run_suite(spark, cases, suite.TableResolver(spark, tables), tempfile.mkdtemp(prefix="suite-run-"))
+    for _ in range(2):
+        suite.publish_outputs(spark, cases, run, DEFAULT_CONTEXT)
+    csv = spark.read.option("header", True).csv(f"{run.run_dir}/summary_csv")
+    assert csv.columns == SUMMARY_COLUMNS
+    assert csv.count() == len(EXPECTED)
+    # one row per case and checked column (C6 checks two), written twice but replaced
+    assert spark.read.parquet(f"{run.run_dir}/report").count() == 16
