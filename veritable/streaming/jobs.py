@@ -13,6 +13,8 @@ from veritable.streaming import versions
 
 
 def _file_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_trigger: int | None) -> DataFrame:
+    """Files landing under ``path``; ``files_per_trigger`` caps a micro-batch
+    (unset, each micro-batch takes what has arrived)."""
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
@@ -30,7 +32,7 @@ def trip_batch_totals(
     schema: T.StructType,
     checkpoint: str,
     output: str,
-    files_per_trigger: int | None = 1,
+    files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Running per-batch trip counts, fare totals and late rows.
 
@@ -74,7 +76,7 @@ def scd1_stream_upsert(
     checkpoint: str,
     state: str,
     columns: list[str],
-    files_per_trigger: int | None = 1,
+    files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Apply delta files as they arrive to a dimension as type 1 upserts.
 
@@ -109,7 +111,7 @@ def contact_quarantine(
     checkpoint: str,
     passed_path: str,
     quarantine_path: str,
-    files_per_trigger: int | None = 1,
+    files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Type arriving contact files by their declared schema; rows with an
     identifier are appended to the raw table, the rest to quarantine with
