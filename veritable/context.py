@@ -57,9 +57,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not _is_local(spark):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
     path = tempfile.mkdtemp(prefix="veritable-")
-    spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
-    return path
+    try:
+        spark.conf.set("spark.checkpoint.dir", path)
+    except Exception:
+        # Some sessions reject runtime changes of core settings; the
+        # context's checkpoint folder set above is read first next time.
+        pass
+    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+    return jdir.get().rstrip("/") if jdir.isDefined() else path
 
 
 def shared_dir(spark: SparkSession, name: str, fresh: bool = True) -> str:
