@@ -48,3 +48,16 @@ def test_mixed_halves(spark):
     valid = {tuple(r)[1:] for r in generate.valid_rows(spark, 5, 7, CONTACT_COLUMNS).collect()}
     invalid = {tuple(r)[1:] for r in generate.invalid_rows(spark, 5, 7, CONTACT_COLUMNS).collect()}
     assert {tuple(r)[1:] for r in rows[:5]} == valid and {tuple(r)[1:] for r in rows[5:]} == invalid
+
+
+def test_written_file_named_by_run_date(spark, tmp_path):
+    from datetime import datetime, timezone
+
+    from veritable.context import RunContext
+
+    ctx = RunContext.at(datetime(2024, 7, 2, 1, 30, tzinfo=timezone.utc), "tester")
+    rows = generate.mixed_rows(spark, 6, 7, CONTACT_COLUMNS)
+    path = generate.write_contact_file(rows, str(tmp_path), ctx)
+    assert path.endswith("/Contact_info_02072024.csv")
+    back = spark.read.option("header", True).csv(path)
+    assert back.columns == CONTACT_COLUMNS and back.count() == 6

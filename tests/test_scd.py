@@ -4,6 +4,8 @@ against a batch-by-batch loop."""
 from collections import Counter
 from datetime import date
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.helpers import spark_bag
@@ -86,3 +88,20 @@ def test_scd2_replay_equals_loop(spark):
         batch = df.where(F.col("batch_month") == month).drop("batch_month")
         state = scd.scd2_merge(state, batch, as_of)
     assert spark_bag(scd.scd2_replay(hist, df, "batch_month")) == spark_bag(state)
+
+
+_MONTHS = [202401, 202402, 202403]
+_AS_OF = {202401: date(2024, 2, 1), 202402: date(2024, 3, 1), 202403: date(2024, 4, 1)}
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(st.tuples(st.integers(1, 4), st.sampled_from(["p", "q"]), st.sampled_from(_MONTHS)), max_size=10))
+def test_scd2_replay_property(spark, deltas):
+    hist = spark.createDataFrame(HISTORY, HIST)
+    rows = [(i, "n", c, m) for i, c, m in deltas]
+    df = spark.createDataFrame(rows, "id bigint, name string, city string, batch_month int")
+    state = hist
+    for month in _MONTHS:
+        batch = df.where(F.col("batch_month") == month).drop("batch_month")
+        state = scd.scd2_merge(state, batch, _AS_OF[month])
+    assert spark_bag(scd.scd2_replay(hist, df, "batch_month")) == spark_bag(state)
