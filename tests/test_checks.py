@@ -211,3 +211,14 @@ def test_utc_alignment_under_other_session_zone(spark):
         assert a.collect() == b.collect()
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_reads_as_nan_matches_numeric_parse(spark):
+    from veritable.functions.expressions import reads_as_nan
+
+    # made-up cells around the NaN spelling
+    values = ["nan", "NaN", " NAN ", "+nan", "-nan", "-NaN", "+NaN", "nAn", "\x01nan", "\tnan\n", "nana", "banana", "n a n", "1.0", "", None]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    rows = df.select("v", reads_as_nan(F.col("v")).alias("a"), F.coalesce(F.isnan(F.col("v").try_cast("double")), F.lit(False)).alias("b")).collect()
+    for r in rows:
+        assert bool(r.a) == bool(r.b), r.v

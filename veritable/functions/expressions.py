@@ -70,11 +70,23 @@ def null_like(col: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.StringType):
         tokens = F.upper(col).isin(*NULL_TOKENS)
         blank = F.trim(col) == F.lit("")
-        reads_nan = F.coalesce(F.isnan(col.try_cast("double")), F.lit(False))
-        return missing | blank | tokens | reads_nan
+        return missing | blank | tokens | reads_as_nan(col)
     return missing
 
 
+def reads_as_nan(col: Column) -> Column:
+    """True when text parses as a floating-point NaN the way a cast to double
+    does: surrounding whitespace and control characters are ignored, ``nan``
+    matches in any letter case, and a sign is accepted only on ``NaN``.
+
+    A string test, so ordinary text never goes through a failing numeric
+    parse; the exact check only runs on cells that contain ``nan`` at all.
+    """
+    stripped = F.regexp_replace(col, r"^[\x00-\x20]+|[\x00-\x20]+$", "")
+    exact = (F.lower(stripped) == F.lit("nan")) | stripped.isin("+NaN", "-NaN")
+    return F.when(F.lower(col).contains("nan"), exact).otherwise(F.lit(False))
+
+
 def dmy_date_is_valid(col: Column) -> Column:
     """True when text is exactly D-M-YYYY (one or two digit day and month)
     and names a real calendar date; year 0000 is rejected."""
