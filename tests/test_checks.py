@@ -222,3 +222,9 @@ def test_reads_as_nan_matches_numeric_parse(spark):
     rows = df.select("v", reads_as_nan(F.col("v")).alias("a"), F.coalesce(F.isnan(F.col("v").try_cast("double")), F.lit(False)).alias("b")).collect()
     for r in rows:
         assert bool(r.a) == bool(r.b), r.v
+
+
+def test_range_on_text_values(spark):
+    df = spark.createDataFrame([(" 5 ",), ("1e1",), ("abc",), ("7x",), (None,), ("NaN",), ("-3",)], "v string")
+    # 5 passes; 1e1 = 10, abc, 7x, NaN and -3 fail; NULL passes
+    assert _one(checks.range_check(df, "v", 0, 9, L).summary).number_of_failed_records == 5

@@ -480,7 +480,12 @@ def name_check(target: DataFrame, column: str, labels: Labels, label: str | None
 def range_failing(value: Column, dtype: T.DataType, low: float | None, high: float | None) -> Column:
     """A non-NULL value outside ``[low, high]``; NaN and non-numeric text fail.
     An unset (None or NaN) bound is open."""
-    number = value.cast("double") if not isinstance(dtype, T.StringType) else value.try_cast("double")
+    if isinstance(dtype, T.StringType):
+        # Only numeric-looking text is parsed; anything else is non-numeric.
+        numeric = value.rlike(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$|(?i)^\s*[+-]?(nan|inf|infinity)\s*$")
+        number = F.when(numeric, value.try_cast("double"))
+    else:
+        number = value.cast("double")
     bad = number.isNull() | F.isnan(number)
     if low is not None and low == low:
         bad = bad | (number < F.lit(float(low)))
