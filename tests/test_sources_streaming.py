@@ -144,3 +144,52 @@ def test_declared_csv_read(spark):
     ]}))
     got = Counter(tuple(r) for r in read_csv_declared(spark, path, schema).collect())
     assert got == Counter([(12, "Ann", 5), (7, None, None), (None, " Bo ", None), (None, None, None)])
+
+
+def test_delta_stream_upsert_restart(spark):
+    base = tempfile.mkdtemp(prefix="upsert-")
+    snapshot = spark.createDataFrame([(1, "a", "x"), (2, "b", "y")], "CUSTOMER_ID bigint, NAME string, CITY string")
+    schema = "CUSTOMER_ID bigint, NAME string, CITY string, batch_month int"
+
+    def land(rows):
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(f"{base}/landing")
+
+    def run():
+        return jobs.scd1_stream_upsert(
+            spark, snapshot, f"{base}/landing", spark.createDataFrame([], schema).schema, "CUSTOMER_ID",
+            "batch_month", f"{base}/ckpt", f"{base}/state", ["CUSTOMER_ID", "NAME", "CITY"], files_per_trigger=1,
+        )
+
+    land([(1, "a", "x1", 202401), (None, "n", "z", 202401)])
+    run()
+    land([(1, "a", "x2", 202402), (3, "c", "w", 202402), (None, "n", "z", 202402)])
+    final = run()
+    again = run()
+    expected = Counter([(1, "a", "x2"), (2, "b", "y"), (3, "c", "w"), (None, "n", "z"), (None, "n", "z")])
+    assert spark_bag(final) == expected and spark_bag(again) == expected
+
+
+def test_quarantine_stream_restart(spark):
+    from veritable.sources.declared import CONTACT_COLUMNS
+
+    base = tempfile.mkdtemp(prefix="quarantine-")
+    schema = ", ".join(f"`{c}` string" for c in CONTACT_COLUMNS) + ", file_name string, line_no bigint"
+
+    def land(rows):
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(f"{base}/landing")
+
+    def contact(ident, file_name, line):
+        return (ident, *(["v"] * 8), "12345", *(["v"] * 4), "12345", "e@x", "1", "5", file_name, line)
+
+    def run():
+        return jobs.contact_quarantine(
+            spark, f"{base}/landing", spark.createDataFrame([], schema).schema, f"{base}/ckpt", f"{base}/raw", f"{base}/held"
+        )
+
+    land([contact("1000000001", "f1", 2), contact("bad", "f1", 3), contact(None, "f1", 4)])
+    run()
+    land([contact("1000000002", "f2", 2), contact("1000000002", "f2", 2)])
+    run()
+    counts = {tuple(r) for r in run().collect()}
+    assert counts == {("f1", 3, 1, 2), ("f2", 2, 2, 0)}
+    assert spark.read.parquet(f"{base}/held").select("file_name", "line_no").count() == 2
