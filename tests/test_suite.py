@@ -184,3 +184,19 @@ def test_summary_csv_and_report_written(spark, tables):
     assert csv.count() == len(EXPECTED)
     # one row per case and checked column (C6 checks two), written twice but replaced
     assert spark.read.parquet(f"{run.run_dir}/report").count() == 16
+
+
+def test_declared_binding_of_text_tables(spark, tables):
+    from pyspark.sql import types as T
+
+    text = spark.read.parquet(os.path.join(tables, "a.parquet")).selectExpr(
+        "CAST(k AS STRING) AS k", "name", "CAST(v AS STRING) AS v", "drop_me"
+    )
+    text.write.parquet(os.path.join(tables, "a_text.parquet"))
+    declared = {"a_text": T.StructType([T.StructField("k", T.LongType()), T.StructField("name", T.StringType()), T.StructField("v", T.DoubleType())])}
+    values = list(case("D1", "schema_check", exclude="drop_me"))
+    values[COLUMNS.index("source")] = "a_text"
+    cases = spark.createDataFrame([tuple(values)], SCHEMA)
+    plain = _results(suite.run_suite(spark, cases, suite.TableResolver(spark, tables), tempfile.mkdtemp()).results)
+    typed = _results(suite.run_suite(spark, cases, suite.TableResolver(spark, tables, declared=declared), tempfile.mkdtemp()).results)
+    assert plain[("D1", "k")][2] == 2 and typed[("D1", "k")][2] == 1

@@ -27,7 +27,7 @@ from veritable.operators import checks
 from veritable.operators.checks import SUMMARY_COLUMNS, Labels
 from veritable.operators.columns import exclude_columns
 from veritable.sources.catalog import ParquetCatalog
-from veritable.sources.declared import read_csv_declared, schema_from_json
+from veritable.sources.declared import apply_declared_schema, read_csv_declared, schema_from_json
 from veritable.sources.files import read_avro, read_csv_inferred, read_json, read_lake_folder, read_text
 
 UNSET = "NOT APPL"
@@ -97,7 +97,8 @@ class TableResolver:
       as temporary views); a query path ending in ``.sql`` is read and run the
       same way; a query naming a registered builder computes a derived table.
     * ``table`` and ``snowflake`` sides (and any side without a file kind) read
-      the catalog table of that name.
+      the catalog table of that name; a table listed in ``declared`` holds
+      text and is typed by its declared schema, bound by position.
     * ``parquet``, ``csv``, ``json``, ``avro``, ``text`` and ``adls`` sides
       read a file or folder under ``files_root`` with the matching reader:
       CSV by its declared schema file when one is named, else with inferred
@@ -111,11 +112,13 @@ class TableResolver:
         root: str,
         files_root: str | None = None,
         builders: dict[str, Callable[[SparkSession], DataFrame]] | None = None,
+        declared: dict[str, T.StructType] | None = None,
     ):
         self.spark = spark
         self.catalog = ParquetCatalog(spark, root)
         self.files_root = (files_root or root).rstrip("/")
         self.builders = builders or {}
+        self.declared = declared or {}
         self._views: set[str] = set()
 
     def _view(self, name: str) -> None:
@@ -153,7 +156,12 @@ class TableResolver:
                 return self._sql(query, table_names)
         kind = (kind or "table").lower()
         if kind in ("table", "snowflake"):
-            return self.catalog.table(name)
+            table = self.catalog.table(name)
+            if name in self.declared:
+                schema = self.declared[name]
+                extra = table.columns[len(schema.fields):]
+                return apply_declared_schema(table, schema, keep=extra)
+            return table
         path = self._path(name)
         if kind == "parquet":
             return self.spark.read.parquet(path)
