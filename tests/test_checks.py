@@ -228,3 +228,11 @@ def test_range_on_text_values(spark):
     df = spark.createDataFrame([(" 5 ",), ("1e1",), ("abc",), ("7x",), (None,), ("NaN",), ("-3",)], "v string")
     # 5 passes; 1e1 = 10, abc, 7x, NaN and -3 fail; NULL passes
     assert _one(checks.range_check(df, "v", 0, 9, L).summary).number_of_failed_records == 5
+
+
+def test_key_only_tables(spark):
+    s = spark.createDataFrame([(1,), (2,), (2,)], "k bigint")
+    t = spark.createDataFrame([(1,), (3,)], "k bigint")
+    assert _one(checks.data_compare(s, t, L, "k").summary).number_of_failed_records == 3
+    assert checks.column_differences(s, t, "k").count() == 0
+    assert spark_bag(checks.mismatched_rows(s, t, "k")) == Counter({(2, "source"): 2, (3, "target"): 1})

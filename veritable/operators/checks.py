@@ -362,6 +362,14 @@ def column_differences(source: DataFrame, target: DataFrame, key: str, mode: str
         .distinct()
     )
     others = [c for c in s.columns if c != k]
+    if not others:
+        # No value columns, so no cell can differ.
+        return s.select(
+            col(k), *[F.lit(None).cast(t).alias(n) for n, t in (
+                ("column_name", "string"), ("source_value", "string"), ("target_value", "string"),
+                ("in_source", "boolean"), ("in_target", "boolean"),
+            )]
+        ).limit(0)
 
     def cells(df: DataFrame, value_name: str, count_name: str) -> DataFrame:
         narrowed = df.join(bad, col(k) == F.col("_bad_key"), "left_semi")
