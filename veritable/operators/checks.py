@@ -369,7 +369,7 @@ def column_differences(source: DataFrame, target: DataFrame, key: str, mode: str
                 ("column_name", "string"), ("source_value", "string"), ("target_value", "string"),
                 ("in_source", "boolean"), ("in_target", "boolean"),
             )]
-        ).limit(0)
+        ).where(F.lit(False))
 
     def cells(df: DataFrame, value_name: str, count_name: str) -> DataFrame:
         narrowed = df.join(bad, col(k) == F.col("_bad_key"), "left_semi")
