@@ -19,6 +19,7 @@ PAIRS = [
     (contacts.diff_mismatched_rows, contacts_sql.DIFF_MISMATCHED_ROWS_SQL),
     (contacts.diff_columns, contacts_sql.DIFF_COLUMNS_SQL),
     (contacts.diff_column_counts, contacts_sql.DIFF_COLUMN_COUNTS_SQL),
+    (contacts.raw_layer_vs_loaded, contacts_sql.RAW_LAYER_VS_LOADED_SQL),
     (contacts.check_name, contacts_sql.CHECK_NAME_SQL),
     (contacts.check_range, contacts_sql.CHECK_RANGE_SQL),
     (contacts.key_reconcile_profile, contacts_sql.KEY_RECONCILE_PROFILE_SQL),

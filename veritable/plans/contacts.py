@@ -105,6 +105,16 @@ def diff_column_counts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def raw_layer_vs_loaded(spark: SparkSession, root: str) -> DataFrame:
+    """Whole-row comparison of the raw layer built from the landed file
+    (declared types, rows with an identifier) with the table the load
+    produced, audit columns left out: where the load went wrong once rows
+    it was right to drop are set aside."""
+    s, t = contact_pair(spark, root)
+    expected = s.where(F.col(KEY).isNotNull())
+    return checks.data_compare(expected, t, Labels("layer_raw", LOADED, "derived", "table"), KEY).summary
+
+
 def check_name(spark: SparkSession, root: str) -> DataFrame:
     """Loaded surnames that do not start with an ASCII letter (NULL passes)."""
     loaded = ParquetCatalog(spark, root).table(LOADED)

@@ -177,3 +177,14 @@ DIFF_COLUMN_COUNTS_SQL = (
     "SELECT column_name, CAST(count(*) AS BIGINT) AS differing_cells, CAST(count(DISTINCT Identifier) AS BIGINT) AS keys "
     f"FROM ({DIFF_COLUMNS_SQL}) GROUP BY column_name"
 )
+
+RAW_LAYER_VS_LOADED_SQL = (
+    DECLARED_PAIR
+    + ", r AS (SELECT * FROM s WHERE Identifier IS NOT NULL)"
+    ", d AS (SELECT * FROM r EXCEPT ALL SELECT * FROM t UNION ALL (SELECT * FROM t EXCEPT ALL SELECT * FROM r))"
+    ", a AS (SELECT (SELECT count(*) FROM r) AS ns, (SELECT count(*) FROM t) AS nt, (SELECT count(*) FROM d) AS f) "
+    "SELECT 'data_compare' AS validation_type, 'layer_raw' AS source, 'contact_warehouse' AS target, "
+    "CAST(ns AS BIGINT) AS number_of_source_records, CAST(nt AS BIGINT) AS number_of_target_records, "
+    "CAST(f AS BIGINT) AS number_of_failed_records, 'Identifier' AS \"column\", "
+    "CASE WHEN f > 0 THEN 'FAIL' ELSE 'PASS' END AS status, 'derived' AS source_type, 'table' AS target_type FROM a"
+)
