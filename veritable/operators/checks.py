@@ -8,8 +8,9 @@ hot keys are absorbed by Spark's map-side partial aggregation.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,6 +49,9 @@ class Labels:
 class CheckResult:
     summary: DataFrame
     details: DataFrame | None = None
+    # Intermediate aggregates persisted for reuse by summary and details;
+    # the caller releases them with ``unpersist()`` when done.
+    cached: list[DataFrame] = field(default_factory=list)
 
 
 def _status(failed: Column) -> Column:
@@ -292,14 +296,20 @@ def row_differences(source: DataFrame, target: DataFrame) -> DataFrame:
     )
 
 
-def data_compare(source: DataFrame, target: DataFrame, labels: Labels, column: str | None, mode: str = "text") -> CheckResult:
+def data_compare(
+    source: DataFrame, target: DataFrame, labels: Labels, column: str | None, mode: str = "text", persist: bool = False
+) -> CheckResult:
     """Whole-row bag comparison, columns paired by position.
 
     Failed = sum of surplus copies on both sides, so a changed row counts
     twice.  Details: the differing rows with ``datafrom`` and ``copies``.
+    With ``persist`` the per-row counts are kept (memory, then disk) so
+    summary and details share one shuffle.
     """
     s, t = align_pair(source, target, mode)
     counts = row_counts(s, t)
+    if persist:
+        counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
     agg = counts.agg(
         F.coalesce(F.sum("_s"), F.lit(0)).alias("source_rows"),
         F.coalesce(F.sum("_t"), F.lit(0)).alias("target_rows"),
@@ -311,7 +321,7 @@ def data_compare(source: DataFrame, target: DataFrame, labels: Labels, column: s
         F.when(F.col("_s") > F.col("_t"), F.lit("source")).otherwise(F.lit("target")).alias("datafrom"),
         F.abs(F.col("_s") - F.col("_t")).cast("bigint").alias("copies"),
     )
-    return CheckResult(summary, details)
+    return CheckResult(summary, details, [counts] if persist else [])
 
 
 def expand_copies(df: DataFrame, count_col: str = "copies", chunk: int = 65536) -> DataFrame:
@@ -536,7 +546,7 @@ def null_value_check(target: DataFrame, columns: list[str], labels: Labels) -> C
     return CheckResult(summary, target.where(failing))
 
 
-def uniqueness_check(target: DataFrame, columns: list[str], labels: Labels) -> CheckResult:
+def uniqueness_check(target: DataFrame, columns: list[str], labels: Labels, persist: bool = False) -> CheckResult:
     """Per column on its own, values occurring in two or more rows; NULL is a
     value.  All columns share one grouping-sets aggregate (one shuffle)."""
     names = [resolve(target, c) for c in columns]
@@ -546,6 +556,8 @@ def uniqueness_check(target: DataFrame, columns: list[str], labels: Labels) -> C
     grouped = projected.groupingSets(sets, *[F.col(a) for a in aliases]).agg(
         F.count(F.lit(1)).alias("n"), F.grouping_id(*[F.col(a) for a in aliases]).alias("gid")
     )
+    if persist:
+        grouped = grouped.persist(StorageLevel.MEMORY_AND_DISK)
     full = (1 << len(aliases)) - 1
     gids = [full ^ (1 << (len(aliases) - 1 - i)) for i in range(len(aliases))]
     per_col = grouped.agg(
@@ -558,7 +570,7 @@ def uniqueness_check(target: DataFrame, columns: list[str], labels: Labels) -> C
     )
     summary = summarize(stacked, "uniqueness_check", labels, F.col("label"), None, F.col("rows"), F.col("failed"))
     repeated = grouped.where(F.col("n") > 1)
-    return CheckResult(summary, repeated)
+    return CheckResult(summary, repeated, [grouped] if persist else [])
 
 
 # --------------------------------------------------------------- schemas

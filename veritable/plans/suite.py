@@ -16,6 +16,7 @@ from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -195,14 +196,25 @@ def _num(value) -> float | None:
 class _Pair:
     source: DataFrame
     target: DataFrame
+    persist: bool = False
     counts: dict = field(default_factory=dict)
     profiles: dict = field(default_factory=dict)
+    cached: list = field(default_factory=list)
 
     def key_counts(self, keys: tuple[str, ...]) -> tuple[DataFrame, list[str]]:
         if keys not in self.counts:
-            self.counts[keys] = checks.key_counts(self.source, self.target, list(keys))
+            counts, names = checks.key_counts(self.source, self.target, list(keys))
+            if self.persist:
+                counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
+                self.cached.append(counts)
+            self.counts[keys] = (counts, names)
         return self.counts[keys]
 
+    def release(self) -> None:
+        for df in self.cached:
+            df.unpersist()
+        self.cached.clear()
+
     def profile(self, keys: tuple[str, ...]) -> DataFrame:
         if keys not in self.profiles:
             self.profiles[keys] = checks.profile_from_counts(self.key_counts(keys)[0])
@@ -251,9 +263,13 @@ def _case_summary(case: dict, pair: _Pair, labels: Labels) -> checks.CheckResult
         cols = split_list(case["unique_col_list"])
         if not cols:
             raise _CaseError("unique column list required")
-        return checks.uniqueness_check(t, cols, labels)
+        result = checks.uniqueness_check(t, cols, labels, persist=pair.persist)
+        pair.cached.extend(result.cached)
+        return result
     if vtype == "data_compare":
-        return checks.data_compare(s, t, labels, key_text)
+        result = checks.data_compare(s, t, labels, key_text, persist=pair.persist)
+        pair.cached.extend(result.cached)
+        return result
     if vtype == "schema_check":
         return checks.schema_check(s, t, labels, key_text)
     raise _CaseError(f"unknown check {vtype!r}")
@@ -293,7 +309,9 @@ def _rule_items(case: dict, target: DataFrame) -> list[tuple[str, str, str, F.Co
     return [(case_id, vtype, case["dq_column"], cond)]
 
 
-def build_group(spark: SparkSession, cases: list[dict], resolver: TableResolver, table_names: list[str]) -> tuple[DataFrame, dict]:
+def build_group(
+    spark: SparkSession, cases: list[dict], resolver: TableResolver, table_names: list[str], persist: bool = False
+) -> tuple[DataFrame, dict, "_Pair | None"]:
     """All results of cases bound to one pair, as one DataFrame, plus each
     case's failing-row details.
 
@@ -312,7 +330,7 @@ def build_group(spark: SparkSession, cases: list[dict], resolver: TableResolver,
             first["target_json_multiline"], first["target_schema_path"],
         )
         excluded = first["exclude_columns"]
-        pair = _Pair(exclude_columns(source, excluded), exclude_columns(target, excluded))
+        pair = _Pair(exclude_columns(source, excluded), exclude_columns(target, excluded), persist)
     except (AnalysisException, KeyError, ValueError):
         pair = None
     labels = Labels(first["source"], first["target"], first["source_type"], first["target_type"])
@@ -343,7 +361,7 @@ def build_group(spark: SparkSession, cases: list[dict], resolver: TableResolver,
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
-    return out, details
+    return out, details, pair
 
 
 # -------------------------------------------------------------- the runner
@@ -403,8 +421,19 @@ def run_suite(
         todo = [c for c in group if not path_exists(spark, _marker(run_dir, c["test_case_id"]))]
         if not todo:
             return
-        frame, details = build_group(spark, todo, resolver, table_names)
+        frame, details, pair = build_group(spark, todo, resolver, table_names, persist=details_path is not None)
         all_details.update(details)
+        try:
+            _write_pair(frame, details, key)
+        finally:
+            if pair is not None:
+                pair.release()
+        for case in todo:
+            write_marker(spark, _marker(run_dir, case["test_case_id"]))
+            if on_case_done is not None:
+                on_case_done(case["test_case_id"])
+
+    def _write_pair(frame: DataFrame, details: dict, key: tuple) -> None:
         (
             frame.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -422,10 +451,6 @@ def run_suite(
                 ]
                 for job in jobs:
                     job.result()
-        for case in todo:
-            write_marker(spark, _marker(run_dir, case["test_case_id"]))
-            if on_case_done is not None:
-                on_case_done(case["test_case_id"])
 
     with ThreadPoolExecutor(max_workers=max(1, parallel_pairs)) as pool:
         futures = [pool.submit(run_pair, key, group) for key, group in groups.items()]
