@@ -236,3 +236,9 @@ def test_key_only_tables(spark):
     assert _one(checks.data_compare(s, t, L, "k").summary).number_of_failed_records == 3
     assert checks.column_differences(s, t, "k").count() == 0
     assert spark_bag(checks.mismatched_rows(s, t, "k")) == Counter({(2, "source"): 2, (3, "target"): 1})
+
+
+def test_labels_with_quotes_survive(spark):
+    df = spark.createDataFrame([(1,)], "k int")
+    row = _one(checks.count_check(df, df, Labels("it's", "back\\slash"), "a'b").summary)
+    assert (row.source, row.target, row.column) == ("it's", "back\\slash", "a'b")

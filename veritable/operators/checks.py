@@ -58,24 +58,56 @@ def _status(failed: Column) -> Column:
     return F.when(failed > 0, F.lit("FAIL")).otherwise(F.lit("PASS"))
 
 
+def sql_text(value: str | None) -> str:
+    """A SQL string literal (or NULL) for ``value``."""
+    if value is None:
+        return "CAST(NULL AS STRING)"
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def summarize(
     agg: DataFrame,
     validation_type: str,
     labels: Labels,
     column: Column | str | None,
-    source_records: Column | None,
-    target_records: Column | None,
-    failed: Column,
+    source_records: Column | str | None,
+    target_records: Column | str | None,
+    failed: Column | str,
 ) -> DataFrame:
-    """Shape aggregate columns into the summary schema."""
+    """Shape aggregate columns into the summary schema.
+
+    Counts may be Columns or SQL expressions over ``agg``; a string ``column``
+    is a literal label.  With expressions the projection is built in one call.
+    """
+    if all(not isinstance(x, Column) for x in (column, source_records, target_records, failed)):
+        failed_sql = f"COALESCE(CAST({failed} AS BIGINT), 0)"
+        return agg.selectExpr(
+            f"{sql_text(validation_type)} AS validation_type",
+            f"{sql_text(labels.source)} AS source",
+            f"{sql_text(labels.target)} AS target",
+            f"CAST({source_records or 'NULL'} AS BIGINT) AS number_of_source_records",
+            f"CAST({target_records or 'NULL'} AS BIGINT) AS number_of_target_records",
+            f"{failed_sql} AS number_of_failed_records",
+            f"{sql_text(column)} AS `column`",
+            f"CASE WHEN {failed_sql} > 0 THEN 'FAIL' ELSE 'PASS' END AS status",
+            f"{sql_text(labels.source_type)} AS source_type",
+            f"{sql_text(labels.target_type)} AS target_type",
+        )
+    failed = failed if isinstance(failed, Column) else F.expr(failed)
     failed = F.coalesce(failed.cast("bigint"), F.lit(0).cast("bigint"))
     column_expr = column if isinstance(column, Column) else F.lit(column).cast("string")
+
+    def as_col(x):
+        if x is None:
+            return F.lit(None)
+        return x if isinstance(x, Column) else F.expr(x)
+
     return agg.select(
         F.lit(validation_type).alias("validation_type"),
         F.lit(labels.source).alias("source"),
         F.lit(labels.target).alias("target"),
-        (source_records if source_records is not None else F.lit(None)).cast("bigint").alias("number_of_source_records"),
-        (target_records if target_records is not None else F.lit(None)).cast("bigint").alias("number_of_target_records"),
+        as_col(source_records).cast("bigint").alias("number_of_source_records"),
+        as_col(target_records).cast("bigint").alias("number_of_target_records"),
         failed.alias("number_of_failed_records"),
         column_expr.alias("column"),
         _status(failed).alias("status"),
@@ -204,10 +236,7 @@ def _side_counts(source: DataFrame, target: DataFrame) -> DataFrame:
 def count_check(source: DataFrame, target: DataFrame, labels: Labels, column: str | None) -> CheckResult:
     """Row counts of both sides; failed = their absolute difference."""
     agg = _side_counts(source, target)
-    summary = summarize(
-        agg, "count_check", labels, column, F.col("source_rows"), F.col("target_rows"),
-        F.abs(F.col("source_rows") - F.col("target_rows")),
-    )
+    summary = summarize(agg, "count_check", labels, column, "source_rows", "target_rows", "abs(source_rows - target_rows)")
     return CheckResult(summary)
 
 
@@ -223,7 +252,7 @@ def duplicate_check(target: DataFrame, keys: list[str], labels: Labels, column:
         F.coalesce(F.sum("row_count"), F.lit(0)).alias("rows"),
         F.count_if(F.col("row_count") > 1).alias("repeated"),
     )
-    summary = summarize(agg, "duplicate", labels, column, None, F.col("rows"), F.col("repeated"))
+    summary = summarize(agg, "duplicate", labels, column, None, "rows", "repeated")
     return CheckResult(summary, per_key.where(F.col("row_count") > 1))
 
 
@@ -247,7 +276,7 @@ def _only_in(source, target, keys, labels, column, which: str) -> CheckResult:
         F.sum("occurrences").alias("failed"),
     )
     vtype = "records_present_only_target" if which == "target" else "records_present_only_in_source"
-    summary = summarize(agg, vtype, labels, column, F.col("source_rows"), F.col("target_rows"), F.col("failed"))
+    summary = summarize(agg, vtype, labels, column, "source_rows", "target_rows", "failed")
     details = _rename_keys(per_key.where(F.col("occurrences") > 0), names, keys, ["occurrences"])
     return CheckResult(summary, details)
 
@@ -315,7 +344,7 @@ def data_compare(
         F.coalesce(F.sum("_t"), F.lit(0)).alias("target_rows"),
         F.sum(F.abs(F.col("_s") - F.col("_t"))).alias("failed"),
     )
-    summary = summarize(agg, "data_compare", labels, column, F.col("source_rows"), F.col("target_rows"), F.col("failed"))
+    summary = summarize(agg, "data_compare", labels, column, "source_rows", "target_rows", "failed")
     details = counts.where(F.col("_s") != F.col("_t")).select(
         *[col(c) for c in s.columns],
         F.when(F.col("_s") > F.col("_t"), F.lit("source")).otherwise(F.lit("target")).alias("datafrom"),
@@ -483,7 +512,7 @@ def fused_rules(target: DataFrame, items: list[tuple[str, str, str, Column]], la
 
 def _one_sided(target: DataFrame, validation_type: str, labels: Labels, column: str, failing: Column) -> CheckResult:
     agg = target.agg(F.count(F.lit(1)).alias("rows"), F.count_if(failing).alias("failed"))
-    summary = summarize(agg, validation_type, labels, column, None, F.col("rows"), F.col("failed"))
+    summary = summarize(agg, validation_type, labels, column, None, "rows", "failed")
     return CheckResult(summary, target.where(failing))
 
 
@@ -600,8 +629,5 @@ def schema_check(source: DataFrame, target: DataFrame, labels: Labels, column: s
     failed counts columns missing, extra or retyped (a rename counts twice)."""
     diffs = schema_differences(source, target)
     agg = diffs.agg(F.count(F.lit(1)).alias("failed"))
-    summary = summarize(
-        agg, "schema_check", labels, column,
-        F.lit(len(source.columns)), F.lit(len(target.columns)), F.col("failed"),
-    )
+    summary = summarize(agg, "schema_check", labels, column, str(len(source.columns)), str(len(target.columns)), "failed")
     return CheckResult(summary, diffs)

@@ -165,15 +165,12 @@ def contact_golden_suite(spark: SparkSession, root: str) -> DataFrame:
     s, t = contact_pair(spark, root)
     profile = checks.key_profile(s, t, [KEY])
     keyed = [
-        ("count_check", F.col("source_rows"), F.col("count_failed")),
-        ("duplicate", None, F.col("duplicate_failed")),
-        ("records_present_only_in_source", F.col("source_rows"), F.col("only_in_source_failed")),
-        ("records_present_only_target", F.col("source_rows"), F.col("only_in_target_failed")),
-    ]
-    parts = [
-        checks.summarize(profile, vtype, PAIR, KEY, src, F.col("target_rows"), failed)
-        for vtype, src, failed in keyed
+        ("count_check", "source_rows", "count_failed"),
+        ("duplicate", None, "duplicate_failed"),
+        ("records_present_only_in_source", "source_rows", "only_in_source_failed"),
+        ("records_present_only_target", "source_rows", "only_in_target_failed"),
     ]
+    parts = [checks.summarize(profile, vtype, PAIR, KEY, src, "target_rows", failed) for vtype, src, failed in keyed]
     parts.append(checks.data_compare(s, t, PAIR, KEY).summary)
     parts.append(checks.uniqueness_check(t, [KEY], PAIR).summary)
     rules = [("", "null_value_check", c, checks.rule_failing(t, "null_value_check", c)) for c in ("Surname", "middle_initial")]

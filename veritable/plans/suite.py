@@ -245,7 +245,7 @@ def _case_summary(case: dict, pair: _Pair, labels: Labels) -> checks.CheckResult
         if keys and _has_columns(s, t, keys):
             prof = pair.profile(tuple(keys))
             return checks.CheckResult(
-                checks.summarize(prof, vtype, labels, key_text, F.col("source_rows"), F.col("target_rows"), F.col("count_failed"))
+                checks.summarize(prof, vtype, labels, key_text, "source_rows", "target_rows", "count_failed")
             )
         return checks.count_check(s, t, labels, key_text)
     if vtype in KEYED_CHECKS:
@@ -254,10 +254,10 @@ def _case_summary(case: dict, pair: _Pair, labels: Labels) -> checks.CheckResult
         prof = pair.profile(tuple(keys))
         failed, src = {
             "duplicate": ("duplicate_failed", None),
-            "records_present_only_target": ("only_in_target_failed", F.col("source_rows")),
-            "records_present_only_in_source": ("only_in_source_failed", F.col("source_rows")),
+            "records_present_only_target": ("only_in_target_failed", "source_rows"),
+            "records_present_only_in_source": ("only_in_source_failed", "source_rows"),
         }[vtype]
-        summary = checks.summarize(prof, vtype, labels, key_text, src, F.col("target_rows"), F.col(failed))
+        summary = checks.summarize(prof, vtype, labels, key_text, src, "target_rows", failed)
         return checks.CheckResult(summary, pair.keyed_details(vtype, tuple(keys)))
     if vtype == "uniqueness_check":
         cols = split_list(case["unique_col_list"])
@@ -291,7 +291,7 @@ def _error_column(case: dict) -> str | None:
 
 
 def _with_case_id(df: DataFrame, case_id: str) -> DataFrame:
-    return df.select(F.lit(case_id).alias("test_case_id"), *SUMMARY_COLUMNS)
+    return df.selectExpr(f"{checks.sql_text(case_id)} AS test_case_id", *[f"`{c}`" for c in SUMMARY_COLUMNS])
 
 
 def _rule_items(case: dict, target: DataFrame) -> list[tuple[str, str, str, F.Column]]:
