@@ -356,15 +356,21 @@ def data_compare(
 def expand_copies(df: DataFrame, count_col: str = "copies", chunk: int = 65536) -> DataFrame:
     """One output row per copy, dropping the count column.
 
-    Copies are generated in two levels (chunks, then rows within a chunk) so no
-    generated array grows past ``chunk`` elements, however large a count is.
+    Rows with at most ``chunk`` copies expand in place.  Larger counts are cut
+    into chunks first and the chunk descriptors (one row per ``chunk``
+    copies) are spread over tasks round-robin, so a row repeated billions of
+    times is expanded by many tasks and no generated array exceeds ``chunk``
+    elements.
     """
     n = F.col(count_col).cast("bigint")
+    one = F.lit(1).cast("bigint")
+    small = df.where((n > 0) & (n <= chunk)).withColumn("_copy", F.explode(F.sequence(one, n)))
     chunks = F.sequence(F.lit(0).cast("bigint"), ((n + F.lit(chunk - 1)) / F.lit(chunk)).cast("bigint") - 1)
-    level1 = df.where(n > 0).withColumn("_chunk", F.explode(chunks))
+    width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    spread = df.where(n > chunk).withColumn("_chunk", F.explode(chunks)).repartition(width)
     size = F.least(n - F.col("_chunk") * F.lit(chunk), F.lit(chunk).cast("bigint"))
-    level2 = level1.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), size)))
-    return level2.drop(count_col, "_chunk", "_copy")
+    large = spread.withColumn("_copy", F.explode(F.sequence(one, size))).drop("_chunk")
+    return small.unionByName(large).drop(count_col, "_copy")
 
 
 def mismatched_rows(source: DataFrame, target: DataFrame, key: str, mode: str = "text") -> DataFrame:
