@@ -20,6 +20,7 @@ PAIRS = [
     (contacts.diff_columns, contacts_sql.DIFF_COLUMNS_SQL),
     (contacts.diff_column_counts, contacts_sql.DIFF_COLUMN_COUNTS_SQL),
     (contacts.raw_layer_vs_loaded, contacts_sql.RAW_LAYER_VS_LOADED_SQL),
+    (contacts.repeated_landed_lines, contacts_sql.REPEATED_LANDED_LINES_SQL),
     (contacts.check_name, contacts_sql.CHECK_NAME_SQL),
     (contacts.check_range, contacts_sql.CHECK_RANGE_SQL),
     (contacts.key_reconcile_profile, contacts_sql.KEY_RECONCILE_PROFILE_SQL),
@@ -36,6 +37,7 @@ PAIRS = [
     (trips.trip_batch_count_check, trips_sql.TRIP_BATCH_COUNT_CHECK_SQL),
     (trips.trip_batch_reconcile, trips_sql.TRIP_BATCH_RECONCILE_SQL),
     (trips.trip_batch_key_reconcile, trips_sql.TRIP_BATCH_KEY_RECONCILE_SQL),
+    (trips.trip_batch_late_arrivals, trips_sql.TRIP_BATCH_LATE_ARRIVALS_SQL),
     (customers.check_date_format, customers_sql.CHECK_DATE_FORMAT_SQL),
     (customers.scd1_updates, customers_sql.SCD1_UPDATES_SQL),
     (customers.scd1_inserts, customers_sql.SCD1_INSERTS_SQL),

@@ -115,6 +115,14 @@ def raw_layer_vs_loaded(spark: SparkSession, root: str) -> DataFrame:
     return checks.data_compare(expected, t, Labels("layer_raw", LOADED, "derived", "table"), KEY).summary
 
 
+def repeated_landed_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Landed lines present more than once (same file and line number), with
+    their copies: re-landed data, as opposed to identifiers repeated across
+    different lines."""
+    landed = ParquetCatalog(spark, root).table(LANDING)
+    return checks.repeated_keys(landed, ["file_name", "line_no"]).withColumnRenamed("row_count", "copies")
+
+
 def check_name(spark: SparkSession, root: str) -> DataFrame:
     """Loaded surnames that do not start with an ASCII letter (NULL passes)."""
     loaded = ParquetCatalog(spark, root).table(LOADED)

@@ -188,3 +188,8 @@ RAW_LAYER_VS_LOADED_SQL = (
     "CAST(f AS BIGINT) AS number_of_failed_records, 'Identifier' AS \"column\", "
     "CASE WHEN f > 0 THEN 'FAIL' ELSE 'PASS' END AS status, 'derived' AS source_type, 'table' AS target_type FROM a"
 )
+
+REPEATED_LANDED_LINES_SQL = (
+    "SELECT file_name, line_no, CAST(count(*) AS BIGINT) AS copies FROM contact_landing "
+    "GROUP BY file_name, line_no HAVING count(*) > 1"
+)

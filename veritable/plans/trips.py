@@ -81,6 +81,20 @@ def trip_batch_key_reconcile(spark: SparkSession, root: str) -> DataFrame:
     return out.withColumn("status", F.when(failed > 0, F.lit("FAIL")).otherwise(F.lit("PASS")))
 
 
+def trip_batch_late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Per batch, trips whose pickup precedes the batch month (late arrivals),
+    with the earliest and latest such pickup, to size late-data handling."""
+    lake, _ = _tables(spark, root)
+    start = F.to_timestamp_ntz(F.concat(F.col("batch_id").cast("string"), F.lit("01")), F.lit("yyyyMMdd"))
+    late = F.col("tpep_pickup_datetime") < start
+    return lake.groupBy("batch_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.count_if(late).cast("bigint").alias("late_rows"),
+        F.min(F.when(late, F.col("tpep_pickup_datetime"))).alias("earliest_late_pickup"),
+        F.max(F.when(late, F.col("tpep_pickup_datetime"))).alias("latest_late_pickup"),
+    )
+
+
 def add_hash_key(spark: SparkSession, root: str) -> DataFrame:
     """Landed trips with a collision-safe SHA-256 of vendor, pickup time and pickup zone."""
     lake, _ = _tables(spark, root)

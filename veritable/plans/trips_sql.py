@@ -121,3 +121,10 @@ TRIP_BATCH_KEY_RECONCILE_SQL = (
     "CAST(ext AS BIGINT) AS extra_in_target, CAST(rep AS BIGINT) AS repeated_target_keys, "
     "CASE WHEN mis + ext > 0 THEN 'FAIL' ELSE 'PASS' END AS status FROM b"
 )
+
+TRIP_BATCH_LATE_ARRIVALS_SQL = (
+    "WITH l AS (SELECT batch_id, tpep_pickup_datetime AS p, "
+    "tpep_pickup_datetime < strptime(CAST(batch_id AS VARCHAR) || '01', '%Y%m%d') AS late FROM trip_records) "
+    "SELECT batch_id, CAST(count(*) AS BIGINT) AS rows, CAST(count(*) FILTER (WHERE late) AS BIGINT) AS late_rows, "
+    "min(p) FILTER (WHERE late) AS earliest_late_pickup, max(p) FILTER (WHERE late) AS latest_late_pickup FROM l GROUP BY batch_id"
+)
