@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from veritable.functions import as_text, dmy_date_is_valid, null_like, utc_wall_time
+from veritable.functions import dmy_date_is_valid, null_like
 from veritable.operators.columns import col, resolve
 
 SUMMARY_SCHEMA = T.StructType(
@@ -130,36 +130,58 @@ def align_pair(source: DataFrame, target: DataFrame, mode: str = "text") -> tupl
 
     ``mode='text'``: where the paired types differ, both cells become text
     (zoned timestamps as UTC wall time).  ``mode='source'``: target cells take
-    the source's types (zoned timestamps become UTC wall time).
+    the source's types (zoned timestamps become UTC wall time).  Map columns
+    become their sorted entries so they can be grouped and compared.
     """
     if len(source.columns) != len(target.columns):
         raise ValueError(f"column counts differ: {len(source.columns)} vs {len(target.columns)}")
     tz = source.sparkSession.conf.get("spark.sql.session.timeZone", "UTC")
     s_cols, t_cols = [], []
     for s_field, t_field in zip(source.schema.fields, target.schema.fields):
-        s_expr, t_expr = _comparable(col(s_field.name), s_field.dataType), _comparable(col(t_field.name), t_field.dataType)
+        s_expr, t_expr = _comparable_sql(s_field), _comparable_sql(t_field)
         if s_field.dataType != t_field.dataType:
             if mode == "text":
-                s_expr = as_text(s_expr, s_field.dataType, tz)
-                t_expr = as_text(t_expr, t_field.dataType, tz)
+                s_expr = _text_sql(s_expr, s_field.dataType, tz)
+                t_expr = _text_sql(t_expr, t_field.dataType, tz)
             else:
-                t_expr = _to_type(t_expr, t_field.dataType, s_field.dataType, tz)
-        s_cols.append(s_expr.alias(s_field.name))
-        t_cols.append(t_expr.alias(s_field.name))
-    return source.select(*s_cols), target.select(*t_cols)
+                t_expr = _to_type_sql(t_expr, t_field.dataType, s_field.dataType, tz)
+        alias = _sql_name(s_field.name)
+        s_cols.append(f"{s_expr} AS {alias}")
+        t_cols.append(f"{t_expr} AS {alias}")
+    return source.selectExpr(*s_cols), target.selectExpr(*t_cols)
 
 
-def _comparable(expr: Column, dtype: T.DataType) -> Column:
+def _sql_name(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _utc_ntz_sql(expr: str, tz: str) -> str:
+    if tz.upper() in ("UTC", "Z", "GMT", "ETC/UTC", "+00:00"):
+        return f"CAST({expr} AS TIMESTAMP_NTZ)"
+    return f"CAST(to_utc_timestamp({expr}, {sql_text(tz)}) AS TIMESTAMP_NTZ)"
+
+
+def _comparable_sql(field: T.StructField) -> str:
     """Maps cannot be grouped or compared; their sorted entries can."""
-    if isinstance(dtype, T.MapType):
-        return F.array_sort(F.map_entries(expr))
-    return expr
+    name = _sql_name(field.name)
+    if isinstance(field.dataType, T.MapType):
+        return f"array_sort(map_entries({name}))"
+    return name
 
 
-def _to_type(expr: Column, have: T.DataType, want: T.DataType, tz: str) -> Column:
+def _text_sql(expr: str, dtype: T.DataType, tz: str) -> str:
+    """Text of a value for cross-type comparison; zoned timestamps as UTC wall time."""
+    if isinstance(dtype, T.TimestampType):
+        return f"CAST({_utc_ntz_sql(expr, tz)} AS STRING)"
+    if isinstance(dtype, T.StringType):
+        return expr
+    return f"CAST({expr} AS STRING)"
+
+
+def _to_type_sql(expr: str, have: T.DataType, want: T.DataType, tz: str) -> str:
     if isinstance(have, T.TimestampType) and isinstance(want, T.TimestampNTZType):
-        return utc_wall_time(expr, tz)
-    return expr.try_cast(want)
+        return _utc_ntz_sql(expr, tz)
+    return f"TRY_CAST({expr} AS {want.simpleString()})"
 
 
 def align_keys(source: DataFrame, target: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame, list[str]]:
@@ -172,13 +194,13 @@ def align_keys(source: DataFrame, target: DataFrame, keys: list[str]) -> tuple[D
     s_cols, t_cols = [], []
     for alias, key in zip(names, keys):
         s_name, t_name = resolve(source, key), resolve(target, key)
-        s_type, t_type = source.schema[s_name].dataType, target.schema[t_name].dataType
-        s_expr, t_expr = col(s_name), col(t_name)
-        if s_type != t_type:
-            s_expr, t_expr = as_text(s_expr, s_type, tz), as_text(t_expr, t_type, tz)
-        s_cols.append(s_expr.alias(alias))
-        t_cols.append(t_expr.alias(alias))
-    return source.select(*s_cols), target.select(*t_cols), names
+        s_field, t_field = source.schema[s_name], target.schema[t_name]
+        s_expr, t_expr = _comparable_sql(s_field), _comparable_sql(t_field)
+        if s_field.dataType != t_field.dataType:
+            s_expr, t_expr = _text_sql(s_expr, s_field.dataType, tz), _text_sql(t_expr, t_field.dataType, tz)
+        s_cols.append(f"{s_expr} AS {alias}")
+        t_cols.append(f"{t_expr} AS {alias}")
+    return source.selectExpr(*s_cols), target.selectExpr(*t_cols), names
 
 
 # ---------------------------------------------------------- keyed counting
