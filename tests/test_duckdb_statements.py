@@ -38,6 +38,7 @@ PAIRS = [
     (trips.trip_batch_reconcile, trips_sql.TRIP_BATCH_RECONCILE_SQL),
     (trips.trip_batch_key_reconcile, trips_sql.TRIP_BATCH_KEY_RECONCILE_SQL),
     (trips.trip_batch_late_arrivals, trips_sql.TRIP_BATCH_LATE_ARRIVALS_SQL),
+    (trips.trip_zone_skew_profile, trips_sql.TRIP_ZONE_SKEW_PROFILE_SQL),
     (customers.check_date_format, customers_sql.CHECK_DATE_FORMAT_SQL),
     (customers.scd1_updates, customers_sql.SCD1_UPDATES_SQL),
     (customers.scd1_inserts, customers_sql.SCD1_INSERTS_SQL),

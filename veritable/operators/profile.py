@@ -6,7 +6,7 @@ column after a keyed aggregate, so only partial counts cross the network.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -133,3 +133,16 @@ def batch_reconcile(source: DataFrame, target: DataFrame, batch_col: str) -> Dat
     failed = F.col("only_in_source") + F.col("only_in_target")
     return out.select(col(batch), "source_rows", "target_rows", "only_in_source", "only_in_target",
                       failed.alias("failed"), _status(failed).alias("status"))
+
+
+def top_share(df: DataFrame, group_col: str, key_col: str, top: int) -> DataFrame:
+    """Per group, the ``top`` most frequent keys (ties broken by key) with their
+    row counts and share of the group.  Rows are counted per (group, key)
+    first, with map-side combining, so the ranking window sees one row per
+    key however hot it is."""
+    group, key = resolve(df, group_col), resolve(df, key_col)
+    counts = df.groupBy(col(group), col(key)).agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
+    totals = Window.partitionBy(col(group))
+    ranked = counts.withColumn("rank", F.row_number().over(totals.orderBy(F.col("rows").desc(), col(key).asc())))
+    shares = ranked.withColumn("share", F.col("rows") / F.sum("rows").over(totals))
+    return shares.where(F.col("rank") <= top).select(col(group), "rank", col(key), "rows", "share")

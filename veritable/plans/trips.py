@@ -95,6 +95,14 @@ def trip_batch_late_arrivals(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def trip_zone_skew_profile(spark: SparkSession, root: str, top: int = 5) -> DataFrame:
+    """Per batch, the ``top`` busiest pickup zones with their trips and share
+    of the batch: the hot keys that drive skew in trip checks.  The ranking
+    window runs over per-zone counts, one row per zone, not over trips."""
+    lake, _ = _tables(spark, root)
+    return profile.top_share(lake, "batch_id", "PULocationID", top)
+
+
 def add_hash_key(spark: SparkSession, root: str) -> DataFrame:
     """Landed trips with a collision-safe SHA-256 of vendor, pickup time and pickup zone."""
     lake, _ = _tables(spark, root)

@@ -128,3 +128,10 @@ TRIP_BATCH_LATE_ARRIVALS_SQL = (
     "SELECT batch_id, CAST(count(*) AS BIGINT) AS rows, CAST(count(*) FILTER (WHERE late) AS BIGINT) AS late_rows, "
     "min(p) FILTER (WHERE late) AS earliest_late_pickup, max(p) FILTER (WHERE late) AS latest_late_pickup FROM l GROUP BY batch_id"
 )
+
+TRIP_ZONE_SKEW_PROFILE_SQL = (
+    "WITH c AS (SELECT batch_id, PULocationID, count(*) AS rows FROM trip_records GROUP BY batch_id, PULocationID), "
+    "r AS (SELECT *, row_number() OVER (PARTITION BY batch_id ORDER BY rows DESC, PULocationID) AS rank, "
+    "rows / sum(rows) OVER (PARTITION BY batch_id) AS share FROM c) "
+    "SELECT batch_id, CAST(rank AS INTEGER) AS rank, PULocationID, CAST(rows AS BIGINT) AS rows, share FROM r WHERE rank <= 5"
+)
