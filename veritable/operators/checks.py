@@ -47,6 +47,8 @@ class Labels:
 
 @dataclass
 class CheckResult:
+    """A check's summary rows and, where it has them, its failing rows."""
+
     summary: DataFrame
     details: DataFrame | None = None
     # Intermediate aggregates persisted for reuse by summary and details;

@@ -9,10 +9,12 @@ from veritable.functions import split_list
 
 
 def quote(name: str) -> str:
+    """A column name quoted for use in expressions (dots, spaces, backticks)."""
     return "`" + name.replace("`", "``") + "`"
 
 
 def col(name: str) -> Column:
+    """A column by its exact stored name, whatever characters it holds."""
     return F.col(quote(name))
 
 
@@ -39,4 +41,5 @@ def exclude_columns(df: DataFrame, spec: str | list[str] | None) -> DataFrame:
 
 
 def dtype_of(df: DataFrame, name: str):
+    """The data type of a stored column."""
     return df.schema[name].dataType

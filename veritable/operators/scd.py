@@ -87,10 +87,12 @@ def scd1_replay(existing: DataFrame, deltas: DataFrame, key: str, batch_col: str
 
 
 def start_text(as_of: date) -> str:
+    """Start bound of a version opened on ``as_of``."""
     return as_of.isoformat() + START_SUFFIX
 
 
 def close_text(as_of: date) -> str:
+    """End bound of a version closed by a batch applied on ``as_of`` (the day before)."""
     return (as_of - timedelta(days=1)).isoformat() + CLOSE_SUFFIX
 
 

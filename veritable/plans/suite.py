@@ -74,6 +74,7 @@ def active_cases(cases: DataFrame) -> DataFrame:
 
 
 def active_case_listing(cases: DataFrame) -> DataFrame:
+    """Active cases with the columns a reviewer needs to see what will run."""
     act = active_cases(cases)
     return act.select("test_case_id", F.col("validation_Type").alias("validation_type"), *LISTED)
 
@@ -369,6 +370,8 @@ def build_group(
 
 @dataclass
 class SuiteRun:
+    """A finished run: its results, each case's failing rows, and its folder."""
+
     results: DataFrame
     details: dict[str, DataFrame]
     run_dir: str

@@ -13,6 +13,7 @@ from veritable.context import path_exists
 
 
 def epoch_path(root: str, epoch: int) -> str:
+    """Folder of the version written by one micro-batch."""
     return f"{root.rstrip('/')}/epoch={epoch:012d}"
 
 
