@@ -193,3 +193,12 @@ def test_quarantine_stream_restart(spark):
     counts = {tuple(r) for r in run().collect()}
     assert counts == {("f1", 3, 1, 2), ("f2", 2, 2, 0)}
     assert spark.read.parquet(f"{base}/held").select("file_name", "line_no").count() == 2
+
+
+def test_incremental_load_single_job_mode(spark):
+    base = tempfile.mkdtemp(prefix="load-")
+    df = spark.createDataFrame([(i, 202400 + i % 4 + 1) for i in range(40)], "x int, batch_id int")
+    incremental_load(spark, df, "batch_id", f"{base}/t", f"{base}/l", stop_after=1, per_batch=False)
+    final = incremental_load(spark, df, "batch_id", f"{base}/t", f"{base}/l", per_batch=False)
+    assert {(r.batch_id, r.rows_loaded) for r in final.collect()} == {(202401 + i, 10) for i in range(4)}
+    assert spark_bag(spark.read.parquet(f"{base}/t").select("x", "batch_id")) == spark_bag(df)

@@ -17,33 +17,37 @@ def incremental_load(
     target: str,
     ledger: str,
     stop_after: int | None = None,
+    per_batch: bool = True,
 ) -> DataFrame:
-    """Load ``source`` into ``target`` one batch at a time, in ascending order.
+    """Load ``source`` into ``target`` batch by batch, in ascending order.
 
-    Each batch overwrites only its own partition (dynamic partition
+    Each write overwrites only the partitions it writes (dynamic partition
     overwrite), so a batch cut off mid-write is replaced on the next run; a
-    marker in ``ledger`` records it complete and later runs skip it.  The
+    marker in ``ledger`` records a batch complete and later runs skip it.  The
     batch list is the distinct values of the batch column (one per month).
-    ``stop_after`` ends the run after that many batches, as an operator stop.
-    Returns rows loaded per batch, read from the target.
+
+    ``per_batch`` writes one job per batch: progress is durable batch by
+    batch, and each job reads only its batch when the source is partitioned
+    or clustered by it.  Otherwise one job writes every pending batch in a
+    single scan and marks them all at its end.  ``stop_after`` ends the run
+    after that many batches, as an operator stop.  Returns rows loaded per
+    batch, read from the target.
     """
     batches = sorted(r[0] for r in source.select(col(batch_col)).distinct().collect())
-    loaded = 0
-    for batch in batches:
-        marker = f"{ledger}/{batch_col}={batch}"
-        if path_exists(spark, marker):
-            continue
-        if stop_after is not None and loaded >= stop_after:
-            break
+    pending = [b for b in batches if not path_exists(spark, f"{ledger}/{batch_col}={b}")]
+    if stop_after is not None:
+        pending = pending[:stop_after]
+    groups = [[b] for b in pending] if per_batch else ([pending] if pending else [])
+    for group in groups:
         (
-            source.where(col(batch_col) == F.lit(batch))
+            source.where(col(batch_col).isin(group))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(batch_col)
             .parquet(target)
         )
-        write_marker(spark, marker)
-        loaded += 1
+        for batch in group:
+            write_marker(spark, f"{ledger}/{batch_col}={batch}")
     if not path_exists(spark, target):
         return spark.createDataFrame([], f"{batch_col} int, rows_loaded bigint")
     stored = spark.read.parquet(target)
