@@ -21,6 +21,7 @@ PAIRS = [
     (contacts.diff_column_counts, contacts_sql.DIFF_COLUMN_COUNTS_SQL),
     (contacts.raw_layer_vs_loaded, contacts_sql.RAW_LAYER_VS_LOADED_SQL),
     (contacts.repeated_landed_lines, contacts_sql.REPEATED_LANDED_LINES_SQL),
+    (contacts.contact_field_rule_profile, contacts_sql.CONTACT_FIELD_RULE_PROFILE_SQL),
     (contacts.check_name, contacts_sql.CHECK_NAME_SQL),
     (contacts.check_range, contacts_sql.CHECK_RANGE_SQL),
     (contacts.key_reconcile_profile, contacts_sql.KEY_RECONCILE_PROFILE_SQL),

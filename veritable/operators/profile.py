@@ -146,3 +146,18 @@ def top_share(df: DataFrame, group_col: str, key_col: str, top: int) -> DataFram
     ranked = counts.withColumn("rank", F.row_number().over(totals.orderBy(F.col("rows").desc(), col(key).asc())))
     shares = ranked.withColumn("share", F.col("rows") / F.sum("rows").over(totals))
     return shares.where(F.col("rank") <= top).select(col(group), "rank", col(key), "rows", "share")
+
+
+def rule_profile(df: DataFrame, rules: dict[str, F.Column]) -> DataFrame:
+    """Per named rule, all rows and the rows failing it (a failing condition
+    per rule), in one scan; one output row per rule in the given order."""
+    names = list(rules)
+    agg = df.agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        *[F.count_if(F.coalesce(rules[n], F.lit(True))).cast("bigint").alias(f"f{i}") for i, n in enumerate(names)],
+    )
+    long = agg.select(
+        "rows",
+        F.inline(F.array(*[F.struct(F.lit(n).alias("column_name"), F.col(f"f{i}").alias("failed")) for i, n in enumerate(names)])),
+    )
+    return long.select("column_name", "rows", "failed", _status(F.col("failed")).alias("status"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veritable.operators import checks
+from veritable.operators import checks, profile
 from veritable.operators.checks import Labels
 from veritable.operators.columns import exclude_columns
 from veritable.sources.catalog import ParquetCatalog
@@ -123,6 +123,49 @@ def repeated_landed_lines(spark: SparkSession, root: str) -> DataFrame:
     return checks.repeated_keys(landed, ["file_name", "line_no"]).withColumnRenamed("row_count", "copies")
 
 
+def _blank(c: F.Column) -> F.Column:
+    return c.isNull() | (F.trim(c) == F.lit(""))
+
+
+def contact_field_rules(landed: DataFrame) -> dict[str, F.Column]:
+    """Failing conditions of each landed contact field's valid-value rule.
+
+    Required fields fail when missing; the middle initial, suffix and the
+    previous address may be empty.  Phones are judged on their digits once an
+    extension and a leading country code 1 are set aside.
+    """
+    c = {name: F.col(name) for name in landed.columns}
+    phone = F.regexp_replace(F.regexp_replace(c["Phone"], r"\s*(x|ext\.?)\s*[0-9]+$", ""), "[^0-9]", "")
+    rules = {
+        "Identifier": _blank(c["Identifier"]) | ~c["Identifier"].rlike("^[1-9][0-9]{9}$"),
+        "Surname": _blank(c["Surname"]) | (F.length(c["Surname"]) > 50),
+        "given_name": _blank(c["given_name"]) | (F.length(c["given_name"]) > 50),
+        "middle_initial": ~_blank(c["middle_initial"]) & ~c["middle_initial"].rlike("^[A-Za-z]$"),
+        "suffix": ~_blank(c["suffix"]) & ~c["suffix"].rlike("^[A-Za-z]{1,5}$"),
+        "Primary_street_number": _blank(c["Primary_street_number"]) | ~c["Primary_street_number"].rlike("^[0-9]{1,5}$"),
+        "primary_street_name": _blank(c["primary_street_name"]),
+        "city": _blank(c["city"]) | (F.length(c["city"]) > 50),
+        "state": _blank(c["state"]) | ~c["state"].rlike("^[A-Z]{2}$"),
+        "zipcode": _blank(c["zipcode"]) | ~c["zipcode"].rlike("^[0-9]{5}$"),
+        "Primary_street_number_prev": ~_blank(c["Primary_street_number_prev"]) & ~c["Primary_street_number_prev"].rlike("^[0-9]{1,5}$"),
+        "primary_street_name_prev": F.lit(False),
+        "city_prev": ~_blank(c["city_prev"]) & (F.length(c["city_prev"]) > 50),
+        "state_prev": ~_blank(c["state_prev"]) & ~c["state_prev"].rlike("^[A-Z]{2}$"),
+        "zipcode_prev": ~_blank(c["zipcode_prev"]) & ~c["zipcode_prev"].rlike("^[0-9]{5}$"),
+        "Email": _blank(c["Email"]) | ~c["Email"].rlike("^[^@]+@[^@]+$"),
+        "Phone": _blank(c["Phone"]) | ~(phone.rlike("^[0-9]{10}$") | phone.rlike("^1[0-9]{10}$")),
+        "birthmonth": _blank(c["birthmonth"]) | ~c["birthmonth"].rlike("^(0?[1-9]|1[0-2])$"),
+    }
+    return rules
+
+
+def contact_field_rule_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per contact field, landed rows breaking the field's valid-value rule:
+    how much of a file is invalid before it is loaded."""
+    landed = ParquetCatalog(spark, root).table(LANDING)
+    return profile.rule_profile(landed, contact_field_rules(landed))
+
+
 def check_name(spark: SparkSession, root: str) -> DataFrame:
     """Loaded surnames that do not start with an ASCII letter (NULL passes)."""
     loaded = ParquetCatalog(spark, root).table(LOADED)

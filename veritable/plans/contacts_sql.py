@@ -193,3 +193,42 @@ REPEATED_LANDED_LINES_SQL = (
     "SELECT file_name, line_no, CAST(count(*) AS BIGINT) AS copies FROM contact_landing "
     "GROUP BY file_name, line_no HAVING count(*) > 1"
 )
+
+
+def _blank_sql(c: str) -> str:
+    return f"({c} IS NULL OR trim({c}, ' ') = '')"
+
+
+def _re(c: str, pattern: str) -> str:
+    return f"regexp_matches({c}, '{pattern}')"
+
+
+_PHONE_DIGITS = "regexp_replace(regexp_replace(Phone, '\\s*(x|ext\\.?)\\s*[0-9]+$', ''), '[^0-9]', '', 'g')"
+
+_FIELD_RULES = [
+    ("Identifier", f"{_blank_sql('Identifier')} OR NOT {_re('Identifier', '^[1-9][0-9]{9}$')}"),
+    ("Surname", f"{_blank_sql('Surname')} OR length(Surname) > 50"),
+    ("given_name", f"{_blank_sql('given_name')} OR length(given_name) > 50"),
+    ("middle_initial", f"NOT {_blank_sql('middle_initial')} AND NOT {_re('middle_initial', '^[A-Za-z]$')}"),
+    ("suffix", f"NOT {_blank_sql('suffix')} AND NOT {_re('suffix', '^[A-Za-z]{1,5}$')}"),
+    ("Primary_street_number", f"{_blank_sql('Primary_street_number')} OR NOT {_re('Primary_street_number', '^[0-9]{1,5}$')}"),
+    ("primary_street_name", _blank_sql("primary_street_name")),
+    ("city", f"{_blank_sql('city')} OR length(city) > 50"),
+    ("state", f"{_blank_sql('state')} OR NOT {_re('state', '^[A-Z]{2}$')}"),
+    ("zipcode", f"{_blank_sql('zipcode')} OR NOT {_re('zipcode', '^[0-9]{5}$')}"),
+    ("Primary_street_number_prev", f"NOT {_blank_sql('Primary_street_number_prev')} AND NOT {_re('Primary_street_number_prev', '^[0-9]{1,5}$')}"),
+    ("primary_street_name_prev", "false"),
+    ("city_prev", f"NOT {_blank_sql('city_prev')} AND length(city_prev) > 50"),
+    ("state_prev", f"NOT {_blank_sql('state_prev')} AND NOT {_re('state_prev', '^[A-Z]{2}$')}"),
+    ("zipcode_prev", f"NOT {_blank_sql('zipcode_prev')} AND NOT {_re('zipcode_prev', '^[0-9]{5}$')}"),
+    ("Email", f"{_blank_sql('Email')} OR NOT {_re('Email', '^[^@]+@[^@]+$')}"),
+    ("Phone", f"{_blank_sql('Phone')} OR NOT ({_re(_PHONE_DIGITS, '^[0-9]{10}$')} OR {_re(_PHONE_DIGITS, '^1[0-9]{10}$')})"),
+    ("birthmonth", f"{_blank_sql('birthmonth')} OR NOT {_re('birthmonth', '^(0?[1-9]|1[0-2])$')}"),
+]
+
+CONTACT_FIELD_RULE_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS column_name, CAST(count(*) AS BIGINT) AS rows, "
+    f"CAST(count(*) FILTER (WHERE coalesce({cond}, true)) AS BIGINT) AS failed, "
+    f"CASE WHEN count(*) FILTER (WHERE coalesce({cond}, true)) > 0 THEN 'FAIL' ELSE 'PASS' END AS status FROM contact_landing"
+    for name, cond in _FIELD_RULES
+)
