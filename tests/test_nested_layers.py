@@ -82,3 +82,42 @@ def test_layers(spark):
     assert flags == Counter({"Y": 3, "N": 3})
     stamp = silver.select("batch_date", "create_date").distinct().collect()
     assert len(stamp) == 1 and stamp[0].batch_date == "20240702013000"
+
+
+def test_contact_field_rules_brute_force(spark):
+    import re
+
+    from veritable.operators.profile import rule_profile
+    from veritable.plans.contacts import contact_field_rules
+
+    # made-up landed rows: one clean, one broken in every field, one sparse
+    clean = ["1234567890", "Smith", "Jo", "", "Jr", "12", "Main St", "Boston", "MA", "02134",
+             None, None, None, None, None, "jo@x.org", "+1-555-123-4567 x12", "7"]
+    broken = ["0123", "", "x" * 51, "ab", "toolongsfx", "12a", "", "y" * 51, "Mass", "2134",
+              "abc", "", "z" * 51, "m", "123456", "a@b@c", "555-1234", "13"]
+    sparse = [" 1234567890", None, None, None, None, None, None, None, None, None,
+              "", "", "", "", "", None, None, None]
+    rows = [(*r, "f.csv", i) for i, r in enumerate([clean, broken, sparse])]
+    df = _landing(spark, rows)
+
+    def blank(v):
+        return v is None or v.strip(" ") == ""
+
+    def phone_ok(v):
+        digits = re.sub(r"[^0-9]", "", re.sub(r"\s*(x|ext\.?)\s*[0-9]+$", "", v))
+        return bool(re.fullmatch(r"1?[0-9]{10}", digits)) and len(digits) in (10, 11)
+
+    rules = {
+        "Identifier": lambda v: blank(v) or not re.fullmatch(r"[1-9][0-9]{9}", v),
+        "Surname": lambda v: blank(v) or len(v) > 50,
+        "middle_initial": lambda v: not blank(v) and not re.fullmatch(r"[A-Za-z]", v),
+        "state": lambda v: blank(v) or not re.fullmatch(r"[A-Z]{2}", v),
+        "zipcode_prev": lambda v: not blank(v) and not re.fullmatch(r"[0-9]{5}", v),
+        "Email": lambda v: blank(v) or not re.fullmatch(r"[^@]+@[^@]+", v),
+        "Phone": lambda v: blank(v) or not phone_ok(v),
+        "birthmonth": lambda v: blank(v) or not re.fullmatch(r"0?[1-9]|1[0-2]", v),
+    }
+    got = {r.column_name: r.failed for r in rule_profile(df, contact_field_rules(df)).collect()}
+    for name, fails in rules.items():
+        index = CONTACT_COLUMNS.index(name)
+        assert got[name] == sum(1 for r in rows if fails(r[index])), name
