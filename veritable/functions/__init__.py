@@ -1,21 +1,17 @@
 """Column expressions shared by the operators; all are built-in Spark functions."""
 
 from veritable.functions.expressions import (
-    as_text,
     declared_cast,
     dmy_date_is_valid,
     encoded_sha256,
     null_like,
     split_list,
-    utc_wall_time,
 )
 
 __all__ = [
-    "as_text",
     "declared_cast",
     "dmy_date_is_valid",
     "encoded_sha256",
     "null_like",
     "split_list",
-    "utc_wall_time",
 ]

@@ -95,26 +95,6 @@ def dmy_date_is_valid(col: Column) -> Column:
     return shaped & parsed.isNotNull()
 
 
-def utc_wall_time(col: Column, session_tz: str) -> Column:
-    """A zoned timestamp as its wall time in UTC, typed TIMESTAMP_NTZ."""
-    if session_tz.upper() in ("UTC", "Z", "GMT", "ETC/UTC", "+00:00"):
-        return col.cast(T.TimestampNTZType())
-    return F.to_utc_timestamp(col, session_tz).cast(T.TimestampNTZType())
-
-
-def as_text(col: Column, dtype: T.DataType, session_tz: str = "UTC") -> Column:
-    """Render a value as text for cross-type comparison.
-
-    Integers are decimal digits; zoned timestamps are shown as UTC wall time so
-    they match the same instant stored without a zone.
-    """
-    if isinstance(dtype, T.TimestampType):
-        return utc_wall_time(col, session_tz).cast("string")
-    if isinstance(dtype, T.StringType):
-        return col
-    return col.cast("string")
-
-
 def _hash_text(col: Column, dtype: T.DataType | None) -> Column:
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
         return F.date_format(col, "yyyy-MM-dd HH:mm:ss")

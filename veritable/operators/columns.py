@@ -38,8 +38,3 @@ def exclude_columns(df: DataFrame, spec: str | list[str] | None) -> DataFrame:
     names = split_list(spec) if not isinstance(spec, list) else spec
     lowered = {n.lower() for n in names}
     return df.select(*[col(c) for c in df.columns if c.lower() not in lowered])
-
-
-def dtype_of(df: DataFrame, name: str):
-    """The data type of a stored column."""
-    return df.schema[name].dataType
