@@ -67,3 +67,14 @@ def test_signed_count_equals_except_all(spark, left, right):
     assert got == want
     summary = checks.data_compare(s, t, Labels("s", "t"), "k").summary.collect()[0]
     assert summary.number_of_failed_records == sum(want.values())
+
+
+def test_silver_reads_bronze_once(spark, sf0001):
+    from veritable.context import DEFAULT_CONTEXT
+    from veritable.operators import layers as layer_ops
+
+    landing = spark.read.parquet(f"{sf0001}/contact_landing.parquet")
+    bronze = layer_ops.layer_bronze(layer_ops.layer_raw(landing, DEFAULT_CONTEXT), DEFAULT_CONTEXT)
+    plan = _plan(layer_ops.layer_silver(bronze, DEFAULT_CONTEXT))
+    assert plan.count("FileScan") == 1
+    assert "Generate inline" in plan
