@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veritable.context import shared_dir
+from veritable.llm import compression, language, secrets
 from veritable.llm.mixing import mix_sources
 from veritable.llm.near_duplicates import near_duplicate_classes
 from veritable.llm.vector_search import quantised, top_k
@@ -44,3 +45,43 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five closest vectors of every fiftieth vector, by exact inner product."""
     vectors = quantised(ParquetCatalog(spark, folder).table("embeddings"), "vec_id", "embedding")
     return top_k(vectors.where(F.pmod(F.col("id"), F.lit(50)) == 0), vectors)
+
+
+def _labelled_score(spark: SparkSession, folder: str, label: str, both: bool, threshold: float) -> DataFrame:
+    catalog = ParquetCatalog(spark, folder)
+    docs, labels = catalog.table("documents"), catalog.table("labels")
+    apart = language.held_out(F.col("doc_id"), 5, 0)
+    model = compression.train(docs, labels.where(~apart), "doc_id", "text", label, both=both)
+    return compression.classify(docs, model, "doc_id", "text").select(
+        "doc_id", apart.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted")
+    )
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability that a document is of good quality, learned from four fifths of the labels."""
+    return _labelled_score(spark, folder, "quality", True, 0.3)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability that a document is toxic, learned from four fifths of the labels."""
+    return _labelled_score(spark, folder, "toxic", False, 0.5)
+
+
+def document_language(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from two thirds of those with a known one."""
+    docs = ParquetCatalog(spark, folder).table("documents")
+    apart = language.held_out(F.col("doc_id"), 3, 1)
+    found = language.identify(docs, language.train(docs.where(~apart)))
+    return found.select("doc_id", apart.alias("held_out"), "lang_pred", "score")
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts and digest of those of known form, and all spans."""
+    found = secrets.scan(ParquetCatalog(spark, folder).table("documents"))
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint")
+    base = F.filter("spans", lambda s: s["kind"] != "novel")
+    return found.select(
+        "doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"), count("hex").alias("n_hex"),
+        F.sha2(written(base), 256).alias("base_sha256"), written("spans").alias("spans"),
+    )
