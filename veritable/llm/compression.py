@@ -142,7 +142,7 @@ def fit_curve(features: np.ndarray, labels: np.ndarray, ridge: float = 1.0) -> t
     return (float(w[0] - slopes @ middle), *map(float, slopes))
 
 
-def build_dictionaries(ones: bytes, zeros: bytes, window: int, both: bool, size: int = 16 << 10, common: int = 4 << 10) -> CompressionModel:
+def build_dictionaries(ones: bytes, zeros: bytes, window: int, both: bool, size: int = 16 << 10, common: int = 1 << 10) -> CompressionModel:
     """Dictionaries from the text of either class.  With ``both`` each class has
     passages of its own; else class 0 is ordinary text and only class 1 has."""
     shared = zeros[:common]
@@ -155,10 +155,8 @@ def _pieces(size: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             texts = [t.encode() for t in batch.column("text").to_pylist()]
-            owners = zip(texts, batch.column("half").to_pylist(), batch.column("label").to_pylist(), strict=True)
-            rows = [(half, label, t[i: i + size]) for t, half, label in owners for i in range(0, len(t), size)]
-            kinds = {"half": pa.bool_(), "label": pa.int32(), "piece": pa.binary()}
-            yield pa.RecordBatch.from_pydict({name: pa.array([r[i] for r in rows], kind) for i, (name, kind) in enumerate(kinds.items())})
+            rows = [(label, t[i: i + size]) for t, label in zip(texts, batch.column("label").to_pylist(), strict=True) for i in range(0, len(t), size)]
+            yield pa.RecordBatch.from_pydict({"label": pa.array([r[0] for r in rows], pa.int32()), "piece": pa.array([r[1] for r in rows], pa.binary())})
 
     return run
 
@@ -189,8 +187,8 @@ def train(
 
     ``both`` is as in :func:`build_dictionaries`.  At most about ``sample_rows`` labelled rows take part, evenly from both
     classes where there are enough, and at most about ``sample_bytes`` of text
-    for each class go into the dictionaries.  Each half of the rows gives the
-    dictionaries against which the other is measured to fit the curve.  Without rows of both classes every
+    for each class go into the dictionaries.  One half of the rows gives the
+    dictionaries, the other half the curve.  Without rows of both classes every
     score is 0.5.  Rows without label or text are not used.
     """
     marked = labels.where(F.col(label_column).isin(0, 1) & F.col(id_column).isNotNull()).select(
@@ -203,21 +201,16 @@ def train(
     chosen = F.broadcast(marked.where(_share("id", "rows") < rate).withColumn("half", _share("id", "half") < 0.5))
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text")).where("text is not null")
     texts = keep(texts.join(chosen, "id").select("half", "label", "text"), "labelled_texts")
-    sizes = {r["label"]: max(1, r["n"]) for r in texts.groupBy("label").agg(F.sum(F.octet_length("text")).alias("n")).collect()}
+    first = texts.where("half")
+    sizes = {r["label"]: max(1, r["n"]) for r in first.groupBy("label").agg(F.sum(F.octet_length("text")).alias("n")).collect()}
     kept = F.when(F.col("label") == 1, sample_bytes / sizes.get(1, 1)).otherwise(sample_bytes / sizes.get(0, 1))
-    drawn = texts.mapInArrow(_pieces(512), "half boolean, label int, piece binary").where(_share("piece", "piece") < kept).toArrow()
+    drawn = first.select("label", "text").mapInArrow(_pieces(512), "label int, piece binary").where(_share("piece", "piece") < kept).toArrow()
     # Sorted by a hash, so that the dictionaries don't depend on the order in which tasks end; copies count once.
-    pieces = sorted(set(zip(*[drawn.column(c).to_pylist() for c in ("piece", "label", "half")], strict=True)), key=lambda r: (crc32(r[0]), r))
-
-    def fitted(halves: tuple[bool, ...]) -> CompressionModel:
-        ones, zeros = (b"\n".join(piece for piece, label, half in pieces if label == kind and half in halves) for kind in (1, 0))
-        return build_dictionaries(ones, zeros, window, both)
-
-    # The curve is fitted to texts that their dictionaries haven't seen.
-    crossed = [texts.where(F.col("half") != half).select("label", "text").mapInArrow(_measure(fitted((half,)), False), "label int, found array<double>") for half in (True, False)]
-    rest = crossed[0].union(crossed[1]).toArrow()
+    pieces = sorted(set(zip(drawn.column("piece").to_pylist(), drawn.column("label").to_pylist(), strict=True)), key=lambda r: (crc32(r[0]), r))
+    ones, zeros = (b"\n".join(piece for piece, label in pieces if label == kind) for kind in (1, 0))
+    model = build_dictionaries(ones, zeros, window, both)
+    rest = texts.where("not half").select("label", "text").mapInArrow(_measure(model, False), "label int, found array<double>").toArrow()
     weights = fit_curve(np.array(rest.column("found").to_pylist(), float).reshape(-1, FEATURES), np.array(rest.column("label"), float))
-    model = fitted((True, False))
     # The sample is balanced; the curve is moved back to the labels' own shares.
     taken = [min(counts[k], sample_rows / 2) for k in (0, 1)]
     prior = math.log(counts[1] / counts[0]) - math.log(taken[1] / taken[0])
