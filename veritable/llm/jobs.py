@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from veritable.context import shared_dir
 from veritable.llm import compression, language, secrets
+from veritable.llm.decontamination import find_leaks
 from veritable.llm.mixing import mix_sources
 from veritable.llm.near_duplicates import near_duplicate_classes
 from veritable.llm.vector_search import quantised, top_k
@@ -85,3 +86,9 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"), count("hex").alias("n_hex"),
         F.sha2(written(base), 256).alias("base_sha256"), written("spans").alias("spans"),
     )
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, verbatim or reworded."""
+    catalog = ParquetCatalog(spark, folder)
+    return find_leaks(catalog.table("documents"), catalog.table("benchmark"))

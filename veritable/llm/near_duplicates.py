@@ -41,9 +41,10 @@ def signatures(regions: np.ndarray, rows: np.ndarray, n: int, size: int) -> np.n
     """Weighted MinHash signatures of ``n`` documents, ``size`` values each.
 
     ``rows`` gives the document of each region.  Darts arrive at a region as a
-    Poisson process; a document follows it up to a rank at which about
-    ``size * (ln size + 2)`` darts have come.  Where a coordinate stays empty,
-    the rank doubles.  Documents without regions keep the value "none".
+    Poisson process, drawn anew for every unit of rank; a document follows it
+    up to a rank at which about ``size * (ln size + 2)`` darts have come.  Where
+    a coordinate stays empty, the rank doubles.  Documents without regions keep
+    the value "none".
     """
     result = np.full((n, size), _NONE, U64)
     weights = np.bincount(rows, minlength=n)
@@ -51,15 +52,19 @@ def signatures(regions: np.ndarray, rows: np.ndarray, n: int, size: int) -> np.n
     todo = weights > 0
     while todo.any():
         take = todo[rows]
-        at, where = regions[take], rows[take]
-        rank = np.zeros(len(at))
+        units = np.ceil(limit[rows[take]]).astype(np.int64)
+        where = np.repeat(rows[take], units)
+        unit = np.arange(len(where)) - np.repeat(np.cumsum(units) - units, units)
+        at = np.repeat(regions[take], units) + unit.astype(U64) * U64(0x8CB92BA72F3D8DD7)
+        rank = unit.astype(np.float64)
+        end = np.minimum(rank + 1, limit[where])
         packed = np.full(n * size, _NONE, U64)
         while len(at):
             at = mix(at + U64(0xA0761D6478BD642F))
             rank = rank - np.log(((at >> U64(11)).astype(np.float64) + 0.5) / 2**53)
-            near = rank < limit[where]
-            at, where, rank = at[near], where[near], rank[near]
-            dart = mix(at ^ U64(0xE7037ED1A0B428DB))
+            near = np.flatnonzero(rank < end)
+            at, where, rank, end = at[near], where[near], rank[near], end[near]
+            dart = (at ^ (at >> U64(31))) * U64(0xE7037ED1A0B428DB)
             column = ((dart >> U64(32)) * U64(size)) >> U64(32)
             value = (rank.astype(np.float32).view(np.uint32).astype(U64) << U64(32)) | (dart & U64(0xFFFFFFFF))
             np.minimum.at(packed, where * size + column.astype(np.int64), value)

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from veritable.context import shared_dir
 
@@ -17,3 +21,13 @@ def keep(df: DataFrame, name: str) -> DataFrame:
     path = shared_dir(spark, f"llm/{name}")
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def in_groups(queries: DataFrame, key: str, size: int) -> Iterator[pa.RecordBatch]:
+    """A stated query set in groups of about ``size`` rows, split by a hash of
+    ``key``: each group is small enough to be sent to all tasks."""
+    groups = -(-queries.count() // size)
+    for group in range(groups):
+        part = queries.where(F.pmod(F.xxhash64(key), F.lit(groups)) == group).toArrow()
+        if part.num_rows:
+            yield part.combine_chunks().to_batches()[0]

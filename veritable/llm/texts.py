@@ -33,7 +33,19 @@ def _fold_table() -> np.ndarray:
 
 
 _FOLD = _fold_table()
-_PLACES = mix(np.arange(1, 4097, dtype=U64) * _GAMMA) | U64(1)
+_PLACES = mix(np.arange(1, 65, dtype=U64) * _GAMMA) | U64(1)
+_BASE = 0x5851F42D4C957F2D
+_powers = [np.ones(1, U64), np.ones(1, U64)]
+
+
+def _powers_to(n: int) -> list[np.ndarray]:
+    """The first ``n`` powers of an odd base modulo 2**64, and their inverses."""
+    if len(_powers[0]) < n:
+        for i, base in enumerate((_BASE, pow(_BASE, -1, 1 << 64))):
+            factors = np.full(max(n, 1 << 20), base, U64)
+            factors[0] = 1
+            _powers[i] = np.multiply.accumulate(factors)
+    return _powers
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
@@ -64,21 +76,21 @@ def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     (one more entry closes the last row)."""
     raw, offsets = text_bytes(texts)
     folded = _FOLD[raw]
-    inside = folded != 0
-    begins = inside.copy()
-    begins[1:] &= ~inside[:-1]
+    inside = np.zeros(len(raw) + 1, bool)
+    np.not_equal(folded, 0, out=inside[:-1])
+    begins = inside[:-1].copy()
+    begins[1:] &= ~inside[:-2]
     rows = offsets[:-1][offsets[:-1] < len(raw)]
     begins[rows] = inside[rows]
     starts = np.flatnonzero(begins)
     bounds = np.searchsorted(starts, offsets)
     if not len(starts):
         return np.zeros(0, U64), bounds
-    places = np.flatnonzero(inside)
-    first = np.searchsorted(places, starts)
-    lengths = np.diff(np.append(first, len(places)))
-    within = np.arange(len(places)) - np.repeat(first, lengths)
-    sums = np.add.reduceat(folded[places].astype(U64) * _PLACES[within & 4095], first)
-    return mix(sums + lengths.astype(U64) * _GAMMA), bounds
+    # A word's hash is a polynomial in its bytes: a difference of running sums, moved to the word's start.
+    power, inverse = _powers_to(len(raw))
+    sums = np.zeros(len(raw) + 1, U64)
+    np.cumsum(folded * power[: len(raw)], out=sums[1:])
+    return mix((np.append(sums[starts[1:]], sums[-1]) - sums[starts]) * inverse[starts]), bounds
 
 
 def shingles(words: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:

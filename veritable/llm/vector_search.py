@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from veritable.context import shared_dir
-from veritable.llm.tables import keep
+from veritable.llm.tables import in_groups, keep
 
 BLOCK, QUERIES = 1024, 8192
 
@@ -146,16 +146,12 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 5) -> DataFrame:
     spark = candidates.sparkSession
     index = build_index(candidates)
     stored = keep(queries.groupBy("id").agg(F.min("v").alias("v")), "queries")
-    groups = -(-stored.count() // QUERIES)
     path = shared_dir(spark, "llm/neighbours")
     schema = "query_id bigint, vec_id bigint, score bigint"
     spark.createDataFrame([], schema).write.parquet(path)
-    for group in range(groups):
-        part = stored.where(F.pmod(F.xxhash64("id"), F.lit(groups)) == group).toArrow().combine_chunks()
-        if part.num_rows:
-            column = part.column("v").combine_chunks()
-            found = index.mapInArrow(_search(part.column("id").to_numpy(), _matrix(column), k), schema)
-            found.write.mode("append").parquet(path)
+    for group in in_groups(stored, "id", QUERIES):
+        search = _search(group.column("id").to_numpy(), _matrix(group.column("v")), k)
+        index.mapInArrow(search, schema).write.mode("append").parquet(path)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = spark.read.schema(schema).parquet(path).withColumn("rank", F.row_number().over(order))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
