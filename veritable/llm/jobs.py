@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veritable.context import shared_dir
-from veritable.llm import compression, language, secrets
+from veritable.llm import compression, language, main_text, secrets
 from veritable.llm.decontamination import find_leaks
 from veritable.llm.mixing import mix_sources
 from veritable.llm.near_duplicates import near_duplicate_classes
@@ -92,3 +92,9 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark item, verbatim or reworded."""
     catalog = ParquetCatalog(spark, folder)
     return find_leaks(catalog.table("documents"), catalog.table("benchmark"))
+
+
+def page_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page and its length in code points."""
+    found = main_text.extract(ParquetCatalog(spark, folder).table("pages"), main_text.default_model())
+    return found.withColumn("n_chars", F.length("text").cast("bigint"))

@@ -107,11 +107,12 @@ def identify(docs: DataFrame, model: LanguageModel, text_column: str = "text", k
     texts and texts without a letter are ``und`` with score 0; equally likely
     languages go to the first by name.
     """
-    names = [f"c{i}" for i in range(len(keep))]
-    rows = docs.select(*[F.col(c).alias(n) for c, n in zip(keep, names, strict=True)], F.col(text_column).cast("string").alias("text"))
-    schema = ", ".join([f"{n} {docs.schema[c].dataType.simpleString()}" for c, n in zip(keep, names, strict=True)])
-    found = rows.mapInArrow(_predict(model), f"{schema}, text string, lang_pred string, score double")
-    return found.select(*[F.col(n).alias(c) for c, n in zip(keep, names, strict=True)], "lang_pred", "score")
+    names = {c: "text" if c == text_column else f"c{i}" for i, c in enumerate(keep)}
+    others = {c: n for c, n in names.items() if n != "text"}
+    rows = docs.select(*[F.col(c).alias(n) for c, n in others.items()], F.col(text_column).cast("string").alias("text"))
+    schema = "".join(f"{n} {docs.schema[c].dataType.simpleString()}, " for c, n in others.items())
+    found = rows.mapInArrow(_predict(model), f"{schema}text string, lang_pred string, score double")
+    return found.select(*[F.col(n).alias(c) for c, n in names.items()], "lang_pred", "score")
 
 
 def held_out(key: Column, parts: int, part: int) -> Column:
