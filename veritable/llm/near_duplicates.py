@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from veritable.llm.components import connected
-from veritable.llm.tables import keep
+from veritable.llm.tables import keep, likely_in
 from veritable.llm.texts import U64, hash_words, mix, shingles, slices
 
 BANDS, ROWS = 24, 5
@@ -153,7 +153,8 @@ def near_duplicate_classes(
     )
     pairs = keep(pairs, "pairs")
     named = pairs.select("node").union(pairs.select("lead")).distinct()
-    texts = keep(base.select("node", "text").join(named, "node", "left_semi").groupBy("node").agg(F.max("text").alias("text")), "texts")
+    wanted = likely_in(base.select("node", "text"), "node", named)
+    texts = keep(wanted.join(named, "node", "left_semi").groupBy("node").agg(F.max("text").alias("text")), "texts")
     sides = pairs.join(texts, "node").join(texts.select(F.col("node").alias("lead"), F.col("text").alias("lead_text")), "lead")
     links = sides.select("node", "lead", "text", "lead_text").mapInArrow(_verify(shingle, threshold), "node binary, lead binary")
     roots = connected(keep(links, "links"), "node", "lead")
