@@ -27,8 +27,11 @@ def test_scd1_pieces(spark):
     assert nr == Counter([(3, "c", None)])
     merged = scd.scd1_merge(snap, delta, "CUSTOMER_ID")
     assert spark_bag(merged) == ups + ins + nr
-    # applying the same delta again gives the same rows
-    assert spark_bag(scd.scd1_merge(merged, delta, "CUSTOMER_ID")) == spark_bag(merged)
+    # applying the same delta again gives the same rows, but for those without an id, which match nothing
+    unknown = Counter(d[:3] for d in DELTA if d[0] is None)
+    assert spark_bag(scd.scd1_merge(merged, delta, "CUSTOMER_ID")) == spark_bag(merged) + unknown
+    same = scd.scd1_merge(merged, delta, "CUSTOMER_ID", null_safe=True)
+    assert spark_bag(same) == spark_bag(merged)
 
 
 def _scd1_loop(spark, snap, deltas):
@@ -105,3 +108,12 @@ def test_scd2_replay_property(spark, deltas):
         batch = df.where(F.col("batch_month") == month).drop("batch_month")
         state = scd.scd2_merge(state, batch, _AS_OF[month])
     assert spark_bag(scd.scd2_replay(hist, df, "batch_month")) == spark_bag(state)
+
+
+def test_versions_without_start_date_are_closed_not_lost(spark):
+    history = spark.createDataFrame([(1, "a", "x", None, scd.OPEN_END, False)], "id long, name string, city string, start_date string, end_date string, history_flag boolean")
+    incoming = spark.createDataFrame([(1, "a", "y", 202406)], "id long, name string, city string, month int")
+    closed = (1, "a", "x", None, "2024-06-30T23:59:59.0000Z", True)
+    opened = (1, "a", "y", "2024-07-01T00:00:00.0000Z", scd.OPEN_END, False)
+    assert spark_bag(scd.scd2_merge(history, incoming.drop("month"), date(2024, 7, 1))) == Counter([closed, opened])
+    assert spark_bag(scd.scd2_replay(history, incoming, "month")) == Counter([closed, opened])

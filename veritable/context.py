@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from zlib import crc32
 
 from pyspark.sql import SparkSession
 
@@ -81,6 +82,14 @@ def shared_dir(spark: SparkSession, name: str, fresh: bool = True) -> str:
     return path
 
 
+def table_dir(spark: SparkSession, name: str, source: str) -> str:
+    """The lasting folder of a table that a job derives from the tables in
+    ``source``: later runs over the same input find it, other inputs have
+    folders of their own."""
+    base = source.rstrip("/")
+    return f"{checkpoint_root(spark)}/tables/{base.rsplit('/', 1)[-1]}-{crc32(base.encode()):08x}/{name}"
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -46,10 +46,10 @@ def declared_cast(text: Column, dtype: T.DataType) -> Column:
         return blank_to_null
     stripped = F.trim(text)
     if isinstance(dtype, _INTEGRAL):
-        ok = stripped.rlike(r"^[+-]?[0-9]+$")
+        ok = stripped.rlike(r"^[+-]?[0-9]+\z")
         return F.when(ok, stripped.try_cast(dtype)).otherwise(F.lit(None).cast(dtype))
     if isinstance(dtype, (T.DoubleType, T.FloatType, T.DecimalType)):
-        ok = stripped.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+        ok = stripped.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z")
         return F.when(ok, stripped.try_cast(dtype)).otherwise(F.lit(None).cast(dtype))
     if isinstance(dtype, T.BooleanType):
         low = F.lower(stripped)
@@ -90,7 +90,7 @@ def reads_as_nan(col: Column) -> Column:
 def dmy_date_is_valid(col: Column) -> Column:
     """True when text is exactly D-M-YYYY (one or two digit day and month)
     and names a real calendar date; year 0000 is rejected."""
-    shaped = col.rlike(r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$") & ~col.rlike(r"-0000$")
+    shaped = col.rlike(r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}\z") & ~col.rlike(r"-0000\z")
     parsed = F.try_to_date(col, "d-M-yyyy")
     return shaped & parsed.isNotNull()
 

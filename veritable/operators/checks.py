@@ -137,16 +137,15 @@ def align_pair(source: DataFrame, target: DataFrame, mode: str = "text") -> tupl
     """
     if len(source.columns) != len(target.columns):
         raise ValueError(f"column counts differ: {len(source.columns)} vs {len(target.columns)}")
-    tz = source.sparkSession.conf.get("spark.sql.session.timeZone", "UTC")
     s_cols, t_cols = [], []
     for s_field, t_field in zip(source.schema.fields, target.schema.fields):
         s_expr, t_expr = _comparable_sql(s_field), _comparable_sql(t_field)
         if s_field.dataType != t_field.dataType:
             if mode == "text":
-                s_expr = _text_sql(s_expr, s_field.dataType, tz)
-                t_expr = _text_sql(t_expr, t_field.dataType, tz)
+                s_expr = _text_sql(s_expr, s_field.dataType)
+                t_expr = _text_sql(t_expr, t_field.dataType)
             else:
-                t_expr = _to_type_sql(t_expr, t_field.dataType, s_field.dataType, tz)
+                t_expr = _to_type_sql(t_expr, t_field.dataType, s_field.dataType)
         alias = _sql_name(s_field.name)
         s_cols.append(f"{s_expr} AS {alias}")
         t_cols.append(f"{t_expr} AS {alias}")
@@ -157,10 +156,10 @@ def _sql_name(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _utc_ntz_sql(expr: str, tz: str) -> str:
-    if tz.upper() in ("UTC", "Z", "GMT", "ETC/UTC", "+00:00"):
-        return f"CAST({expr} AS TIMESTAMP_NTZ)"
-    return f"CAST(to_utc_timestamp({expr}, {sql_text(tz)}) AS TIMESTAMP_NTZ)"
+def _utc_ntz_sql(expr: str) -> str:
+    """UTC wall time of an instant.  Counted in microseconds, since converting
+    through the session's zone would skip or repeat an hour when clocks change."""
+    return f"timestampadd(MICROSECOND, unix_micros({expr}), TIMESTAMP_NTZ '1970-01-01 00:00:00')"
 
 
 def _comparable_sql(field: T.StructField) -> str:
@@ -171,18 +170,18 @@ def _comparable_sql(field: T.StructField) -> str:
     return name
 
 
-def _text_sql(expr: str, dtype: T.DataType, tz: str) -> str:
+def _text_sql(expr: str, dtype: T.DataType) -> str:
     """Text of a value for cross-type comparison; zoned timestamps as UTC wall time."""
     if isinstance(dtype, T.TimestampType):
-        return f"CAST({_utc_ntz_sql(expr, tz)} AS STRING)"
+        return f"CAST({_utc_ntz_sql(expr)} AS STRING)"
     if isinstance(dtype, T.StringType):
         return expr
     return f"CAST({expr} AS STRING)"
 
 
-def _to_type_sql(expr: str, have: T.DataType, want: T.DataType, tz: str) -> str:
+def _to_type_sql(expr: str, have: T.DataType, want: T.DataType) -> str:
     if isinstance(have, T.TimestampType) and isinstance(want, T.TimestampNTZType):
-        return _utc_ntz_sql(expr, tz)
+        return _utc_ntz_sql(expr)
     return f"TRY_CAST({expr} AS {want.simpleString()})"
 
 
@@ -191,7 +190,6 @@ def align_keys(source: DataFrame, target: DataFrame, keys: list[str]) -> tuple[D
 
     Keys whose types differ between sides are compared as text.
     """
-    tz = source.sparkSession.conf.get("spark.sql.session.timeZone", "UTC")
     names = [f"k{i}" for i in range(len(keys))]
     s_cols, t_cols = [], []
     for alias, key in zip(names, keys):
@@ -199,7 +197,7 @@ def align_keys(source: DataFrame, target: DataFrame, keys: list[str]) -> tuple[D
         s_field, t_field = source.schema[s_name], target.schema[t_name]
         s_expr, t_expr = _comparable_sql(s_field), _comparable_sql(t_field)
         if s_field.dataType != t_field.dataType:
-            s_expr, t_expr = _text_sql(s_expr, s_field.dataType, tz), _text_sql(t_expr, t_field.dataType, tz)
+            s_expr, t_expr = _text_sql(s_expr, s_field.dataType), _text_sql(t_expr, t_field.dataType)
         s_cols.append(f"{s_expr} AS {alias}")
         t_cols.append(f"{t_expr} AS {alias}")
     return source.selectExpr(*s_cols), target.selectExpr(*t_cols), names
@@ -607,7 +605,8 @@ def null_value_check(target: DataFrame, columns: list[str], labels: Labels) -> C
 
 def uniqueness_check(target: DataFrame, columns: list[str], labels: Labels, persist: bool = False) -> CheckResult:
     """Per column on its own, values occurring in two or more rows; NULL is a
-    value.  All columns share one grouping-sets aggregate (one shuffle)."""
+    value.  All columns share one grouping-sets aggregate (one shuffle).  Details:
+    column, repeated value and its row count."""
     names = [resolve(target, c) for c in columns]
     aliases = [f"u{i}" for i in range(len(names))]
     projected = target.select(*[col(n).alias(a) for n, a in zip(names, aliases)])
@@ -628,7 +627,8 @@ def uniqueness_check(target: DataFrame, columns: list[str], labels: Labels, pers
         F.inline(F.array(*[F.struct(F.lit(label).alias("label"), F.col(f"r{i}").alias("failed")) for i, label in enumerate(columns)])),
     )
     summary = summarize(stacked, "uniqueness_check", labels, F.col("label"), None, F.col("rows"), F.col("failed"))
-    repeated = grouped.where(F.col("n") > 1)
+    which = [F.when(F.col("gid") == g, F.struct(F.lit(n).alias("col_name"), F.col(a).cast("string").alias("value"))) for g, n, a in zip(gids, names, aliases)]
+    repeated = grouped.where(F.col("n") > 1).select(F.coalesce(*which).alias("c"), "n").select("c.col_name", "c.value", F.col("n").alias("row_count"))
     return CheckResult(summary, repeated, [grouped] if persist else [])
 
 

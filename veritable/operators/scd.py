@@ -55,13 +55,13 @@ def scd1_not_received(existing: DataFrame, delta: DataFrame, key: str, null_safe
     return existing.join(keys, col(key).eqNullSafe(F.col("_delta_key")), "left_anti")
 
 
-def scd1_merge(existing: DataFrame, delta: DataFrame, key: str, null_safe: bool = True) -> DataFrame:
+def scd1_merge(existing: DataFrame, delta: DataFrame, key: str, null_safe: bool = False) -> DataFrame:
     """Expected table after an upsert: every delta row plus untouched snapshot
     rows.  Updates and inserts together are the whole delta, so one anti join
     suffices.  No change detection, deletes or de-duplication.
 
-    By default NULL-key rows of the existing table are replaced by the delta's
-    NULL-key rows, so applying the same delta twice gives the same table.
+    A NULL key matches nothing, so NULL-key rows add up when a delta is applied
+    again.  With ``null_safe`` the delta's NULL-key rows replace the existing ones.
     """
     return delta.unionByName(scd1_not_received(existing, delta, key, null_safe))
 
@@ -83,6 +83,14 @@ def scd1_replay(existing: DataFrame, deltas: DataFrame, key: str, batch_col: str
     return winners.unionByName(orphans).unionByName(untouched)
 
 
+def latest_batch_rows(rows: DataFrame, key: str, batch_col: str) -> DataFrame:
+    """Of each key, the rows of its latest batch (no batch comes before all
+    others); rows with a NULL key all stay."""
+    latest = rows.where(col(key).isNotNull()).groupBy(col(key).alias("_key")).agg(F.max(col(batch_col)).alias("_latest"))
+    joined = rows.join(latest, col(key) == F.col("_key"), "left")
+    return joined.where(col(key).isNull() | col(batch_col).eqNullSafe(F.col("_latest"))).select(*[col(c) for c in rows.columns])
+
+
 # ------------------------------------------------------------------ type 2
 
 
@@ -135,7 +143,7 @@ def scd2_merge(history: DataFrame, incoming: DataFrame, as_of: date) -> DataFram
     arrived = F.coalesce(F.col("_arrived"), F.lit(False))
     is_open = ~F.col("history_flag")
     same_day = arrived & is_open & (F.col("start_date") == F.lit(start_text(as_of)))
-    kept = marked.where(~same_day).select(
+    kept = marked.where(~F.coalesce(same_day, F.lit(False))).select(
         "id", "name", "city", "start_date",
         F.when(arrived & is_open, F.lit(close_text(as_of))).otherwise(F.col("end_date")).alias("end_date"),
         F.when(arrived & is_open, F.lit(True)).otherwise(F.col("history_flag")).alias("history_flag"),
@@ -180,7 +188,7 @@ def scd2_replay(history: DataFrame, incoming: DataFrame, batch_col: str) -> Data
     is_open = ~F.col("history_flag")
     first_start = F.concat(_fmt(month_as_of(F.col("_first"))), F.lit(START_SUFFIX))
     same_day = arrived & is_open & (F.col("start_date") == first_start)
-    kept = marked.where(~same_day).select(
+    kept = marked.where(~F.coalesce(same_day, F.lit(False))).select(
         "id", "name", "city", "start_date",
         F.when(arrived & is_open, F.concat(_fmt(F.date_sub(month_as_of(F.col("_first")), 1)), F.lit(CLOSE_SUFFIX)))
         .otherwise(F.col("end_date")).alias("end_date"),

@@ -137,24 +137,24 @@ def contact_field_rules(landed: DataFrame) -> dict[str, F.Column]:
     c = {name: F.col(name) for name in landed.columns}
     phone = F.regexp_replace(F.regexp_replace(c["Phone"], r"\s*(x|ext\.?)\s*[0-9]+$", ""), "[^0-9]", "")
     rules = {
-        "Identifier": _blank(c["Identifier"]) | ~c["Identifier"].rlike("^[1-9][0-9]{9}$"),
+        "Identifier": _blank(c["Identifier"]) | ~c["Identifier"].rlike(r"^[1-9][0-9]{9}\z"),
         "Surname": _blank(c["Surname"]) | (F.length(c["Surname"]) > 50),
         "given_name": _blank(c["given_name"]) | (F.length(c["given_name"]) > 50),
-        "middle_initial": ~_blank(c["middle_initial"]) & ~c["middle_initial"].rlike("^[A-Za-z]$"),
-        "suffix": ~_blank(c["suffix"]) & ~c["suffix"].rlike("^[A-Za-z]{1,5}$"),
-        "Primary_street_number": _blank(c["Primary_street_number"]) | ~c["Primary_street_number"].rlike("^[0-9]{1,5}$"),
+        "middle_initial": ~_blank(c["middle_initial"]) & ~c["middle_initial"].rlike(r"^[A-Za-z]\z"),
+        "suffix": ~_blank(c["suffix"]) & ~c["suffix"].rlike(r"^[A-Za-z]{1,5}\z"),
+        "Primary_street_number": _blank(c["Primary_street_number"]) | ~c["Primary_street_number"].rlike(r"^[0-9]{1,5}\z"),
         "primary_street_name": _blank(c["primary_street_name"]),
         "city": _blank(c["city"]) | (F.length(c["city"]) > 50),
-        "state": _blank(c["state"]) | ~c["state"].rlike("^[A-Z]{2}$"),
-        "zipcode": _blank(c["zipcode"]) | ~c["zipcode"].rlike("^[0-9]{5}$"),
-        "Primary_street_number_prev": ~_blank(c["Primary_street_number_prev"]) & ~c["Primary_street_number_prev"].rlike("^[0-9]{1,5}$"),
+        "state": _blank(c["state"]) | ~c["state"].rlike(r"^[A-Z]{2}\z"),
+        "zipcode": _blank(c["zipcode"]) | ~c["zipcode"].rlike(r"^[0-9]{5}\z"),
+        "Primary_street_number_prev": ~_blank(c["Primary_street_number_prev"]) & ~c["Primary_street_number_prev"].rlike(r"^[0-9]{1,5}\z"),
         "primary_street_name_prev": F.lit(False),
         "city_prev": ~_blank(c["city_prev"]) & (F.length(c["city_prev"]) > 50),
-        "state_prev": ~_blank(c["state_prev"]) & ~c["state_prev"].rlike("^[A-Z]{2}$"),
-        "zipcode_prev": ~_blank(c["zipcode_prev"]) & ~c["zipcode_prev"].rlike("^[0-9]{5}$"),
-        "Email": _blank(c["Email"]) | ~c["Email"].rlike("^[^@]+@[^@]+$"),
-        "Phone": _blank(c["Phone"]) | ~(phone.rlike("^[0-9]{10}$") | phone.rlike("^1[0-9]{10}$")),
-        "birthmonth": _blank(c["birthmonth"]) | ~c["birthmonth"].rlike("^(0?[1-9]|1[0-2])$"),
+        "state_prev": ~_blank(c["state_prev"]) & ~c["state_prev"].rlike(r"^[A-Z]{2}\z"),
+        "zipcode_prev": ~_blank(c["zipcode_prev"]) & ~c["zipcode_prev"].rlike(r"^[0-9]{5}\z"),
+        "Email": _blank(c["Email"]) | ~c["Email"].rlike(r"^[^@]+@[^@]+\z"),
+        "Phone": _blank(c["Phone"]) | ~(phone.rlike(r"^[0-9]{10}\z") | phone.rlike(r"^1[0-9]{10}\z")),
+        "birthmonth": _blank(c["birthmonth"]) | ~c["birthmonth"].rlike(r"^(0?[1-9]|1[0-2])\z"),
     }
     return rules
 

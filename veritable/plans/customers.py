@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veritable.context import DEFAULT_CONTEXT, shared_dir
+from veritable.context import DEFAULT_CONTEXT, table_dir
 from veritable.operators import checks, scd
 from veritable.operators.checks import Labels
 from veritable.operators.layers import add_audit_columns as _audit
@@ -63,13 +63,15 @@ def scd1_not_received(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scd1_merge(spark: SparkSession, root: str) -> DataFrame:
-    """Expected type 1 dimension: every delta row plus untouched snapshot rows."""
-    return scd.scd1_merge(_snapshot(spark, root), _deltas(spark, root).select(*DIM_COLUMNS), KEY)
+    """Expected type 1 dimension, every delta row plus untouched snapshot rows,
+    written in place of the earlier expected table."""
+    merged = scd.scd1_merge(_snapshot(spark, root), _deltas(spark, root).select(*DIM_COLUMNS), KEY)
+    return publish(merged, spark, "expected/scd1", root)
 
 
-def scd1_expected_build(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+def scd1_expected_build(spark: SparkSession, root: str) -> DataFrame:
     """Build the expected dimension and replace the expected table with it."""
-    return publish(scd1_merge(spark, root), spark, "expected/scd1", path=path)
+    return scd1_merge(spark, root)
 
 
 def scd1_expected_vs_dimension(spark: SparkSession, root: str) -> DataFrame:
@@ -88,11 +90,12 @@ def scd1_monthly_replay(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scd2_initial_load(spark: SparkSession, root: str) -> DataFrame:
-    """Open a version for every snapshot row and append them to the expected
-    history table."""
+    """Open a version for every snapshot row, append them to the table of
+    initial loads and return them."""
     rows = _snapshot(spark, root).select(F.col(KEY).alias("id"), F.col("NAME").alias("name"), F.col("CITY").alias("city"))
     opened = scd.scd2_open(rows, AS_OF)
-    return publish(opened, spark, "expected/scd2_initial", mode="append")
+    opened.write.mode("append").parquet(table_dir(spark, "expected/scd2_initial", root))
+    return opened
 
 
 def scd2_new_versions(spark: SparkSession, root: str) -> DataFrame:
@@ -106,13 +109,15 @@ def scd2_expire(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scd2_merge(spark: SparkSession, root: str) -> DataFrame:
-    """Whole expected type 2 history after the latest batch."""
-    return scd.scd2_merge(_history(spark, root), incoming_batch(_deltas(spark, root), LATEST_BATCH), AS_OF)
+    """Whole expected type 2 history after the latest batch, written in place
+    of the earlier expected table."""
+    merged = scd.scd2_merge(_history(spark, root), incoming_batch(_deltas(spark, root), LATEST_BATCH), AS_OF)
+    return publish(merged, spark, "expected/scd2", root)
 
 
-def scd2_expected_build(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+def scd2_expected_build(spark: SparkSession, root: str) -> DataFrame:
     """Build the expected history for the latest batch and write it."""
-    return publish(scd2_merge(spark, root), spark, "expected/scd2", path=path)
+    return scd2_merge(spark, root)
 
 
 def scd2_monthly_replay(spark: SparkSession, root: str) -> DataFrame:
@@ -138,4 +143,4 @@ def copy_if_absent(df: DataFrame, path: str) -> DataFrame:
 def parquet_filter_copy(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """History rows with id below 2000000, written only if the target folder is absent."""
     kept = _history(spark, root).where(F.col("id") < 2000000)
-    return copy_if_absent(kept, path or shared_dir(spark, "copies/customer_history"))
+    return copy_if_absent(kept, path or table_dir(spark, "copies/customer_history", root))

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veritable.context import DEFAULT_CONTEXT, RunContext, shared_dir
+from veritable.context import DEFAULT_CONTEXT
 from veritable.operators import layers
-from veritable.plans.publish import publish
+from veritable.plans.publish import publish, published
 from veritable.sources.catalog import ParquetCatalog
 
 
@@ -20,34 +20,25 @@ def _landing(spark: SparkSession, root: str) -> DataFrame:
     return ParquetCatalog(spark, root).table("contact_landing")
 
 
-def load_layers(spark: SparkSession, landing: DataFrame, folder: str, ctx: RunContext) -> dict[str, DataFrame]:
-    """Write raw, bronze and silver under ``folder`` with one batch id."""
-    raw = publish(layers.layer_raw(landing, ctx), spark, "raw", path=f"{folder}/raw")
-    bronze = publish(layers.layer_bronze(raw, ctx), spark, "bronze", path=f"{folder}/bronze")
-    silver = publish(layers.layer_silver(bronze, ctx), spark, "silver", path=f"{folder}/silver")
-    return {"raw": raw, "bronze": bronze, "silver": silver}
-
-
 def layer_raw(spark: SparkSession, root: str) -> DataFrame:
     """The raw contact layer, written and read back."""
-    return publish(layers.layer_raw(_landing(spark, root), DEFAULT_CONTEXT), spark, "layers/raw")
+    return publish(layers.layer_raw(_landing(spark, root), DEFAULT_CONTEXT), spark, "layers/raw", root)
 
 
 def layer_bronze(spark: SparkSession, root: str) -> DataFrame:
     """The bronze contact layer built from the written raw layer."""
-    raw = layer_raw(spark, root)
-    return publish(layers.layer_bronze(raw, DEFAULT_CONTEXT), spark, "layers/bronze")
+    return publish(layers.layer_bronze(layer_raw(spark, root), DEFAULT_CONTEXT), spark, "layers/bronze", root)
 
 
 def layer_silver(spark: SparkSession, root: str) -> DataFrame:
     """The silver contact layer built from the written bronze layer."""
-    bronze = layer_bronze(spark, root)
-    return publish(layers.layer_silver(bronze, DEFAULT_CONTEXT), spark, "layers/silver")
+    return publish(layers.layer_silver(layer_bronze(spark, root), DEFAULT_CONTEXT), spark, "layers/silver", root)
 
 
-def contact_layers_load(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+def contact_layers_load(spark: SparkSession, root: str) -> DataFrame:
     """Run the three layers and report each written table's row count."""
-    tables = load_layers(spark, _landing(spark, root), folder or shared_dir(spark, "layers/contact"), DEFAULT_CONTEXT)
+    silver = layer_silver(spark, root)
+    tables = {"raw": published(spark, "layers/raw", root), "bronze": published(spark, "layers/bronze", root), "silver": silver}
     parts = [df.select(F.lit(name).alias("layer")).groupBy("layer").count() for name, df in tables.items()]
     out = parts[0].unionByName(parts[1]).unionByName(parts[2])
     return out.select("layer", F.col("count").cast("bigint").alias("row_count"))

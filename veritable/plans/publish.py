@@ -1,18 +1,23 @@
-"""Writing job results as tables in the shared folder."""
+"""Writing job results as lasting tables in the shared folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from veritable.context import shared_dir
+from veritable.context import table_dir
+from veritable.streaming import versions
 
 
-def publish(df: DataFrame, spark: SparkSession, name: str, mode: str = "overwrite", path: str | None = None) -> DataFrame:
-    """Write ``df`` as Parquet and return the written table.
+def publish(df: DataFrame, spark: SparkSession, name: str, source: str) -> DataFrame:
+    """Replace the table ``name`` derived from the tables in ``source`` and return it.
 
-    Reading the written table back cuts the lineage, so downstream work starts
-    from stored data and survives the loss of the executors that computed it.
+    The rows become a new version; readers take the newest complete one, so a
+    stopped write changes nothing and DataFrames of earlier versions stay
+    readable.  Older versions are left to whoever owns the shared folder.
     """
-    target = path or shared_dir(spark, name)
-    df.write.mode(mode).parquet(target)
-    return spark.read.parquet(target)
+    return versions.replace(df, table_dir(spark, name, source))
+
+
+def published(spark: SparkSession, name: str, source: str) -> DataFrame | None:
+    """The table last written by :func:`publish`, if there is one."""
+    return versions.latest(spark, table_dir(spark, name, source))

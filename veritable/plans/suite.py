@@ -22,11 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from veritable.context import DEFAULT_CONTEXT, RunContext, path_exists, shared_dir, write_marker
+from veritable.context import DEFAULT_CONTEXT, RunContext, path_exists, shared_dir, table_dir, write_marker
 from veritable.functions import encoded_sha256, split_list
 from veritable.operators import checks
 from veritable.operators.checks import SUMMARY_COLUMNS, Labels
 from veritable.operators.columns import exclude_columns
+from veritable.plans.publish import publish
 from veritable.sources.catalog import ParquetCatalog
 from veritable.sources.declared import apply_declared_schema, read_csv_declared, schema_from_json
 from veritable.sources.files import read_avro, read_csv_inferred, read_json, read_lake_folder, read_text
@@ -252,6 +253,8 @@ def _case_summary(case: dict, pair: _Pair, labels: Labels) -> checks.CheckResult
     if vtype in KEYED_CHECKS:
         if not keys:
             raise _CaseError("key list required")
+        if vtype == "duplicate" and not _has_columns(s, t, keys):
+            return checks.duplicate_check(t, keys, labels, key_text)  # the source plays no part
         prof = pair.profile(tuple(keys))
         failed, src = {
             "duplicate": ("duplicate_failed", None),
@@ -540,7 +543,7 @@ def suite_report_job(spark: SparkSession, root: str) -> DataFrame:
     cases = _sheet(spark, root)
     run = run_suite(spark, cases, TableResolver(spark, root), shared_dir(spark, f"suite/{DEFAULT_CONTEXT.batch_id}"))
     publish_outputs(spark, cases, run, DEFAULT_CONTEXT)
-    return spark.read.parquet(f"{run.run_dir}/report")
+    return publish(spark.read.parquet(f"{run.run_dir}/report"), spark, "suite/report", root)
 
 
 class _Stop(Exception):
@@ -549,9 +552,10 @@ class _Stop(Exception):
 
 def suite_resume_after_stop(spark: SparkSession, root: str, stop_after: int = 5) -> DataFrame:
     """Run the suite, stop it after ``stop_after`` finished cases, restart it
-    on the same run folder and return the final results."""
+    on the same run folder and return the final results.  The folder belongs to
+    the batch, so a run that another process left unfinished goes on here."""
     cases = _sheet(spark, root)
-    run_dir = shared_dir(spark, f"suite/{DEFAULT_CONTEXT.batch_id}")
+    run_dir = table_dir(spark, f"suite/{DEFAULT_CONTEXT.batch_id}", root)
     finished = []
 
     def stop(case_id: str) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from veritable.operators.scd import scd1_replay
+from veritable.operators.scd import latest_batch_rows
 from veritable.sources.declared import contact_declared
 from veritable.streaming import versions
 
@@ -80,17 +80,19 @@ def scd1_stream_upsert(
 ) -> DataFrame:
     """Apply delta files as they arrive to a dimension as type 1 upserts.
 
-    Each micro-batch merges its rows (in batch order) into the previous
-    version and writes the next version; the version written by an epoch is
-    derived only from older versions, so re-running an epoch after a restart
-    gives the same table and no delta is applied twice.
+    The stored dimension remembers the batch of each row.  A key keeps all its
+    rows of the latest batch that has it, among stored and new rows, so a batch
+    may arrive in any number of files and micro-batches; rows without a key all
+    stay.  The version written by an epoch is derived only from older versions,
+    so re-running an epoch after a restart gives the same table.
     """
     deltas = _file_stream(spark, landing, schema, files_per_trigger)
 
     def merge(batch: DataFrame, epoch: int) -> None:
         previous = versions.latest(spark, state, before=epoch)
-        base = previous if previous is not None else snapshot.select(*columns)
-        merged = scd1_replay(base, batch.select(*columns, batch_col), key, batch_col)
+        if previous is None:
+            previous = snapshot.select(*columns, F.lit(None).cast(schema[batch_col].dataType).alias(batch_col))
+        merged = latest_batch_rows(previous.unionByName(batch.select(*columns, batch_col)), key, batch_col)
         merged.write.mode("overwrite").parquet(versions.epoch_path(state, epoch))
 
     query = (
@@ -101,7 +103,7 @@ def scd1_stream_upsert(
     )
     query.awaitTermination()
     result = versions.latest(spark, state)
-    return result if result is not None else snapshot.select(*columns)
+    return (result if result is not None else snapshot).select(*columns)
 
 
 def contact_quarantine(

@@ -17,8 +17,7 @@ def epoch_path(root: str, epoch: int) -> str:
     return f"{root.rstrip('/')}/epoch={epoch:012d}"
 
 
-def committed_epochs(spark: SparkSession, root: str) -> list[int]:
-    """Epoch numbers with a committed write (a ``_SUCCESS`` file)."""
+def _epochs(spark: SparkSession, root: str, committed: bool) -> list[int]:
     if not path_exists(spark, root):
         return []
     jvm = spark.sparkContext._jvm
@@ -27,11 +26,24 @@ def committed_epochs(spark: SparkSession, root: str) -> list[int]:
     out = []
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
-        if name.startswith("epoch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+        if name.startswith("epoch=") and (not committed or fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))):
             out.append(int(name.split("=", 1)[1]))
     return sorted(out)
 
 
+def committed_epochs(spark: SparkSession, root: str) -> list[int]:
+    """Epoch numbers with a committed write (a ``_SUCCESS`` file)."""
+    return _epochs(spark, root, committed=True)
+
+
+def replace(df: DataFrame, root: str) -> DataFrame:
+    """Write ``df`` as the newest version under ``root`` and return it as stored."""
+    spark = df.sparkSession
+    path = epoch_path(root, max(_epochs(spark, root, committed=False), default=-1) + 1)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def latest(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
     """The newest committed version (optionally older than ``before``)."""
     epochs = [e for e in committed_epochs(spark, root) if before is None or e < before]
