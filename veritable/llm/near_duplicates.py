@@ -154,7 +154,8 @@ def near_duplicate_classes(
     pairs = keep(pairs, "pairs")
     named = pairs.select("node").union(pairs.select("lead")).distinct()
     wanted = likely_in(base.select("node", "text"), "node", named)
-    texts = keep(wanted.join(named, "node", "left_semi").groupBy("node").agg(F.max("text").alias("text")), "texts")
+    # An inner join, since Catalyst would move a semi join below the filter and shuffle every text.
+    texts = keep(wanted.join(named, "node").groupBy("node").agg(F.max("text").alias("text")), "texts")
     sides = pairs.join(texts, "node").join(texts.select(F.col("node").alias("lead"), F.col("text").alias("lead_text")), "lead")
     links = sides.select("node", "lead", "text", "lead_text").mapInArrow(_verify(shingle, threshold), "node binary, lead binary")
     roots = connected(keep(links, "links"), "node", "lead")
