@@ -49,6 +49,15 @@ def test_classes_match_all_pairs(spark):
     assert got == {i: root(i) for i in range(len(texts))}
 
 
+def test_pairs_in_buckets_crowded_with_unlike_texts(spark):
+    """Many variants of one text, too far apart to be alike, each with one close twin."""
+    base = prose(200)
+    heads = [changed(base, 6) for _ in range(300)]
+    texts = [" ".join(t) for head in heads for t in (head, changed(head, 1))]
+    got = near.near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["class_id"] for r in got} == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_near_duplicates_of_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, "..."), (3, "..."), (None, "one two three four five six")]
     got = near.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()

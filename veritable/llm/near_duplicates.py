@@ -22,6 +22,8 @@ from veritable.llm.tables import keep, likely_in
 from veritable.llm.texts import U64, hash_words, mix, shingles, slices
 
 BANDS, ROWS = 24, 5
+# Texts of crowded buckets get longer bands, which texts below the threshold seldom share.
+FINE_BANDS, FINE_ROWS = 80, 10
 _NONE = U64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -85,7 +87,7 @@ def band_keys(found: np.ndarray, bands: int, rows: int) -> np.ndarray:
 
 def _sketch(shingle: int, bands: int, rows: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, limit=(1 << 27) // (bands * rows)):
             regions, where = _regions(*shingles(*hash_words(batch.column("text")), shingle))
             some = np.bincount(where, minlength=batch.num_rows) > 0
             keys = band_keys(signatures(regions, where, batch.num_rows, bands * rows), bands, rows)[some]
@@ -112,11 +114,63 @@ def _verify(shingle: int, threshold: float):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             found = similarities(batch.column("text"), batch.column("lead_text"), shingle) >= threshold
-            yield batch.select(["node", "lead"]).filter(pa.array(found))
+            yield batch.select(["root", "lead_root"]).filter(pa.array(found))
 
     return run
 
 
+def _pairs(members: DataFrame, leads: DataFrame) -> DataFrame:
+    """Each member of a bucket with the bucket's leads of other classes, once
+    for all buckets.  Both sides are (``key``, ``node``, ``root``)."""
+    member, lead = F.struct("node", "root"), F.struct(F.col("lead").alias("node"), F.col("lead_root").alias("root"))
+    sides = members.join(leads.toDF("key", "lead", "lead_root"), "key").where("root <> lead_root")
+    both = sides.select(F.greatest(member, lead).alias("a"), F.least(member, lead).alias("b")).distinct()
+    return both.select(F.col("a.node").alias("node"), F.col("a.root").alias("root"), F.col("b.node").alias("lead"), F.col("b.root").alias("lead_root"))
+
+
+def _links(pairs: DataFrame, texts: DataFrame, shingle: int, threshold: float) -> DataFrame:
+    """The classes (``root``, ``lead_root``) of those pairs whose texts are alike."""
+    sides = pairs.join(texts, "node").join(texts.select(F.col("node").alias("lead"), F.col("text").alias("lead_text")), "lead")
+    return sides.select("root", "lead_root", "text", "lead_text").mapInArrow(_verify(shingle, threshold), "root binary, lead_root binary")
+
+
+def _merged(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """``roots`` (``node``, ``root``) after classes that ``links`` joins became one."""
+    joined = connected(links, "root", "lead_root").toDF("root", "to")
+    return roots.join(joined, "root", "left").select("node", F.coalesce("to", "root").alias("root"))
+
+
+def _unsettled(members: DataFrame) -> DataFrame:
+    """The members of buckets that hold more than one class."""
+    mixed = members.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    return members.join(mixed.select("key"), "key")
+
+
+def _bounds(members: DataFrame, parts: int) -> DataFrame:
+    """The smallest and largest text of each of ``parts`` parts of every bucket."""
+    pair = F.struct("node", "root")
+    ends = members.groupBy("key", F.pmod(F.xxhash64("node"), F.lit(parts))).agg(F.min(pair).alias("low"), F.max(pair).alias("high"))
+    return ends.select("key", F.explode(F.array("low", "high")).alias("end")).select("key", "end.node", "end.root").distinct()
+
+
+def _settle(members: DataFrame, roots: DataFrame, texts: DataFrame, shingle: int, threshold: float) -> DataFrame:
+    """Compare the texts of each bucket (``key``, ``node``) until all are of one
+    class or each was compared with all those of other classes.
+
+    A round takes some texts of every open bucket, compares them with the
+    others and removes them.  Their number doubles, so few rounds do."""
+    parts = 1
+    while True:
+        members = keep(_unsettled(members.select("key", "node").join(roots, "node")), "unsettled")
+        if members.isEmpty():
+            return roots
+        leads = keep(_bounds(members, parts), "leads")
+        links = keep(_links(keep(_pairs(members, leads), "pairs"), texts, shingle, threshold), "links")
+        roots = keep(_merged(roots, links), "roots")
+        members = members.join(leads.select("key", "node"), ["key", "node"], "left_anti")
+        parts *= 2
+
+
 def near_duplicate_classes(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     shingle: int = 5, threshold: float = 0.8, bands: int = BANDS, rows: int = ROWS,
@@ -130,35 +184,35 @@ def near_duplicate_classes(
 
     Equal texts collapse first, so thousands of copies are one text.  Texts
     that share a band are compared with the two texts that bound it (smallest
-    and largest digest), never all with all, and each comparison is exact.
-    With the default bands, texts at the threshold share no band with a
-    probability below 0.0001.
+    and largest digest), which settles nearly all bands.  Texts of the others
+    get a longer signature with finer bands, and those are compared until none
+    can hide a link.  Each comparison is exact.  With the default bands, texts
+    at the threshold share no band with a probability below 0.0002.  Work grows
+    with the square of a group only where its texts are all a little less alike
+    than the threshold, so that no comparison spares another.
 
     A null text counts as empty.  Texts without words are alike only if equal.
     Rows that repeat are rows of one class; an empty table gives no rows; null
     ids stay, and a class of null ids only has a null ``class_id``.
     """
-    spark = docs.sparkSession
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
     base = docs.select(F.col(id_column).alias("id"), text.alias("text")).withColumn("node", F.unhex(F.md5("text")))
     sketches = keep(base.select("node", "text").mapInArrow(_sketch(shingle, bands, rows), "node binary, keys array<bigint>"), "sketches")
-    banded = sketches.select("node", F.explode("keys").alias("key"))
-    bounds = banded.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low <> high")
-    pairs = (
-        banded.join(bounds, "key")
-        .select("node", F.explode(F.array("low", "high")).alias("lead"))
-        .where("node <> lead")
-        .select(F.greatest("node", "lead").alias("node"), F.least("node", "lead").alias("lead"))
-        .distinct()
-    )
-    pairs = keep(pairs, "pairs")
+    own = sketches.select(F.explode("keys").alias("key"), "node", F.col("node").alias("root"))
+    bounds = own.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low <> high")
+    bounds = bounds.select("key", F.explode(F.array("low", "high")).alias("node"))
+    pairs = keep(_pairs(own, bounds.withColumn("root", F.col("node"))), "pairs")
     named = pairs.select("node").union(pairs.select("lead")).distinct()
     wanted = likely_in(base.select("node", "text"), "node", named)
     # An inner join, since Catalyst would move a semi join below the filter and shuffle every text.
     texts = keep(wanted.join(named, "node").groupBy("node").agg(F.max("text").alias("text")), "texts")
-    sides = pairs.join(texts, "node").join(texts.select(F.col("node").alias("lead"), F.col("text").alias("lead_text")), "lead")
-    links = sides.select("node", "lead", "text", "lead_text").mapInArrow(_verify(shingle, threshold), "node binary, lead binary")
-    roots = connected(keep(links, "links"), "node", "lead")
+    links = keep(_links(pairs, texts, shingle, threshold), "links")
+    roots = keep(_merged(texts.select("node", F.col("node").alias("root")), links), "roots")
+    members = sketches.join(roots, "node").select(F.explode("keys").alias("key"), "node", "root")
+    mixed = keep(_unsettled(members), "unsettled").join(bounds, ["key", "node"], "left_anti")
+    crowded = keep(_unsettled(mixed).select("node").distinct(), "crowded")
+    fine = texts.join(crowded, "node").mapInArrow(_sketch(shingle, FINE_BANDS, FINE_ROWS), "node binary, keys array<bigint>")
+    roots = _settle(keep(fine, "sketches").select(F.explode("keys").alias("key"), "node"), roots, texts, shingle, threshold)
     placed = keep(base.select("id", "node").join(roots, "node", "left").select("id", F.coalesce("root", "node").alias("class")), "placed")
     classes = placed.groupBy("class").agg(F.min("id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))
     return placed.join(classes, "class").select(F.col("id").alias(id_column), "class_id", "class_size")
