@@ -85,16 +85,18 @@ def band_keys(found: np.ndarray, bands: int, rows: int) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def _sketch(shingle: int, bands: int, rows: int):
+def _sketch(shingle: int, bands: int, rows: int, with_marks: bool = False):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, limit=(1 << 27) // (bands * rows)):
             regions, where = _regions(*shingles(*hash_words(batch.column("text")), shingle))
             some = np.bincount(where, minlength=batch.num_rows) > 0
-            keys = band_keys(signatures(regions, where, batch.num_rows, bands * rows), bands, rows)[some]
+            found = signatures(regions, where, batch.num_rows, bands * rows)[some]
+            keys = band_keys(found, bands, rows)
             offsets = pa.array(np.arange(len(keys) + 1, dtype=np.int32) * bands)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("node").filter(pa.array(some)), pa.ListArray.from_arrays(offsets, pa.array(keys.ravel()))], ["node", "keys"]
-            )
+            columns = [batch.column("node").filter(pa.array(some)), pa.ListArray.from_arrays(offsets, pa.array(keys.ravel()))]
+            if with_marks:
+                columns.append(pa.array([row.tobytes() for row in found.astype(np.uint8)], pa.binary()))
+            yield pa.RecordBatch.from_arrays(columns, ["node", "keys", "marks"][: len(columns)])
 
     return run
 
@@ -119,6 +121,22 @@ def _verify(shingle: int, threshold: float):
     return run
 
 
+def _plausible(threshold: float):
+    """Keep pairs whose signatures (``marks``, a byte for each value) agree
+    about as often as ``threshold`` asks.  The margin of six standard deviations
+    passes all but one in a billion of the pairs that are alike."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for start in range(0, whole.num_rows, 4096):
+                batch = whole.slice(start, 4096)
+                one, two = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(batch.num_rows, -1) for c in ("marks", "lead_marks"))
+                least = threshold - 6 * np.sqrt(threshold * (1 - threshold) / one.shape[1])
+                yield batch.select(["node", "root", "lead", "lead_root"]).filter(pa.array((one == two).mean(axis=1) >= least))
+
+    return run
+
+
 def _pairs(members: DataFrame, leads: DataFrame) -> DataFrame:
     """Each member of a bucket with the bucket's leads of other classes, once
     for all buckets.  Both sides are (``key``, ``node``, ``root``)."""
@@ -153,22 +171,26 @@ def _bounds(members: DataFrame, parts: int) -> DataFrame:
     return ends.select("key", F.explode(F.array("low", "high")).alias("end")).select("key", "end.node", "end.root").distinct()
 
 
-def _settle(members: DataFrame, roots: DataFrame, texts: DataFrame, shingle: int, threshold: float) -> DataFrame:
-    """Compare the texts of each bucket (``key``, ``node``) until all are of one
-    class or each was compared with all those of other classes.
+def _settle(sketches: DataFrame, roots: DataFrame, texts: DataFrame, shingle: int, threshold: float) -> DataFrame:
+    """Compare the texts of each bucket until all are of one class or each was
+    compared with all those of other classes.
 
     A round takes some texts of every open bucket, compares them with the
-    others and removes them.  Their number doubles, so few rounds do."""
-    parts = 1
+    others and removes them.  Their number grows eightfold, so few rounds do.
+    Signatures are compared first, and texts only where those are close."""
+    members, parts = sketches.select(F.explode("keys").alias("key"), "node"), 4
+    marks = sketches.select("node", "marks")
     while True:
         members = keep(_unsettled(members.select("key", "node").join(roots, "node")), "unsettled")
         if members.isEmpty():
             return roots
         leads = keep(_bounds(members, parts), "leads")
-        links = keep(_links(keep(_pairs(members, leads), "pairs"), texts, shingle, threshold), "links")
+        sides = _pairs(members, leads).join(marks, "node").join(marks.toDF("lead", "lead_marks"), "lead")
+        close = sides.mapInArrow(_plausible(threshold), "node binary, root binary, lead binary, lead_root binary")
+        links = keep(_links(keep(close, "pairs"), texts, shingle, threshold), "links")
         roots = keep(_merged(roots, links), "roots")
         members = members.join(leads.select("key", "node"), ["key", "node"], "left_anti")
-        parts *= 2
+        parts *= 8
 
 
 def near_duplicate_classes(
@@ -211,8 +233,8 @@ def near_duplicate_classes(
     members = sketches.join(roots, "node").select(F.explode("keys").alias("key"), "node", "root")
     mixed = keep(_unsettled(members), "unsettled").join(bounds, ["key", "node"], "left_anti")
     crowded = keep(_unsettled(mixed).select("node").distinct(), "crowded")
-    fine = texts.join(crowded, "node").mapInArrow(_sketch(shingle, FINE_BANDS, FINE_ROWS), "node binary, keys array<bigint>")
-    roots = _settle(keep(fine, "sketches").select(F.explode("keys").alias("key"), "node"), roots, texts, shingle, threshold)
+    fine = texts.join(crowded, "node").mapInArrow(_sketch(shingle, FINE_BANDS, FINE_ROWS, True), "node binary, keys array<bigint>, marks binary")
+    roots = _settle(keep(fine, "sketches"), roots, texts, shingle, threshold)
     placed = keep(base.select("id", "node").join(roots, "node", "left").select("id", F.coalesce("root", "node").alias("class")), "placed")
     classes = placed.groupBy("class").agg(F.min("id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))
     return placed.join(classes, "class").select(F.col("id").alias(id_column), "class_id", "class_size")
