@@ -242,3 +242,20 @@ def test_labels_with_quotes_survive(spark):
     df = spark.createDataFrame([(1,)], "k int")
     row = _one(checks.count_check(df, df, Labels("it's", "back\\slash"), "a'b").summary)
     assert (row.source, row.target, row.column) == ("it's", "back\\slash", "a'b")
+
+
+def test_cell_differences_with_a_composite_key_match_all_row_pairs(spark):
+    source = [(1, "a", 1.0, "x"), (1, "a", 1.0, "y"), (1, "b", -0.0, "x"), (None, "a", 2.5, None), (2, "a", 3.0, "q"), (3, "a", 1.0, "z")]
+    target = [(1, "a", 1.0, "x"), (1, "a", 4.0, None), (1, "b", 0.0, "x"), (None, "a", 3.0, None), (3, "a", 1.0, "z"), (3, "a", 1.0, "z")]
+    schema = "k int, l string, v double, w string"
+    got = checks.column_differences(spark.createDataFrame(source, schema), spark.createDataFrame(target, schema), ["K", "l"], null_keys=True)
+    text = lambda v: None if v is None else str(v)
+    want = Counter()
+    for key in {(1, "a"), (None, "a"), (2, "a"), (3, "a")}:
+        ours, theirs = ([r for r in side if r[:2] == key] for side in (source, target))
+        for a in ours or [None]:
+            for b in theirs or [None]:
+                for i, name in ((2, "v"), (3, "w")):
+                    if a is None or b is None or a[i] != b[i]:
+                        want[(*key, name, text(a and a[i]), text(b and b[i]), a is not None, b is not None)] += 1
+    assert Counter(map(tuple, got.collect())) == want

@@ -9,6 +9,8 @@ hot keys are absorbed by Spark's map-side partial aggregation.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import and_
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -378,85 +380,89 @@ def data_compare(
 def expand_copies(df: DataFrame, count_col: str = "copies", chunk: int = 65536) -> DataFrame:
     """One output row per copy, dropping the count column.
 
-    Rows with at most ``chunk`` copies expand in place.  Larger counts are cut
-    into chunks first and the chunk descriptors (one row per ``chunk``
-    copies) are spread over tasks round-robin, so a row repeated billions of
-    times is expanded by many tasks and no generated array exceeds ``chunk``
-    elements.
+    Copies are generated in chunks, so no array exceeds ``chunk`` elements
+    however often a row repeats.
     """
     n = F.col(count_col).cast("bigint")
-    one = F.lit(1).cast("bigint")
-    small = df.where((n > 0) & (n <= chunk)).withColumn("_copy", F.explode(F.sequence(one, n)))
-    chunks = F.sequence(F.lit(0).cast("bigint"), ((n + F.lit(chunk - 1)) / F.lit(chunk)).cast("bigint") - 1)
-    width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    spread = df.where(n > chunk).withColumn("_chunk", F.explode(chunks)).repartition(width)
+    last = F.floor((n - 1) / F.lit(chunk)).cast("bigint")
+    chunks = df.where(n > 0).withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), last)))
     size = F.least(n - F.col("_chunk") * F.lit(chunk), F.lit(chunk).cast("bigint"))
-    large = spread.withColumn("_copy", F.explode(F.sequence(one, size))).drop("_chunk")
-    return small.unionByName(large).drop(count_col, "_copy")
+    return chunks.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), size))).drop(count_col, "_chunk", "_copy")
 
 
-def mismatched_rows(source: DataFrame, target: DataFrame, key: str, mode: str = "text") -> DataFrame:
-    """Every source and target row whose key (NULL included) belongs to a
-    differing row, tagged ``datafrom`` and kept as often as it occurs.
+def _key_names(df: DataFrame, key: str | list[str]) -> list[str]:
+    return [resolve(df, k) for k in ([key] if isinstance(key, str) else key)]
+
+
+def _of_bad_keys(rows: DataFrame, bad: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows whose key (NULL equal to NULL) occurs in ``bad``."""
+    named = bad.select(*[col(k).alias(f"_bad{i}") for i, k in enumerate(keys)]).distinct()
+    same = [col(k).eqNullSafe(F.col(f"_bad{i}")) for i, k in enumerate(keys)]
+    return rows.join(named, reduce(and_, same), "left_semi")
+
+
+def mismatched_rows(source: DataFrame, target: DataFrame, key: str | list[str], mode: str = "text") -> DataFrame:
+    """Every source and target row whose key (one column or several, NULL
+    included) belongs to a differing row, tagged ``datafrom`` and kept as often
+    as it occurs.
 
     The bad keys are distinct, so the narrowing is a semi join on the real key,
     null-safe, rather than a hash of the key.
     """
     s, t = align_pair(source, target, mode)
-    k = resolve(s, key)
-    bad = row_differences(s, t).select(col(k).alias("_bad_key")).distinct()
-    s_rows = s.join(bad, col(k).eqNullSafe(F.col("_bad_key")), "left_semi").withColumn("datafrom", F.lit("source"))
-    t_rows = t.join(bad, col(k).eqNullSafe(F.col("_bad_key")), "left_semi").withColumn("datafrom", F.lit("target"))
-    return s_rows.unionByName(t_rows)
+    keys = _key_names(s, key)
+    bad = row_differences(s, t)
+    sides = [_of_bad_keys(df, bad, keys).withColumn("datafrom", F.lit(side)) for df, side in ((s, "source"), (t, "target"))]
+    return sides[0].unionByName(sides[1])
 
 
-def column_differences(source: DataFrame, target: DataFrame, key: str, mode: str = "text") -> DataFrame:
-    """For each non-NULL bad key, every differing cell with both values.
+def column_differences(
+    source: DataFrame, target: DataFrame, key: str | list[str], mode: str = "text", null_keys: bool = False
+) -> DataFrame:
+    """For each bad key (one column or several), every differing cell with both
+    values.  Keys that hold a NULL take part only with ``null_keys``.
 
     Semantics are those of pairing every source row with every target row of
     the key (a key on one side only pairs with an absent row that differs in
-    every column).  Instead of materialising the row pairs, each side is first
-    reduced to distinct (key, column, value) cells with counts; a pair of
-    differing cell values then stands for ``a * b`` output rows.  Output:
-    key, column_name, source_value, target_value, in_source, in_target.
+    every column).  Instead of materialising the row pairs, distinct rows are
+    first reduced to distinct (key, column, value) cells with their counts per
+    side; a pair of differing cell values then stands for ``a * b`` output rows.
+    Output: key columns, column_name, source_value, target_value, in_source,
+    in_target.
     """
     s, t = align_pair(source, target, mode)
-    k = resolve(s, key)
-    bad = (
-        row_differences(s, t)
-        .where(col(k).isNotNull())
-        .select(col(k).alias("_bad_key"))
-        .distinct()
-    )
-    others = [c for c in s.columns if c != k]
+    keys = _key_names(s, key)
+    others = [c for c in s.columns if c not in keys]
     if not others:
         # No value columns, so no cell can differ.
         return s.select(
-            col(k), *[F.lit(None).cast(t).alias(n) for n, t in (
+            *[col(k) for k in keys], *[F.lit(None).cast(t).alias(n) for n, t in (
                 ("column_name", "string"), ("source_value", "string"), ("target_value", "string"),
                 ("in_source", "boolean"), ("in_target", "boolean"),
             )]
         ).where(F.lit(False))
-
-    def cells(df: DataFrame, value_name: str, count_name: str) -> DataFrame:
-        narrowed = df.join(bad, col(k) == F.col("_bad_key"), "left_semi")
-        texts = narrowed.select(col(k), *[col(c).cast("string").alias(c) for c in others])
-        long = texts.unpivot([col(k)], [col(c) for c in others], "column_name", value_name)
-        return long.groupBy(col(k), "column_name", value_name).agg(F.count(F.lit(1)).alias(count_name))
-
-    s_cells = cells(s, "source_value", "_a")
-    t_cells = cells(t, "target_value", "_b")
-    joined = s_cells.join(t_cells, [k, "column_name"], "full_outer")
-    both = F.col("_a").isNotNull() & F.col("_b").isNotNull()
-    keep = ~both | ~F.col("source_value").eqNullSafe(F.col("target_value"))
-    pairs = joined.where(keep).select(
-        col(k),
-        "column_name",
-        "source_value",
-        "target_value",
-        F.col("_a").isNotNull().alias("in_source"),
-        F.col("_b").isNotNull().alias("in_target"),
-        F.when(both, F.col("_a") * F.col("_b")).otherwise(F.coalesce(F.col("_a"), F.col("_b"))).alias("_n"),
+    rows = row_counts(s, t)
+    if not null_keys:
+        rows = rows.where(reduce(and_, [col(k).isNotNull() for k in keys]))
+    rows = _of_bad_keys(rows, rows.where(F.col("_s") != F.col("_t")), keys)
+    names = [f"_k{i}" for i in range(len(keys))]
+    texts = rows.select(*[col(k).alias(n) for k, n in zip(keys, names)], "_s", "_t", *[col(c).cast("string").alias(c) for c in others])
+    cells = texts.unpivot([*names, "_s", "_t"], [col(c) for c in others], "column_name", "_value")
+    cells = cells.groupBy(*names, "column_name", "_value").agg(F.sum("_s").alias("_a"), F.sum("_t").alias("_b"))
+
+    one, two = cells.where(F.col("_a") > 0).alias("one"), cells.where(F.col("_b") > 0).alias("two")
+    same = [F.col(f"one.{n}").eqNullSafe(F.col(f"two.{n}")) for n in names] + [F.col("one.column_name") == F.col("two.column_name")]
+    joined = one.join(two, reduce(and_, same), "full_outer")
+    a, b = F.col("one._a"), F.col("two._b")
+    both = a.isNotNull() & b.isNotNull()
+    pairs = joined.where(~both | ~F.col("one._value").eqNullSafe(F.col("two._value"))).select(
+        *[F.coalesce(f"one.{n}", f"two.{n}").alias(k) for n, k in zip(names, keys)],
+        F.coalesce("one.column_name", "two.column_name").alias("column_name"),
+        F.col("one._value").alias("source_value"),
+        F.col("two._value").alias("target_value"),
+        a.isNotNull().alias("in_source"),
+        b.isNotNull().alias("in_target"),
+        F.when(both, a * b).otherwise(F.coalesce(a, b)).alias("_n"),
     )
     return expand_copies(pairs, "_n")
 

@@ -65,6 +65,13 @@ def trip_batch_reconcile(spark: SparkSession, root: str) -> DataFrame:
     return profile.batch_reconcile(lake, warehouse.drop("LOAD_TS"), "batch_id")
 
 
+def trip_cell_differences(spark: SparkSession, root: str) -> DataFrame:
+    """Every differing cell between lake trips and their warehouse copy, rows
+    matched on the trip key, to see what a load changed and not only where."""
+    lake, warehouse = _tables(spark, root)
+    return checks.column_differences(lake, warehouse.drop("LOAD_TS"), TRIP_KEY, "source", null_keys=True)
+
+
 def trip_batch_key_reconcile(spark: SparkSession, root: str) -> DataFrame:
     """Per batch, trips lost or added by the load judged by trip key alone
     (bag counts), separating missing and extra trips from changed values."""
