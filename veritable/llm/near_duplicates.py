@@ -179,7 +179,7 @@ def _settle(sketches: DataFrame, roots: DataFrame, texts: DataFrame, shingle: in
     others and removes them.  Their number grows eightfold, so few rounds do.
     Signatures are compared first, and texts only where those are close."""
     members, parts = sketches.select(F.explode("keys").alias("key"), "node"), 4
-    marks = sketches.select("node", "marks")
+    marks, compared = sketches.select("node", "marks"), []
     while True:
         members = keep(_unsettled(members.select("key", "node").join(roots, "node")), "unsettled")
         if members.isEmpty():
@@ -187,7 +187,10 @@ def _settle(sketches: DataFrame, roots: DataFrame, texts: DataFrame, shingle: in
         leads = keep(_bounds(members, parts), "leads")
         sides = _pairs(members, leads).join(marks, "node").join(marks.toDF("lead", "lead_marks"), "lead")
         close = sides.mapInArrow(_plausible(threshold), "node binary, root binary, lead binary, lead_root binary")
-        links = keep(_links(keep(close, "pairs"), texts, shingle, threshold), "links")
+        for earlier in compared:
+            close = close.join(earlier.select("node", "lead"), ["node", "lead"], "left_anti").select("node", "root", "lead", "lead_root")
+        compared.append(keep(close, "pairs"))
+        links = keep(_links(compared[-1], texts, shingle, threshold), "links")
         roots = keep(_merged(roots, links), "roots")
         members = members.join(leads.select("key", "node"), ["key", "node"], "left_anti")
         parts *= 8
