@@ -89,6 +89,18 @@ def test_leaks_verbatim_and_reworded(spark):
     assert find_leaks(table.limit(0), benchmark).count() == find_leaks(table, benchmark.limit(0)).count() == 0
 
 
+def test_short_item_in_a_third_of_short_documents(spark):
+    item = prose(15)
+    docs = [prose(draw.randint(40, 75)) for _ in range(900)]
+    for words in docs[::3]:
+        at = draw.randint(0, len(words))
+        words[at:at] = item
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(docs)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(docs[1][:2]))], "item_id long, text string")
+    got = {(r["doc_id"], r["item_id"]) for r in find_leaks(table, benchmark).collect()}
+    assert {d for d, i in got if i == 1} == set(range(0, 900, 3)) and (1, 2) in got
+
+
 def test_top_k_matches_brute_force(spark):
     numbers = np.random.default_rng(1)
     vectors = {i: numbers.integers(-3, 4, 8) / 4 for i in range(300)}

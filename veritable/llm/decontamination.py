@@ -2,8 +2,10 @@
 
 All passages of the corpus enter one random sketch of their TF-IDF matrix,
 whose singular vectors span a small latent space.  Every passage is placed in
-that space and compared with the benchmark by cosine; close ones must then
-share most of an item's words in order, its telling words (or its answer) included.
+that space and compared with the benchmark by cosine.  Foreign words around an
+item can outweigh it there, so passages that share a run of words with an item
+count as close too.  Close ones must then share most of an item's words in
+order, its telling words (or its answer) included.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ TERMS, SKETCH = 8192, 128
 BLOCK, BLOCKS = 16, 3  # words between passage starts; blocks in a passage
 PIECE = BLOCK * (BLOCKS - 1)  # words that some passage always holds whole
 ITEMS = 4096
+RUN = 3  # consecutive words that make a passage a candidate, however far it is in the latent space
 
 
 @dataclass(frozen=True)
@@ -102,6 +105,15 @@ class _Piece:
     masks: dict[int, int]
     size: int
     telling: frozenset[int]
+    runs: np.ndarray
+
+
+def _runs(words: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the ``size`` words from each word on."""
+    total = np.zeros(max(0, len(words) - size + 1), U64)
+    for i in range(size):
+        total = total * U64(0x9E3779B97F4A7C15) + words[i: i + len(total)]
+    return total
 
 
 def common_subsequence(masks: dict[int, int], size: int, words: list[int]) -> int:
@@ -130,15 +142,41 @@ def _pieces(texts: pa.Array, answers: pa.Array, space: LatentSpace) -> tuple[lis
                 masks[word] = masks.get(word, 0) | 1 << i
             answer = known[ends[item]: ends[item + 1]]
             rare = part[np.argsort(-space.idf[_buckets(part)], kind="stable")[: max(1, len(part) // 4)]]
-            pieces.append(_Piece(item, masks, len(part), frozenset((answer if len(answer) else rare).tolist())))
+            pieces.append(_Piece(item, masks, len(part), frozenset((answer if len(answer) else rare).tolist()), _runs(part, min(RUN, len(part)))))
             vectors.append(space.terms[_buckets(part)].sum(axis=0))
     vectors = np.array(vectors, np.float32).reshape(len(pieces), space.terms.shape[1])
     return pieces, vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
 
 
+def _run_index(pieces: list[_Piece]) -> list[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each length of run: the sorted runs of all pieces, and the piece and place of each."""
+    index = []
+    for size in sorted({min(RUN, p.size) for p in pieces}):
+        own = [(i, p.runs) for i, p in enumerate(pieces) if min(RUN, p.size) == size]
+        runs = np.concatenate([r for _, r in own])
+        order = np.argsort(runs, kind="stable")
+        piece = np.repeat([i for i, _ in own], [len(r) for _, r in own])
+        index.append((size, runs[order], piece[order], np.concatenate([np.arange(len(r)) for _, r in own])[order]))
+    return index
+
+
+def _sharing(words: np.ndarray, bounds: np.ndarray, starts: np.ndarray, index: list) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Passages and pieces that share a run.  The passage is the one that holds
+    the whole piece if the words around the run are the piece's too."""
+    for size, runs, piece, place in index:
+        found = _runs(words, size)
+        first, last = (np.searchsorted(runs, found, side) for side in ("left", "right"))
+        at = np.flatnonzero(last > first)
+        counts = (last - first)[at]
+        entry = np.repeat(first[at] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        at = np.repeat(at, counts)
+        begin = np.maximum(at - place[entry], bounds[np.searchsorted(bounds, at, "right") - 1])
+        yield np.searchsorted(starts, begin, "right") - 1, piece[entry]
+
+
 def _search(space: LatentSpace, pieces: list[_Piece], vectors: np.ndarray, least_cosine: float, least_overlap: float):
     cuts = (least_cosine * np.sqrt([min(1.0, p.size / (BLOCK * BLOCKS)) for p in pieces])).astype(np.float32)
-
+    index = _run_index(pieces)
     table = np.vstack([space.terms, np.zeros((1, space.terms.shape[1]), np.float32)])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,6 +196,7 @@ def _search(space: LatentSpace, pieces: list[_Piece], vectors: np.ndarray, least
                     passages[:-i] += sums[i:] * (row[i:] == row[:-i])[:, None]
                 passages /= np.maximum(np.sqrt(np.einsum("ij,ij->i", passages, passages)), 1e-12)[:, None]
                 close = np.flatnonzero(passages @ vectors.T >= cuts)
+                close = np.unique(np.concatenate([close, *(at * len(pieces) + piece for at, piece in _sharing(words, bounds, starts, index))]))
                 for at, piece in zip(*(x.tolist() for x in np.divmod(close, len(pieces))), strict=True):
                     want, doc = pieces[piece], row[at]
                     if found.get((doc, want.item), 0.0) == 1.0:
@@ -188,7 +227,9 @@ def find_leaks(
     parts, and one part is enough.  A match needs half of the answer's words,
     or without an answer half of the item's rarest words, in the same passage.
 
-    All passages of all documents are searched.  Items are read in groups of
+    All passages of all documents are searched, and one that holds a whole part
+    always matches, however many documents hold it too.  A reworded part is
+    found by its place in the latent space or by ``RUN`` words that it kept in a row.  Items are read in groups of
     about ``ITEMS``, each of which runs over the whole corpus.  Null and empty
     texts match nothing; rows with equal ids are searched one by one.
     """
