@@ -18,8 +18,12 @@ from veritable.sources.catalog import ParquetCatalog
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose text has a language; those without a letter go."""
-    found = language.identify(docs, language.train(docs), keep=tuple(docs.columns))
+    """Documents whose text has a language; those without a letter go.  Where no
+    document names its language none can be learned, and all with a letter stay."""
+    model = language.train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify(docs, model, keep=tuple(docs.columns))
     return found.where(F.col("lang_pred") != language.UNKNOWN).select(docs.columns)
 
 
