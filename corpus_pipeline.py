@@ -6,7 +6,7 @@ that remain, with the same columns; the last returns the mix.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veritable.llm import language, secrets
@@ -17,6 +17,11 @@ from veritable.llm.tables import keep
 from veritable.sources.catalog import ParquetCatalog
 
 
+def _digest() -> Column:
+    """Tells texts apart where ids are missing or repeat."""
+    return F.unhex(F.md5(F.coalesce("text", F.lit(""))))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose text has a language; those without a letter go.  Where no
     document names its language none can be learned, and all with a letter stay."""
@@ -28,16 +33,19 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of every near-duplicate class: that with the smallest id.
-    Documents without an id can't be told apart and go."""
-    kept = near_duplicate_classes(docs).where("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """One document of every near-duplicate class: that with the smallest id,
+    then text digest; those without an id come last.  Ids may repeat."""
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", _digest().alias("digest"), F.xxhash64(*docs.columns).alias("rest"))
+    marked = docs.withColumn("row", row)
+    kept = near_duplicate_classes(marked, "row").select(F.col("class_id").alias("row")).distinct()
+    return marked.join(kept, "row", "left_semi").dropDuplicates(["row"]).select(docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item, verbatim or reworded."""
-    leaks = find_leaks(docs, ParquetCatalog(spark, sf_dir).table("benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    marked = docs.withColumn("digest", _digest())
+    leaks = find_leaks(marked, ParquetCatalog(spark, sf_dir).table("benchmark"), "digest")
+    return marked.join(leaks.select("digest").distinct(), "digest", "left_anti").select(docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
