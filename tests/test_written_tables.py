@@ -13,7 +13,7 @@ from veritable.context import table_dir
 from veritable.functions import declared_cast
 from veritable.operators import checks
 from veritable.operators.checks import Labels
-from veritable.plans import customers, loads
+from veritable.plans import customers, loads, suite
 from veritable.plans.publish import published
 from veritable.streaming import jobs
 
@@ -52,6 +52,31 @@ def test_monthly_load_skips_loaded_months(spark, folder):
     assert sorted(spark.read.parquet(table_dir(spark, "loads/trips", folder) + "/table").inputFiles()) == files
 
 
+def test_changed_trips_are_loaded_anew(spark):
+    root = tempfile.mkdtemp(prefix="trips-")
+    path = f"{root}/trip_records.parquet"
+    spark.createDataFrame([(1, 202401), (2, 202402), (3, 202403)], "trip long, batch_id int").write.parquet(path)
+    assert spark_bag(loads.trip_monthly_incremental_load(spark, root)) == Counter([(202401, 1), (202402, 1), (202403, 1)])
+    spark.createDataFrame([(4, 202401)], "trip long, batch_id int").write.mode("append").parquet(path)
+    assert spark_bag(loads.trip_monthly_incremental_load(spark, root)) == Counter([(202401, 2), (202402, 1), (202403, 1)])
+
+
+def test_suite_resumes_only_over_the_same_input(spark, sf0001, monkeypatch):
+    root, folders = tempfile.mkdtemp(prefix="suite-"), []
+    spark.read.parquet(f"{sf0001}/test_cases.parquet").write.parquet(f"{root}/test_cases.parquet")
+
+    def run(spark, cases, resolver, run_dir, **_):
+        folders.append(run_dir)
+        return suite.SuiteRun(cases, {}, run_dir)
+
+    monkeypatch.setattr(suite, "run_suite", run)
+    suite.suite_resume_after_stop(spark, root)
+    suite.suite_resume_after_stop(spark, root)
+    spark.range(3).write.parquet(f"{root}/contact_landing.parquet")
+    suite.suite_resume_after_stop(spark, root)
+    assert len(set(folders[:4])) == 1 and folders[4] == folders[5] != folders[0]
+
+
 def test_month_split_over_files_keeps_all_rows(spark):
     base = tempfile.mkdtemp(prefix="split-")
     schema = "CUSTOMER_ID long, NAME string, CITY string, batch_month int"

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from zlib import crc32
@@ -103,6 +105,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def input_digest(spark: SparkSession, paths: Iterable[str]) -> str:
+    """A digest of the names, sizes and modification times of all files at or
+    under ``paths``; it changes when one is added, removed or rewritten."""
+    found = []
+    for path in paths:
+        fs, hpath = _hadoop_path(spark, path)
+        if fs.exists(hpath):
+            files = fs.listFiles(hpath, True)
+            while files.hasNext():
+                file = files.next()
+                found.append(f"{file.getPath().toString()} {file.getLen()} {file.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(found)).encode("utf-8")).hexdigest()[:16]
+
+
 def write_marker(spark: SparkSession, path: str) -> None:
     """Create an empty marker file (used to record a finished unit of work)."""
     fs, hpath = _hadoop_path(spark, path)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veritable.context import path_exists, table_dir, write_marker
+from veritable.context import input_digest, path_exists, table_dir, write_marker
 from veritable.operators.columns import col
 from veritable.sources.catalog import ParquetCatalog
 
@@ -56,9 +56,13 @@ def incremental_load(
 
 def trip_monthly_incremental_load(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Load the lake trips month by month; a first run is stopped after two
-    months and a second run finishes the rest.  Months loaded before are skipped."""
-    lake = ParquetCatalog(spark, root).table("trip_records")
+    months and a second run finishes the rest.  Months loaded before are skipped
+    as long as the lake's files are the same; changed files are loaded anew, into
+    a part of the table that is named by their digest."""
+    catalog = ParquetCatalog(spark, root)
+    lake = catalog.table("trip_records")
+    inputs = f"inputs={input_digest(spark, [catalog.path('trip_records')])}"
     base = folder or table_dir(spark, "loads/trips", root)
-    target, ledger = f"{base}/table", f"{base}/ledger"
+    target, ledger = f"{base}/table/{inputs}", f"{base}/ledger/{inputs}"
     incremental_load(spark, lake, "batch_id", target, ledger, stop_after=2)
     return incremental_load(spark, lake, "batch_id", target, ledger)

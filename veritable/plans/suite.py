@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+import re
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable
 from dataclasses import dataclass, field
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from veritable.context import DEFAULT_CONTEXT, RunContext, path_exists, shared_dir, table_dir, write_marker
+from veritable.context import DEFAULT_CONTEXT, RunContext, input_digest, path_exists, shared_dir, table_dir, write_marker
 from veritable.functions import encoded_sha256, split_list
 from veritable.operators import checks
 from veritable.operators.checks import SUMMARY_COLUMNS, Labels
@@ -553,9 +554,12 @@ class _Stop(Exception):
 def suite_resume_after_stop(spark: SparkSession, root: str, stop_after: int = 5) -> DataFrame:
     """Run the suite, stop it after ``stop_after`` finished cases, restart it
     on the same run folder and return the final results.  The folder belongs to
-    the batch, so a run that another process left unfinished goes on here."""
+    the batch and the state of its input files, the control sheet included, so a
+    run that another process left unfinished over the same input goes on here."""
     cases = _sheet(spark, root)
-    run_dir = table_dir(spark, f"suite/{DEFAULT_CONTEXT.batch_id}", root)
+    named = {case[s] for case in active_cases(cases).collect() for s in BINDING}
+    outside = sorted(n for n in named if n and re.match(r"/|[\w.+-]+://", n))
+    run_dir = table_dir(spark, f"suite/{DEFAULT_CONTEXT.batch_id}/{input_digest(spark, [root, *outside])}", root)
     finished = []
 
     def stop(case_id: str) -> None:
