@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import pyarrow as pa
 import zstandard
@@ -24,10 +25,13 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 KINDS = ("assign", "access", "hex", "novel")
 
 # Words after which a random string is likely a credential.
-SENSITIVE = re.compile(
+_NEAR = (
     r"(?:auth|bearer|credential|private|secret|token|passw|passphrase|apikey|api_key|api-key|access_key|signature|client_id|session)"
-    r"[^\n]{0,24}?(?<![A-Za-z0-9+/_=-])([A-Za-z0-9+/_-]{16,512}={0,2})", re.ASCII | re.IGNORECASE,
+    r"[^\n]{0,24}?(?<![A-Za-z0-9+/_=-])"
 )
+SENSITIVE = re.compile(_NEAR + r"([A-Za-z0-9+/_-]{16,}={0,2})", re.ASCII | re.IGNORECASE)
+# Signed tokens are several such strings joined by dots.
+JOINED = re.compile(_NEAR + r"(?=(?:\.?[A-Za-z0-9+/_-]){16})([A-Za-z0-9+/_-]+(?:\.[A-Za-z0-9+/_-]+)+={0,2})", re.ASCII | re.IGNORECASE)
 # Identifiers and keywords that source code and settings repeat.
 IDENTIFIERS = (
     "abstract application argument array async attribute authorization await boolean buffer callback catch class client column component config "
@@ -67,14 +71,14 @@ class Novelty:
 def find_spans(text: str, novelty: Novelty, reach: int = 512) -> list[tuple[str, int, int]]:
     """``(kind, start, end)`` of all secrets in code points, by start, then kind.
 
-    ``novel`` spans are those that no known form overlaps."""
+    ``novel`` spans are those that no known form covers.  Strings joined by dots
+    are measured as one first, then each for itself."""
     spans = [("assign", *m.span()) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 6]
     spans += [("access", *m.span()) for m in ACCESS.finditer(text)]
     spans += [("hex", *m.span()) for m in HEX.finditer(text)]
-    known = list(spans)
-    for m in SENSITIVE.finditer(text):
+    for m in chain(JOINED.finditer(text), SENSITIVE.finditer(text)):
         start, end = m.span(1)
-        if not any(a < end and start < b for _, a, b in known):
+        if not any(a <= start and end <= b for _, a, b in spans):
             around = text[max(0, start - reach): start] + text[end: end + reach]
             if novelty.is_secret(around, m[1]):
                 spans.append(("novel", start, end))
