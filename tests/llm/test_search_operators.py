@@ -4,8 +4,10 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 
 from veritable.llm import near_duplicates as near
+from veritable.llm import vector_search
 from veritable.llm.components import connected
 from veritable.llm.decontamination import common_subsequence, find_leaks
 from veritable.llm.vector_search import quantised, top_k
@@ -116,3 +118,15 @@ def test_top_k_matches_brute_force(spark):
     assert len(got) == 6
     assert top_k(table.where("id = 0"), table.where("id < 3")).count() == 2
     assert top_k(table.limit(0), table).count() == top_k(table.where("id = 0"), table.limit(0)).count() == 0
+
+
+def test_own_vector_takes_no_place_in_small_blocks(monkeypatch):
+    monkeypatch.setattr(vector_search, "BLOCK", 3)
+    for n in range(6, 11):
+        vectors = np.random.default_rng(n).integers(-9, 10, (n, 4))
+        ids = np.arange(n)
+        blocks = pa.Table.from_batches(vector_search._pack([pa.RecordBatch.from_pydict({"id": ids, "v": list(vectors)})])).combine_chunks()
+        (found,) = vector_search._search(ids, vectors, 5)(blocks.to_batches())
+        got = sorted((r["query_id"], -r["score"], r["vec_id"]) for r in found.to_pylist())
+        scores = vectors @ vectors.T
+        assert got == [(q, -s, i) for q in range(n) for s, i in [(-a, b) for a, b in sorted((-int(scores[q, i]), i) for i in range(n) if i != q)[:5]]]

@@ -66,7 +66,8 @@ def build_index(vectors: DataFrame, partitions: int | None = None) -> DataFrame:
 
 
 class _Best:
-    """The k best candidates of each query so far: higher score, then smaller id."""
+    """The k best candidates of each query so far: higher score, then smaller id.
+    A score of minus infinity marks a vector that is no candidate."""
 
     def __init__(self, n: int, k: int):
         self.k, self.floor = k, np.full(n, -np.inf)
@@ -76,7 +77,7 @@ class _Best:
         least = self.floor[queries]
         if scores.shape[1] > self.k:
             least = np.maximum(least, np.partition(scores, -self.k, axis=1)[:, -self.k])
-        row, column = np.nonzero(scores >= least[:, None])
+        row, column = np.nonzero((scores >= least[:, None]) & np.isfinite(scores))
         query = np.concatenate([self.query, queries[row]])
         found = np.concatenate([self.id, ids[column]])
         score = np.concatenate([self.score, scores[row, column].astype(np.int64)])
@@ -123,8 +124,7 @@ def _search(query_ids: np.ndarray, queries: np.ndarray, k: int):
                         for one, line in zip(chosen, scores, strict=True):
                             other = ids != query_ids[one]
                             best.add(np.array([one]), ids[other], line[other][None, :])
-        real = best.score > np.iinfo(np.int64).min
-        yield pa.RecordBatch.from_pydict({"query_id": query_ids[best.query[real]], "vec_id": best.id[real], "score": best.score[real]})
+        yield pa.RecordBatch.from_pydict({"query_id": query_ids[best.query], "vec_id": best.id, "score": best.score})
 
     return run
 
