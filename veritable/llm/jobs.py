@@ -20,6 +20,7 @@ def page_archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
     One row per page: payload length and SHA-1, and whether the payload is
     stored (``response``) or refers to the page that stores it (``revisit``).
+    A page without an id comes back without one.
     """
     pages = ParquetCatalog(spark, folder).table("pages")
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
@@ -27,8 +28,8 @@ def page_archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     write_archives(with_revisits(pages.select(F.col("page_id").alias("id"), F.col("url").alias("uri"), payload.alias("payload"))), path)
     chunks = read_chunks(spark, path, with_data=False).where("is_last")
     return chunks.select(
-        F.col("record_id").cast("bigint").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
-        F.col("refers_to").cast("bigint").alias("refers_to"), "intact",
+        F.col("record_id").try_cast("bigint").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").try_cast("bigint").alias("refers_to"), "intact",
     )
 
 
