@@ -64,15 +64,16 @@ def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def train(labelled: DataFrame, text_column: str = "text", lang_column: str = "lang", sample_rows: int = 4000) -> LanguageModel:
-    """Learn from rows with a text and a language, about ``sample_rows`` of each
-    language at most.  The number of languages must fit a matrix of 65,536 rows
+    """Learn from rows with a text and a language, about ``sample_rows`` different
+    texts of each language at most; copies of a text count once.  The number of languages must fit a matrix of 65,536 rows
     that is sent to all tasks; no labelled rows give a model without languages."""
     rows = labelled.select(F.col(text_column).alias("text"), F.col(lang_column).alias("lang")).where("text is not null and lang is not null")
-    sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
+    texts = rows.select("lang", F.xxhash64("text").alias("text")).distinct()
+    sizes = {r["lang"]: r["n"] for r in texts.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not sizes:
         return LanguageModel((), np.zeros((1 << BITS, 0), np.float32))
     rate = F.create_map(*[F.lit(x) for name, n in sizes.items() for x in (name, sample_rows / n)])[F.col("lang")]
-    drawn = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30) < rate)
+    drawn = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30) < rate).distinct()
     counted = drawn.mapInArrow(_count, "lang string, bucket int, n bigint").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow()
     languages = tuple(sorted(set(counted.column("lang").to_pylist())))
     table = np.full((1 << BITS, len(languages)), 0.5)
