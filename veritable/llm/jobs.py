@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veritable.context import shared_dir
-from veritable.llm import compression, language, main_text, secrets
+from veritable.llm import compression, fill_in_middle, language, main_text, secrets
 from veritable.llm.decontamination import find_leaks
 from veritable.llm.mixing import mix_sources
 from veritable.llm.near_duplicates import near_duplicate_classes
@@ -99,3 +99,13 @@ def page_text(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page and its length in code points."""
     found = main_text.extract(ParquetCatalog(spark, folder).table("pages"), main_text.default_model())
     return found.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def fill_in_middle_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training: its form, the
+    lengths of its parts, and digests of the result and of the text rebuilt from it."""
+    found = fill_in_middle.rearrange(ParquetCatalog(spark, folder).table("documents"))
+    return found.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
