@@ -10,6 +10,7 @@ from veritable.llm import compression, fill_in_middle, language, main_text, secr
 from veritable.llm.decontamination import find_leaks
 from veritable.llm.mixing import mix_sources
 from veritable.llm.near_duplicates import near_duplicate_classes
+from veritable.llm.periodic_runs import collapse_runs
 from veritable.llm.vector_search import quantised, top_k
 from veritable.llm.warc import read_chunks, with_revisits, write_archives
 from veritable.sources.catalog import ParquetCatalog
@@ -109,3 +110,17 @@ def fill_in_middle_documents(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
         F.sha2(fill_in_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
     )
+
+
+def repeated_stretches(docs: DataFrame) -> DataFrame:
+    """Runs of repeated words in every document: their number, the longest one,
+    and digests of all runs and of the text without the repeats."""
+    longest = F.array_min(F.transform("runs", lambda r: F.struct((-r["length"]).alias("l"), r["start"].alias("start"), r["period"].alias("period"))))
+    line = lambda r: F.concat_ws(",", r["start"], r["length"], r["period"])
+    found = collapse_runs(docs).withColumn("longest", longest).withColumn("length", -F.col("longest.l"))
+    return found.select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), "longest.start", "length", "longest.period",
+        F.floor(1000 * F.col("length") / F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", lambda r: F.concat(line(r), F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
