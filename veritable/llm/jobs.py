@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veritable.context import shared_dir
-from veritable.llm import compression, fill_in_middle, language, main_text, secrets
+from veritable.llm import compression, fill_in_middle, language, main_text, ngram_model, secrets
 from veritable.llm.decontamination import find_leaks
 from veritable.llm.mixing import mix_sources
 from veritable.llm.near_duplicates import near_duplicate_classes
@@ -124,3 +124,14 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
         F.sha2(F.array_join(F.transform("runs", lambda r: F.concat(line(r), F.lit("\n"))), ""), 256).alias("runs_sha256"),
         F.sha2("collapsed", 256).alias("collapsed_sha256"),
     )
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """The log10 probability of every document, by single words and by word
+    pairs, learned from four fifths of the documents."""
+    docs = ParquetCatalog(spark, folder).table("documents")
+    apart = language.held_out(F.col("doc_id"), 5, 1)
+    model = ngram_model.train(docs.where(~apart))
+    return ngram_model.score(docs, model).select(
+        "doc_id", apart.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score"
+    )

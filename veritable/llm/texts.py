@@ -35,6 +35,8 @@ def _fold_table() -> np.ndarray:
 _FOLD = _fold_table()
 _PLACES = mix(np.arange(1, 65, dtype=U64) * _GAMMA) | U64(1)
 _BASE = 0x5851F42D4C957F2D
+# Bytes hashed at a time, so that a long text takes little more memory than a short one.
+_BLOCK = 1 << 20
 _powers = [np.ones(1, U64), np.ones(1, U64)]
 
 
@@ -71,11 +73,12 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[offsets[0]: offsets[-1]], offsets - offsets[0]
 
 
-def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def hash_words(texts: pa.Array, fold: np.ndarray = _FOLD) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and per row the index of its first word
-    (one more entry closes the last row)."""
+    (one more entry closes the last row).  ``fold`` maps each byte to the value
+    that counts for it, or to 0 where it divides words."""
     raw, offsets = text_bytes(texts)
-    folded = _FOLD[raw]
+    folded = fold[raw]
     inside = np.zeros(len(raw) + 1, bool)
     np.not_equal(folded, 0, out=inside[:-1])
     begins = inside[:-1].copy()
@@ -84,13 +87,19 @@ def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     begins[rows] = inside[rows]
     starts = np.flatnonzero(begins)
     bounds = np.searchsorted(starts, offsets)
-    if not len(starts):
-        return np.zeros(0, U64), bounds
-    # A word's hash is a polynomial in its bytes: a difference of running sums, moved to the word's start.
-    power, inverse = _powers_to(len(raw))
-    sums = np.zeros(len(raw) + 1, U64)
-    np.cumsum(folded * power[: len(raw)], out=sums[1:])
-    return mix((np.append(sums[starts[1:]], sums[-1]) - sums[starts]) * inverse[starts]), bounds
+    found, first = np.empty(len(starts), U64), 0
+    while first < len(starts):
+        # A word's hash is a polynomial in its bytes: a difference of running sums, moved to the word's start.
+        begin = starts[first]
+        last = int(np.searchsorted(starts, begin + _BLOCK))
+        part = folded[begin: starts[last] if last < len(starts) else len(raw)]
+        power, inverse = _powers_to(len(part))
+        sums = np.zeros(len(part) + 1, U64)
+        np.cumsum(part * power[: len(part)], out=sums[1:])
+        at = starts[first:last] - begin
+        found[first:last] = mix((np.append(sums[at[1:]], sums[-1]) - sums[at]) * inverse[at])
+        first = last
+    return found, bounds
 
 
 def shingles(words: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
