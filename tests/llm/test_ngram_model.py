@@ -12,7 +12,7 @@ import pytest
 from veritable.llm import jobs, ngram_model
 from veritable.llm.ngram_model import Monotone
 
-PRIOR = 200.0
+PRIOR = 500.0
 
 
 def tokens(text):
@@ -30,7 +30,7 @@ def scores(training, texts):
     for text in texts:
         words = tokens(text)
         single = [(counts[w] + 0.5) / mass for w in words]
-        both = [(pairs[v, w] + PRIOR * p) / (follows[v] + PRIOR) for v, w, p in zip(["start", *words], words, single)]
+        both = [(pairs[v, w] + PRIOR * max(counts[w], 1) / (n + 1)) / (follows[v] + PRIOR) for v, w in zip(["start", *words], words)]
         yield len(words), sum(counts[w] > 0 for w in words), n, sum(map(math.log10, single)), sum(map(math.log10, both))
 
 

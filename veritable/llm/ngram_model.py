@@ -7,7 +7,7 @@ parts in as few bytes as they need.  A pair is found by successor search among
 those of its word alone, and has its smoothed weight in 16 bits.
 
 The probability of ``w`` after ``v`` is ``(c(v, w) + k p(w)) / (c(v) + k)``, with
-``p`` the smoothed frequency of single words.  It falls into a part that needs
+``p`` the frequency of single words (a word never seen counts as seen once).  It falls into a part that needs
 ``w`` and its pairs and a part that needs ``v`` alone, so one lookup per word
 and pair yields the whole score.
 
@@ -36,7 +36,7 @@ START, END = U64(0x243F6A8885A308D3), U64(0x13198A2E03707344)
 _SCALE = 4096
 # Words that hold more than this share of all tokens are known to every task.
 _COMMON = 1 / 1024
-_SHARD_TOKENS, _BLOCK_TOKENS, _BLOCK_TEXTS = 1 << 22, 1 << 21, 1 << 16
+_SHARD_TOKENS, _BLOCK_TOKENS, _BLOCK_TEXTS = 1 << 21, 1 << 20, (1 << 16) - 1
 _LEVELS = ("word_high", "word_low", "pointer_high", "pointer_low", "counts", "before", "weights")
 
 
@@ -123,10 +123,6 @@ class Model:
     common_counts: np.ndarray
     prior: float
 
-    @property
-    def mass(self) -> float:
-        return self.tokens + 0.5 * (self.words + 1)
-
 
 def _blocks(batches: Iterable[pa.RecordBatch], columns: list[str]) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
     """Texts in blocks, with the hashes of all their words and the row of each."""
@@ -147,47 +143,75 @@ def _blocks(batches: Iterable[pa.RecordBatch], columns: list[str]) -> Iterator[t
         yield pa.Table.from_batches(rows), np.concatenate(words), np.concatenate(places)
 
 
-def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, words, _ in _blocks(batches, []):
-        found, counts = np.unique(words, return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], ["word", "n"])
+def _frequent(share: float):
+    """Of each block the number of tokens (no word), the number of texts (the
+    end) and the counts of words that hold more than ``share`` of it."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, words, places in _blocks(batches, []):
+            found, counts = np.unique(words[words != END], return_counts=True)
+            many = counts > len(words) * share
+            found, counts = found[many].view(np.int64).tolist(), counts[many].tolist()
+            yield pa.RecordBatch.from_arrays([pa.array([None, int(END), *found], pa.int64()), pa.array([len(words), int(places[-1]) + 1, *counts], pa.int64())], ["word", "n"])
+
+    return run
+
 
+def _count_among(chosen: np.ndarray):
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, words, _ in _blocks(batches, []):
+            at = np.minimum(np.searchsorted(chosen, words), len(chosen) - 1)
+            counts = np.bincount(at[chosen[at] == words], minlength=len(chosen))
+            yield pa.RecordBatch.from_arrays([pa.array(chosen.view(np.int64)), pa.array(counts, pa.int64())], ["word", "n"])
 
-def _pairs(words: np.ndarray, places: np.ndarray, with_texts: bool) -> tuple[np.ndarray, ...]:
-    """Distinct pairs of a block, by word, then the word before: both words, the
-    text (or 0) and how often the pair stands there."""
-    known, codes = np.unique(np.append(words, START), return_inverse=True)
-    before = np.append(codes[-1], codes[:-2])
-    before[np.flatnonzero(np.append(True, places[1:] != places[:-1]))] = codes[-1]
-    wide, narrow = len(known).bit_length(), int(places[-1]).bit_length() if with_texts else 0
-    key = ((codes[:-1] << wide) | before) << narrow
-    key, times = np.unique(key | places if with_texts else key, return_counts=True)
-    return known[key >> (wide + narrow)], known[(key >> narrow) & ((1 << wide) - 1)], key & ((1 << narrow) - 1), times
+    return run
 
 
-def _packed(parts: int, common: np.ndarray, id_type: pa.DataType | None):
-    """For each shard one row per block of texts, with the pairs that it answers for."""
+def _starts(*columns: np.ndarray) -> np.ndarray:
+    """Which rows differ from the one before."""
+    return np.append(True, np.any([c[1:] != c[:-1] for c in columns], axis=0))
+
+
+def _lengths(starts: np.ndarray) -> np.ndarray:
+    return np.diff(np.append(np.flatnonzero(starts), len(starts)))
+
+
+def _packed(parts: int, common: np.ndarray, asked: bool):
+    """For each shard one row per block of texts, with the pairs that it answers
+    for: the words, how many words stand before each, those words, and how often
+    each pair occurs.  With ``asked`` the counts are those of single texts, and
+    ``spans`` says how many texts have the pair and ``refs`` which."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, words, places in _blocks(batches, ["id", "row"] if id_type else []):
-            word, before, text, times = _pairs(words, places, id_type is not None)
-            spread = np.isin(word, common)
-            shard = (mix(word + np.where(spread, before, U64(0))) % U64(parts)).astype(np.int32)
+        for rows, words, places in _blocks(batches, ["id", "row"] if asked else []):
+            known, codes = np.unique(np.append(words, START), return_inverse=True)
+            start, codes = codes[-1], codes[:-1]
+            before = np.append(start, codes[:-1])
+            before[_starts(places)] = start
+            # One number holds a pair and its text, so one sort brings equal ones together.
+            wide, narrow = len(known).bit_length(), int(places[-1]).bit_length() if asked else 0
+            key = ((codes << wide) | before) << narrow
+            key, times = np.unique(key | places if asked else key, return_counts=True)
+            text, pair = key & ((1 << narrow) - 1), key >> narrow
+            word, before = pair >> wide, pair & ((1 << wide) - 1)
+            spread = np.isin(known, common)[word]
+            shard = (mix(known[word] + np.where(spread, known[before], U64(0))) % U64(parts)).astype(np.int32)
             order = np.argsort(shard, kind="stable")
-            ends = np.flatnonzero(np.append(np.diff(shard[order]), 1)) + 1
-            for some in np.split(order, ends[:-1]):
-                first = np.flatnonzero(np.append(True, word[some[1:]] != word[some[:-1]]))
-                used, ref = np.unique(text[some], return_inverse=True)
-                values = [word[some[first]], np.diff(np.append(first, len(some))).astype(np.uint32), (before[some] >> U64(32)).astype(np.uint32), times[some].astype(np.uint32)]
-                columns = [pa.array([shard[some[0]]], pa.int32()), *(pa.array([v.tobytes()], pa.binary()) for v in values)]
-                names = ["shard", "words", "sizes", "before", "times"]
-                if id_type:
-                    docs = rows.take(pa.array(used)).combine_chunks()
-                    offsets = pa.array([0, len(used)], pa.int32())
-                    lists = [pa.ListArray.from_arrays(offsets, docs.column(c).combine_chunks() if docs.num_rows else pa.array([], docs.schema.field(c).type)) for c in ("id", "row")]
-                    columns += [pa.array([ref.astype(np.uint16).tobytes()], pa.binary()), *lists]
-                    names += ["refs", "ids", "rows"]
-                yield pa.RecordBatch.from_arrays(columns, names)
+            for some in np.split(order, np.flatnonzero(_starts(shard[order]))[1:]):
+                new_word, new_pair = _starts(word[some]), _starts(pair[some])
+                first = some[new_pair]
+                values = {
+                    "words": known[word[some[new_word]]], "sizes": _lengths(new_word[new_pair]).astype(np.uint32),
+                    "before": (known[before[first]] >> U64(32)).astype(np.uint32), "times": times[some].astype(np.uint32),
+                }
+                lists = {}
+                if asked:
+                    used, refs = np.unique(text[some], return_inverse=True)
+                    values |= {"spans": _lengths(new_pair).astype(np.uint16), "refs": refs.astype(np.uint16)}
+                    docs, offsets = rows.take(pa.array(used)).combine_chunks(), pa.array([0, len(used)], pa.int32())
+                    lists = {c + "s": pa.ListArray.from_arrays(offsets, docs.column(c).combine_chunks()) for c in ("id", "row")}
+                packed = {c: pa.array([v.tobytes()], pa.binary()) for c, v in values.items()}
+                yield pa.RecordBatch.from_pydict({"shard": pa.array(shard[first[:1]]), **packed, **lists})
 
     return run
 
@@ -200,32 +224,34 @@ def _unpack(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _summed(word: np.ndarray, before: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, ...]:
     order = np.lexsort((before, word))
     word, before = word[order], before[order]
-    first = np.flatnonzero(np.append(True, (word[1:] != word[:-1]) | (before[1:] != before[:-1])))
+    first = np.flatnonzero(_starts(word, before))
     return word[first], before[first], np.add.reduceat(times[order], first)
 
 
-def _shard_levels(shard: int, word: np.ndarray, before: np.ndarray, times: np.ndarray, common: np.ndarray, common_counts: np.ndarray, prior: float, mass: float) -> dict:
-    first = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
+def _levels_of(word: np.ndarray, before: np.ndarray, times: np.ndarray, common: np.ndarray, common_counts: np.ndarray, prior: float, tokens: int) -> dict:
+    first = np.flatnonzero(_starts(word))
     known, counts = word[first], np.add.reduceat(times, first)
     spread = np.isin(known, common)
     counts[spread] = common_counts[np.searchsorted(common, known[spread])]
     pointers = np.append(first, len(word))
-    single = prior * (np.repeat(counts, np.diff(pointers)) + 0.5) / mass
-    weights = np.round(np.log10(times + single) * _SCALE).astype(np.uint16)
-    levels = (*Monotone.levels(known, 2**64 - 1), *Monotone.levels(pointers.astype(U64), len(word)), counts.tobytes(), before.tobytes(), weights.tobytes())
-    return {"shard": shard, **dict(zip(_LEVELS, levels))}
+    weights = np.log10(times + np.repeat(prior * counts / (tokens + 1), np.diff(pointers)))
+    levels = (
+        *Monotone.levels(known, 2**64 - 1), *Monotone.levels(pointers.astype(U64), len(word)), counts.tobytes(), before.tobytes(),
+        np.round(weights * _SCALE).astype(np.uint16).tobytes(),
+    )
+    return {"own_words": int((~spread).sum()), **dict(zip(_LEVELS, levels))}
 
 
-def _build(common: np.ndarray, common_counts: np.ndarray, prior: float, mass: float):
+def _build(*settings):
     """Sum the counts of each shard and lay out its levels; rows come by shard."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("shard", pa.int32()), *((c, pa.binary()) for c in _LEVELS)])
+        schema = pa.schema([("shard", pa.int32()), ("own_words", pa.int64()), *((c, pa.binary()) for c in _LEVELS)])
         shard, held, size, whole = None, [], 0, 0
 
         def levels() -> pa.RecordBatch:
             pairs = _summed(*(np.concatenate(part) for part in zip(*held)))
-            return pa.RecordBatch.from_pylist([_shard_levels(shard, *pairs, common, common_counts, prior, mass)], schema)
+            return pa.RecordBatch.from_pylist([{"shard": shard, **_levels_of(*pairs, *settings)}], schema)
 
         for batch in batches:
             for i in range(batch.num_rows):
@@ -245,28 +271,32 @@ def _build(common: np.ndarray, common_counts: np.ndarray, prior: float, mass: fl
     return run
 
 
-def train(docs: DataFrame, text_column: str = "text", prior: float = 200.0) -> Model:
+def train(docs: DataFrame, text_column: str = "text", prior: float = 500.0) -> Model:
     """Count all texts of ``docs`` and lay out the model.
 
     ``prior`` is the weight of single-word frequencies against the words seen
     after the same word.  Nulls count as empty texts, each of which teaches one
-    end.  The common words, at most 1,024, are the only ones to be collected.
+    end.  Only the common words are collected, at most 2,048.
     """
     texts = docs.select(F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    words = keep(texts.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word_counts")
-    end = F.sum(F.when(F.col("word") == int(END), F.col("n")))
-    tokens, known, ends = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("word"), F.coalesce(end, F.lit(0))).first()
-    common = words.where(F.col("n") > tokens * _COMMON).toPandas()
-    hashes = common["word"].to_numpy(np.int64).view(U64)
-    order = np.argsort(hashes)
-    hashes, counts = hashes[order], common["n"].to_numpy(np.int64)[order]
+    # A word holding a share of all tokens holds half of that share in blocks that are at least half as rich in it.
+    frequent = keep(texts.mapInArrow(_frequent(_COMMON / 2), "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "frequent_words")
+    totals = {r["word"]: r["n"] for r in frequent.where(F.col("word").isNull() | (F.col("word") == int(END))).collect()}
+    tokens, ends = totals.get(None, 0), totals.get(int(END), 0)
+    likely = frequent.where((F.col("n") > tokens * _COMMON / 2) | (F.col("word") == int(END))).select("word").dropna().toPandas()
+    common = np.sort(likely["word"].to_numpy(np.int64).view(U64))
+    counts = np.zeros(len(common), np.int64)
+    if tokens:
+        exact = texts.mapInArrow(_count_among(common), "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).toPandas()
+        counts[np.searchsorted(common, exact["word"].to_numpy(np.int64).view(U64))] = exact["n"]
     parts = math.ceil(max(tokens, 1) / _SHARD_TOKENS)
-    model = Model(docs, parts, tokens, known, ends, hashes, counts, prior)
-    packed = texts.mapInArrow(_packed(parts, hashes, None), "shard int, words binary, sizes binary, before binary, times binary")
+    packed = texts.mapInArrow(_packed(parts, common, False), "shard int, words binary, sizes binary, before binary, times binary")
     levels = packed.repartition(parts, "shard").sortWithinPartitions("shard").mapInArrow(
-        _build(hashes, counts, prior, model.mass), "shard int, " + ", ".join(f"{c} binary" for c in _LEVELS)
+        _build(common, counts, prior, tokens), "shard int, own_words long, " + ", ".join(f"{c} binary" for c in _LEVELS)
     )
-    return Model(keep(levels, "ngram_levels"), parts, tokens, known, ends, hashes, counts, prior)
+    shards = keep(levels, "ngram_levels")
+    words = len(common) + (shards.agg(F.sum("own_words")).first()[0] or 0)
+    return Model(shards.drop("own_words"), parts, tokens, words, ends, common, counts, prior)
 
 
 class _Shard:
@@ -293,34 +323,33 @@ class _Shard:
         return counts, weights
 
 
-def _answer(common: np.ndarray, common_counts: np.ndarray, prior: float, mass: float, texts: int):
+def _answer(common: np.ndarray, common_counts: np.ndarray, prior: float, tokens: int, words_known: int, texts: int):
     """What each shard adds to the scores of the texts in a block."""
+    types = {"words": U64, "sizes": np.uint32, "before_each": np.uint32, "spans": np.uint16, "times": np.uint32, "refs": np.uint16}
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number, shard = None, _Shard(None)
-        for batch in batches:
-            for i in range(batch.num_rows):
-                whole = batch.slice(i, 1)
-                row = whole.select(["shard", *_LEVELS, "words", "sizes", "before_each", "times", "refs"]).to_pylist()[0]
-                if row["shard"] != number:
-                    number, shard = row["shard"], _Shard(None)
-                if row["counts"] is not None:
-                    shard = _Shard(row)
-                    continue
-                words, sizes, before, times = (np.frombuffer(row[c], t) for c, t in (("words", U64), ("sizes", np.uint32), ("before_each", np.uint32), ("times", np.uint32)))
-                counts, weights = shard.look_up(words, sizes, before)
-                spread = np.isin(words, common)
-                counts[spread] = common_counts[np.searchsorted(common, words[spread])]
-                ids, rows = (whole.column(c).flatten() for c in ("ids", "rows"))
-                refs = np.frombuffer(row["refs"], np.uint16)
-                # An end precedes no word; in its place stands the beginning of the text.
-                follows = np.log10(np.where(words == END, texts, counts) + prior)
-                unseen = np.log10(prior * (counts + 0.5) / mass)
-                each = lambda values: np.repeat(values, sizes)
-                score = np.where(np.isnan(weights), each(unseen), weights) - each(follows)
-                total = lambda values: pa.array(np.bincount(refs, times * values, len(ids)))
-                sums = [total(v) for v in (np.ones(len(times)), each(counts > 0), each(words == END), each(np.log10((counts + 0.5) / mass)), score)]
-                yield pa.RecordBatch.from_arrays([ids, rows, *sums], ["id", "row", "tokens", "known", "ends", "base", "score"])
+        for whole in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
+            row = whole.select(["shard", *_LEVELS, *types]).to_pylist()[0]
+            if row["shard"] != number:
+                number, shard = row["shard"], _Shard(None)
+            if row["counts"] is not None:
+                shard = _Shard(row)
+                continue
+            words, sizes, before, spans, times, refs = (np.frombuffer(row[c], t) for c, t in types.items())
+            counts, weights = shard.look_up(words, sizes, before)
+            spread = np.isin(words, common)
+            counts[spread] = common_counts[np.searchsorted(common, words[spread])]
+            # An end precedes no word; in its place stands the beginning of the text.
+            follows = np.log10(np.where(words == END, texts, counts) + prior)
+            unseen = np.log10(prior * np.maximum(counts, 1) / (tokens + 1))
+            base = np.log10((counts + 0.5) / (tokens + 0.5 * (words_known + 1)))
+            pair = np.where(np.isnan(weights), np.repeat(unseen, sizes), weights) - np.repeat(follows, sizes)
+            place = np.repeat(np.repeat(np.arange(len(words)), sizes), spans)
+            ids, rows = (whole.column(c).flatten() for c in ("ids", "rows"))
+            total = lambda values: pa.array(np.bincount(refs, times * values, len(ids)))
+            sums = [total(1), total((counts > 0)[place]), total((words == END)[place]), total(base[place]), total(np.repeat(pair, spans))]
+            yield pa.RecordBatch.from_arrays([ids, rows, *sums], ["id", "row", "tokens", "known", "ends", "base", "score"])
 
     return run
 
@@ -339,13 +368,13 @@ def score(docs: DataFrame, model: Model, id_column: str = "doc_id", text_column:
     named = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text")).withColumn("row", F.xxhash64("id", "text"))
     field = f"{named.schema['id'].dataType.simpleString()}"
     asked = named.mapInArrow(
-        _packed(model.parts, model.common, True), f"shard int, words binary, sizes binary, before binary, times binary, refs binary, ids array<{field}>, rows array<long>"
+        _packed(model.parts, model.common, True), f"shard int, words binary, sizes binary, before binary, times binary, spans binary, refs binary, ids array<{field}>, rows array<long>"
     ).withColumnRenamed("before", "before_each")
     both = model.shards.unionByName(asked, allowMissingColumns=True)
     # The levels of a shard come first, then the questions to it.
     dealt = both.repartition(model.parts, "shard").sortWithinPartitions("shard", F.col("counts").isNull())
     sums = dealt.mapInArrow(
-        _answer(model.common, model.common_counts, model.prior, model.mass, model.texts),
+        _answer(model.common, model.common_counts, model.prior, model.tokens, model.words, model.texts),
         f"id {field}, row long, tokens double, known double, ends double, base double, score double",
     )
     # Equal rows add up in one group; each has one end.
