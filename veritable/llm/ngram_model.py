@@ -12,8 +12,9 @@ The probability of ``w`` after ``v`` is ``(c(v, w) + k p(w)) / (c(v) + k)``, wit
 and pair yields the whole score.
 
 Both levels are divided among shards by word, so the model may be of any size.
-Documents don't move: tasks count the pairs in a block of texts and send each
-shard its part of them.  The pairs of very common words are spread over all shards.
+Documents don't move: tasks count the pairs in a block of texts, send each group
+of shards its part of them and add up what comes back for the block.  The pairs
+of very common words are spread over all shards.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +39,8 @@ _SCALE = 4096
 # Words that hold more than this share of all tokens are known to every task.
 _COMMON = 1 / 1024
 _SHARD_TOKENS, _BLOCK_TOKENS, _BLOCK_TEXTS = 1 << 21, 1 << 20, (1 << 16) - 1
+# How many shards one task may hold at a time.
+_HELD = 16
 _LEVELS = ("word_high", "word_low", "pointer_high", "pointer_low", "counts", "before", "weights")
 
 
@@ -112,10 +116,12 @@ def _search(get, wanted: np.ndarray, since: np.ndarray, until: np.ndarray) -> np
 
 @dataclass(frozen=True)
 class Model:
-    """``shards`` holds the levels; the rest applies to all of them."""
+    """``shards`` holds the levels of ``parts`` shards, of which ``group`` are
+    asked together; the rest applies to all of them."""
 
     shards: DataFrame
     parts: int
+    group: int
     tokens: int
     words: int
     texts: int
@@ -176,46 +182,56 @@ def _lengths(starts: np.ndarray) -> np.ndarray:
     return np.diff(np.append(np.flatnonzero(starts), len(starts)))
 
 
-def _packed(parts: int, common: np.ndarray, asked: bool):
+def _packed(parts: int, common: np.ndarray, group: int = 0):
     """For each shard one row per block of texts, with the pairs that it answers
     for: the words, how many words stand before each, those words, and how often
-    each pair occurs.  With ``asked`` the counts are those of single texts, and
-    ``spans`` says how many texts have the pair and ``refs`` which."""
+    each pair occurs.
+
+    With ``group`` rows are for that many shards each and ask about single
+    texts: ``shards`` names the shard of each word, ``spans`` says how many texts
+    have a pair and ``refs`` which.  The first row of a block names its texts.
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, words, places in _blocks(batches, ["id", "row"] if asked else []):
+        for number, (rows, words, places) in enumerate(_blocks(batches, ["id"] if group else [])):
             known, codes = np.unique(np.append(words, START), return_inverse=True)
             start, codes = codes[-1], codes[:-1]
             before = np.append(start, codes[:-1])
             before[_starts(places)] = start
             # One number holds a pair and its text, so one sort brings equal ones together.
-            wide, narrow = len(known).bit_length(), int(places[-1]).bit_length() if asked else 0
+            wide, narrow = len(known).bit_length(), int(places[-1]).bit_length() if group else 0
             key = ((codes << wide) | before) << narrow
-            key, times = np.unique(key | places if asked else key, return_counts=True)
+            key, times = np.unique(key | places if group else key, return_counts=True)
             text, pair = key & ((1 << narrow) - 1), key >> narrow
             word, before = pair >> wide, pair & ((1 << wide) - 1)
             spread = np.isin(known, common)[word]
             shard = (mix(known[word] + np.where(spread, known[before], U64(0))) % U64(parts)).astype(np.int32)
             order = np.argsort(shard, kind="stable")
-            for some in np.split(order, np.flatnonzero(_starts(shard[order]))[1:]):
-                new_word, new_pair = _starts(word[some]), _starts(pair[some])
+            part = shard[order] // max(group, 1)
+            names = {"ids": pa.ListArray.from_arrays(pa.array([0, rows.num_rows], pa.int32()), rows.column("id").combine_chunks()), "tokens": _binary(np.bincount(places))} if group else {}
+            for some in np.split(order, np.flatnonzero(_starts(part))[1:]):
+                new_word, new_pair = _starts(word[some], shard[some]), _starts(pair[some])
                 first = some[new_pair]
-                values = {
-                    "words": known[word[some[new_word]]], "sizes": _lengths(new_word[new_pair]).astype(np.uint32),
-                    "before": (known[before[first]] >> U64(32)).astype(np.uint32), "times": times[some].astype(np.uint32),
+                packed = {
+                    "part": pa.array([shard[some[0]] // max(group, 1)], pa.int32()), "words": _binary(known[word[some[new_word]]]),
+                    "sizes": _binary(_lengths(new_word[new_pair]).astype(np.uint32)), "before": _binary((known[before[first]] >> U64(32)).astype(np.uint32)),
+                    "times": _binary(times[some].astype(np.uint32)),
                 }
-                lists = {}
-                if asked:
-                    used, refs = np.unique(text[some], return_inverse=True)
-                    values |= {"spans": _lengths(new_pair).astype(np.uint16), "refs": refs.astype(np.uint16)}
-                    docs, offsets = rows.take(pa.array(used)).combine_chunks(), pa.array([0, len(used)], pa.int32())
-                    lists = {c + "s": pa.ListArray.from_arrays(offsets, docs.column(c).combine_chunks()) for c in ("id", "row")}
-                packed = {c: pa.array([v.tobytes()], pa.binary()) for c, v in values.items()}
-                yield pa.RecordBatch.from_pydict({"shard": pa.array(shard[first[:1]]), **packed, **lists})
+                if group:
+                    packed |= {
+                        "block": pa.array([(TaskContext.get().partitionId() << 32) + number]), "shards": _binary(shard[some[new_word]]),
+                        "spans": _binary(_lengths(new_pair).astype(np.uint16)), "refs": _binary(text[some].astype(np.uint16)), **names,
+                    }
+                    names = {c: pa.nulls(1, v.type) for c, v in names.items()}
+                yield pa.RecordBatch.from_pydict(packed)
 
     return run
 
 
+def _binary(values: np.ndarray) -> pa.Array:
+    return pa.array([values.tobytes()], pa.binary())
+
+
 def _unpack(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     words = np.repeat(np.frombuffer(row["words"], U64), np.frombuffer(row["sizes"], np.uint32))
     return words, np.frombuffer(row["before"], np.uint32), np.frombuffer(row["times"], np.uint32).astype(np.int64)
@@ -256,10 +272,10 @@ def _build(*settings):
         for batch in batches:
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1).to_pylist()[0]
-                if row["shard"] != shard:
+                if row["part"] != shard:
                     if held:
                         yield levels()
-                    shard, held, size, whole = row["shard"], [], 0, 0
+                    shard, held, size, whole = row["part"], [], 0, 0
                 held.append(_unpack(row))
                 size += len(held[-1][0])
                 if size > 2 * whole + _SHARD_TOKENS:
@@ -290,13 +306,15 @@ def train(docs: DataFrame, text_column: str = "text", prior: float = 500.0) -> M
         exact = texts.mapInArrow(_count_among(common), "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).toPandas()
         counts[np.searchsorted(common, exact["word"].to_numpy(np.int64).view(U64))] = exact["n"]
     parts = math.ceil(max(tokens, 1) / _SHARD_TOKENS)
-    packed = texts.mapInArrow(_packed(parts, common, False), "shard int, words binary, sizes binary, before binary, times binary")
-    levels = packed.repartition(parts, "shard").sortWithinPartitions("shard").mapInArrow(
+    packed = texts.mapInArrow(_packed(parts, common), "part int, words binary, sizes binary, before binary, times binary")
+    levels = packed.repartition(parts, "part").sortWithinPartitions("part").mapInArrow(
         _build(common, counts, prior, tokens), "shard int, own_words long, " + ", ".join(f"{c} binary" for c in _LEVELS)
     )
     shards = keep(levels, "ngram_levels")
     words = len(common) + (shards.agg(F.sum("own_words")).first()[0] or 0)
-    return Model(shards.drop("own_words"), parts, tokens, words, ends, common, counts, prior)
+    # Few groups mean few answers to add up; all cores should have one.
+    groups = max(2 * docs.sparkSession.sparkContext.defaultParallelism, math.ceil(parts / _HELD))
+    return Model(shards.drop("own_words"), parts, math.ceil(parts / groups), tokens, words, ends, common, counts, prior)
 
 
 class _Shard:
@@ -324,20 +342,24 @@ class _Shard:
 
 
 def _answer(common: np.ndarray, common_counts: np.ndarray, prior: float, tokens: int, words_known: int, texts: int):
-    """What each shard adds to the scores of the texts in a block."""
-    types = {"words": U64, "sizes": np.uint32, "before_each": np.uint32, "spans": np.uint16, "times": np.uint32, "refs": np.uint16}
+    """What a group of shards adds to the scores of the texts in a block."""
+    types = {"words": U64, "shards": np.int32, "sizes": np.uint32, "before_each": np.uint32, "spans": np.uint16, "times": np.uint32, "refs": np.uint16}
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, shard = None, _Shard(None)
+        part, held = None, {}
         for whole in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
-            row = whole.select(["shard", *_LEVELS, *types]).to_pylist()[0]
-            if row["shard"] != number:
-                number, shard = row["shard"], _Shard(None)
-            if row["counts"] is not None:
-                shard = _Shard(row)
+            row = whole.select(["part", "shard", *_LEVELS, *types]).to_pylist()[0]
+            if row["part"] != part:
+                part, held = row["part"], {}
+            if row["shard"] is not None:
+                held[row["shard"]] = _Shard(row)
                 continue
-            words, sizes, before, spans, times, refs = (np.frombuffer(row[c], t) for c, t in types.items())
-            counts, weights = shard.look_up(words, sizes, before)
+            words, shards, sizes, before, spans, times, refs = (np.frombuffer(row[c], t) for c, t in types.items())
+            counts, weights, pairs = np.zeros(len(words), np.int64), np.full(len(before), np.nan), np.append(0, np.cumsum(sizes, dtype=np.int64))
+            bounds = np.append(np.flatnonzero(_starts(shards)), len(shards))
+            for a, b in zip(bounds[:-1], bounds[1:]):
+                if shards[a] in held:
+                    counts[a:b], weights[pairs[a]: pairs[b]] = held[shards[a]].look_up(words[a:b], sizes[a:b], before[pairs[a]: pairs[b]])
             spread = np.isin(words, common)
             counts[spread] = common_counts[np.searchsorted(common, words[spread])]
             # An end precedes no word; in its place stands the beginning of the text.
@@ -346,14 +368,31 @@ def _answer(common: np.ndarray, common_counts: np.ndarray, prior: float, tokens:
             base = np.log10((counts + 0.5) / (tokens + 0.5 * (words_known + 1)))
             pair = np.where(np.isnan(weights), np.repeat(unseen, sizes), weights) - np.repeat(follows, sizes)
             place = np.repeat(np.repeat(np.arange(len(words)), sizes), spans)
-            ids, rows = (whole.column(c).flatten() for c in ("ids", "rows"))
-            total = lambda values: pa.array(np.bincount(refs, times * values, len(ids)))
-            sums = [total(1), total((counts > 0)[place]), total((words == END)[place]), total(base[place]), total(np.repeat(pair, spans))]
-            yield pa.RecordBatch.from_arrays([ids, rows, *sums], ["id", "row", "tokens", "known", "ends", "base", "score"])
+            used, refs = np.unique(refs, return_inverse=True)
+            total = lambda values: np.bincount(refs, times * values)
+            sums = {"refs": used, "known": total((counts > 0)[place]).astype(np.uint32), "base": total(base[place]), "score": total(np.repeat(pair, spans))}
+            names = {c: whole.column(c) for c in ("block", "ids", "tokens")}
+            yield pa.RecordBatch.from_pydict(names | {c: _binary(v) for c, v in sums.items()})
 
     return run
 
 
+def _gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up the answers for each block; the row that names its texts comes first."""
+    ids, sums = None, []
+    for whole in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
+        if whole.column("ids").is_valid()[0].as_py():
+            if sums:
+                yield pa.RecordBatch.from_arrays([ids, *map(pa.array, sums)], ["id", "tokens", "known", "base", "score"])
+            ids, tokens = whole.column("ids").flatten(), np.frombuffer(whole.column("tokens")[0].as_py(), np.int64)
+            sums = [tokens, np.zeros(len(ids), np.int64), np.zeros(len(ids)), np.zeros(len(ids))]
+        refs = np.frombuffer(whole.column("refs")[0].as_py(), np.uint16)
+        for values, name, kind in zip(sums[1:], ("known", "base", "score"), (np.uint32, np.float64, np.float64)):
+            values[refs] += np.frombuffer(whole.column(name)[0].as_py(), kind)
+    if sums:
+        yield pa.RecordBatch.from_arrays([ids, *map(pa.array, sums)], ["id", "tokens", "known", "base", "score"])
+
+
 def score(docs: DataFrame, model: Model, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The log10 probability of every text: ``id_column``, ``n_tokens`` (words and
     one end), ``n_known`` (those seen in training), ``base_score`` (by the
@@ -362,25 +401,22 @@ def score(docs: DataFrame, model: Model, id_column: str = "doc_id", text_column:
     Null texts count as empty and have one token, the end.  Rows that repeat
     come back as often, null ids stay, an empty table gives no rows.  A model
     trained on nothing gives every text the probability 1.  Words are told apart
-    by 64-bit hashes.  A text of any length is one block, of about 60 bytes a
-    word in memory.
+    by 64-bit hashes.  A text of any length is one block, of about 100 bytes a
+    word in memory.  Texts are known by their place in a block, so ``docs`` must
+    give its rows in the same order when a lost task runs again, as stored
+    tables do.
     """
-    named = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text")).withColumn("row", F.xxhash64("id", "text"))
-    field = f"{named.schema['id'].dataType.simpleString()}"
-    asked = named.mapInArrow(
-        _packed(model.parts, model.common, True), f"shard int, words binary, sizes binary, before binary, times binary, spans binary, refs binary, ids array<{field}>, rows array<long>"
-    ).withColumnRenamed("before", "before_each")
-    both = model.shards.unionByName(asked, allowMissingColumns=True)
-    # The levels of a shard come first, then the questions to it.
-    dealt = both.repartition(model.parts, "shard").sortWithinPartitions("shard", F.col("counts").isNull())
-    sums = dealt.mapInArrow(
+    named = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
+    kind = named.schema["id"].dataType.simpleString()
+    columns = "words binary, sizes binary, before binary, times binary, block long, shards binary, spans binary, refs binary"
+    asked = named.mapInArrow(_packed(model.parts, model.common, model.group), f"part int, {columns}, ids array<{kind}>, tokens binary").withColumnRenamed("before", "before_each")
+    shards = model.shards.withColumn("part", F.floor(F.col("shard") / model.group).cast("int"))
+    both = shards.unionByName(asked, allowMissingColumns=True)
+    # The levels of a group come first, then the questions to it.
+    dealt = both.repartition(math.ceil(model.parts / model.group), "part").sortWithinPartitions("part", F.col("shard").isNull())
+    answers = dealt.mapInArrow(
         _answer(model.common, model.common_counts, model.prior, model.tokens, model.words, model.texts),
-        f"id {field}, row long, tokens double, known double, ends double, base double, score double",
+        f"block long, ids array<{kind}>, tokens binary, refs binary, known binary, base binary, score binary",
     )
-    # Equal rows add up in one group; each has one end.
-    whole = sums.groupBy("id", "row").agg(*(F.sum(c).alias(c) for c in ("tokens", "known", "ends", "base", "score")))
-    share = lambda c: F.col(c) / F.col("ends")
-    return whole.select(
-        F.col("id").alias(id_column), share("tokens").cast("bigint").alias("n_tokens"), share("known").cast("bigint").alias("n_known"),
-        share("base").alias("base_score"), share("score").alias("score"), F.explode(F.sequence(F.lit(1), F.col("ends").cast("int"))).alias("copy"),
-    ).drop("copy")
+    sums = answers.repartition("block").sortWithinPartitions("block", F.col("ids").isNull()).mapInArrow(_gather, f"id {kind}, tokens long, known long, base double, score double")
+    return sums.select(F.col("id").alias(id_column), F.col("tokens").alias("n_tokens"), F.col("known").alias("n_known"), F.col("base").alias("base_score"), "score")
