@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from veritable.llm import near_duplicates as near
 from veritable.llm import vector_search
@@ -51,8 +52,10 @@ def test_classes_match_all_pairs(spark):
     assert got == {i: root(i) for i in range(len(texts))}
 
 
-def test_pairs_in_buckets_crowded_with_unlike_texts(spark):
+@pytest.mark.parametrize("cell_texts", [2048, 60])
+def test_pairs_in_buckets_crowded_with_unlike_texts(spark, monkeypatch, cell_texts):
     """Many variants of one text, too far apart to be alike, each with one close twin."""
+    monkeypatch.setattr(near, "CELL_TEXTS", cell_texts)
     base = prose(200)
     heads = [changed(base, 6) for _ in range(300)]
     texts = [" ".join(t) for head in heads for t in (head, changed(head, 1))]

@@ -22,8 +22,8 @@ from veritable.llm.tables import keep, likely_in
 from veritable.llm.texts import U64, hash_words, mix, shingles, slices
 
 BANDS, ROWS = 24, 5
-# Texts of crowded buckets get longer bands, which texts below the threshold seldom share.
-FINE_BANDS, FINE_ROWS = 80, 10
+# Texts of crowded buckets are compared in cells of about this many texts and bytes, by longer signatures first.
+CELL_TEXTS, CELL_BYTES, MARKS = 2048, 1 << 25, 800
 _NONE = U64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -85,7 +85,7 @@ def band_keys(found: np.ndarray, bands: int, rows: int) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def _sketch(shingle: int, bands: int, rows: int, with_marks: bool = False):
+def _sketch(shingle: int, bands: int, rows: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, limit=(1 << 27) // (bands * rows)):
             regions, where = _regions(*shingles(*hash_words(batch.column("text")), shingle))
@@ -93,18 +93,19 @@ def _sketch(shingle: int, bands: int, rows: int, with_marks: bool = False):
             found = signatures(regions, where, batch.num_rows, bands * rows)[some]
             keys = band_keys(found, bands, rows)
             offsets = pa.array(np.arange(len(keys) + 1, dtype=np.int32) * bands)
-            columns = [batch.column("node").filter(pa.array(some)), pa.ListArray.from_arrays(offsets, pa.array(keys.ravel()))]
-            if with_marks:
-                columns.append(pa.array([row.tobytes() for row in found.astype(np.uint8)], pa.binary()))
-            yield pa.RecordBatch.from_arrays(columns, ["node", "keys", "marks"][: len(columns)])
+            yield pa.RecordBatch.from_arrays([batch.column("node").filter(pa.array(some)), pa.ListArray.from_arrays(offsets, pa.array(keys.ravel()))], ["node", "keys"])
 
     return run
 
 
 def similarities(left: pa.Array, right: pa.Array, shingle: int) -> np.ndarray:
     """Exact weighted Jaccard similarity of the texts of two columns, row by row."""
-    n = len(left)
     (a, at), (b, bt) = (_regions(*shingles(*hash_words(x), shingle)) for x in (left, right))
+    return _bag_similarity(a, at, b, bt, len(left))
+
+
+def _bag_similarity(a: np.ndarray, at: np.ndarray, b: np.ndarray, bt: np.ndarray, n: int) -> np.ndarray:
+    """The same for regions ``a`` and ``b`` that belong to the rows ``at`` and ``bt``."""
     marks, rows = np.concatenate([a, b]), np.concatenate([at, bt])
     order = np.lexsort((marks, rows))
     marks, rows = marks[order], rows[order]
@@ -121,18 +122,69 @@ def _verify(shingle: int, threshold: float):
     return run
 
 
-def _plausible(threshold: float):
-    """Keep pairs whose signatures (``marks``, a byte for each value) agree
-    about as often as ``threshold`` asks.  The margin of six standard deviations
-    passes all but one in a billion of the pairs that are alike."""
+def _close_pairs(marks: np.ndarray, roots: np.ndarray, sides: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of texts of different classes, one from each side (or both from the
+    only one), whose signatures agree about as often as ``threshold`` asks; the
+    closest come first.  A margin of six standard deviations passes all but one
+    in a billion of the pairs that are alike.
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for start in range(0, whole.num_rows, 4096):
-                batch = whole.slice(start, 4096)
-                one, two = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(batch.num_rows, -1) for c in ("marks", "lead_marks"))
-                least = threshold - 6 * np.sqrt(threshold * (1 - threshold) / one.shape[1])
-                yield batch.select(["node", "root", "lead", "lead_root"]).filter(pa.array((one == two).mean(axis=1) >= least))
+    One bit of each value is compared first, 64 at a time: half of the values
+    that differ agree in it.
+    """
+    count, margin = marks.shape[1], 6 * np.sqrt(threshold * (1 - threshold) / marks.shape[1])
+    bits = np.packbits(marks & 1, axis=1)
+    words = np.pad(bits, ((0, 0), (0, -bits.shape[1] % 8))).view(U64)
+    even = (1 + threshold) / 2
+    most = count * (1 - even + 6 * np.sqrt(even * (1 - even) / count))
+    second, found = np.flatnonzero(sides == sides.max()), []
+    for i in np.flatnonzero(sides == sides.min()):
+        others = second[(roots[second] != roots[i]) & ((second > i) | (sides[second] != sides[i]))]
+        others = others[np.bitwise_count(words[others] ^ words[i]).sum(axis=1) <= most]
+        agree = (marks[others] == marks[i]).mean(axis=1)
+        near = agree >= threshold - margin
+        found.append((np.full(near.sum(), i), others[near], agree[near]))
+    left, right, agree = (np.concatenate(part) for part in zip(*found))
+    order = np.argsort(-agree, kind="stable")
+    return left[order], right[order]
+
+
+def _regions_of(regions: np.ndarray, sizes: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The regions of ``texts`` one after the other, and the place of each one's text."""
+    own, first = sizes[texts], (np.cumsum(sizes) - sizes)[texts]
+    where = np.repeat(np.arange(len(texts)), own)
+    return regions[np.repeat(first - np.cumsum(own) + own, own) + np.arange(len(where))], where
+
+
+def _join_cells(shingle: int, threshold: float):
+    """Links between the classes in two cells of texts: as many as it takes to
+    join all classes that are linked, each proved by an exact comparison."""
+
+    def run(table: pa.Table) -> pa.Table:
+        found, sizes, marks = [], [], []
+        for batch in slices(table.select(["text"]).to_batches(), limit=(1 << 27) // MARKS):
+            regions, rows = _regions(*shingles(*hash_words(batch.column("text")), shingle))
+            found.append(regions)
+            sizes.append(np.bincount(rows, minlength=batch.num_rows))
+            marks.append(signatures(regions, rows, batch.num_rows, MARKS).astype(np.uint8))
+        regions, sizes = np.concatenate(found), np.concatenate(sizes)
+        names = table.column("root").combine_chunks().dictionary_encode()
+        roots = np.asarray(names.indices)
+        left, right = _close_pairs(np.concatenate(marks), roots, np.asarray(table.column("side")), threshold)
+        links, merged = [], np.arange(len(names.dictionary))
+        while len(left):
+            some = max(1, int(np.searchsorted(np.cumsum(sizes[left] + sizes[right]), 1 << 21)))
+            a, b = left[:some], right[:some]
+            (one, at), (two, bt) = _regions_of(regions, sizes, a), _regions_of(regions, sizes, b)
+            alike = _bag_similarity(one, at, two, bt, len(a)) >= threshold
+            for i, j in zip(roots[a[alike]].tolist(), roots[b[alike]].tolist()):
+                if merged[i] != merged[j]:
+                    links.append((i, j))
+                    merged[merged == merged[j]] = merged[i]
+            left, right = left[some:], right[some:]
+            apart = merged[roots[left]] != merged[roots[right]]
+            left, right = left[apart], right[apart]
+        ends = np.array(links, np.int64).reshape(-1, 2)
+        return pa.table({c: names.dictionary.take(pa.array(ends[:, i])) for i, c in enumerate(("root", "lead_root"))})
 
     return run
 
@@ -164,36 +216,37 @@ def _unsettled(members: DataFrame) -> DataFrame:
     return members.join(mixed.select("key"), "key")
 
 
-def _bounds(members: DataFrame, parts: int) -> DataFrame:
-    """The smallest and largest text of each of ``parts`` parts of every bucket."""
-    pair = F.struct("node", "root")
-    ends = members.groupBy("key", F.pmod(F.xxhash64("node"), F.lit(parts))).agg(F.min(pair).alias("low"), F.max(pair).alias("high"))
-    return ends.select("key", F.explode(F.array("low", "high")).alias("end")).select("key", "end.node", "end.root").distinct()
-
-
-def _settle(sketches: DataFrame, roots: DataFrame, texts: DataFrame, shingle: int, threshold: float) -> DataFrame:
-    """Compare the texts of each bucket until all are of one class or each was
-    compared with all those of other classes.
-
-    A round takes some texts of every open bucket, compares them with the
-    others and removes them.  Their number grows eightfold, so few rounds do.
-    Signatures are compared first, and texts only where those are close."""
-    members, parts = sketches.select(F.explode("keys").alias("key"), "node"), 4
-    marks, compared = sketches.select("node", "marks"), []
-    while True:
-        members = keep(_unsettled(members.select("key", "node").join(roots, "node")), "unsettled")
-        if members.isEmpty():
-            return roots
-        leads = keep(_bounds(members, parts), "leads")
-        sides = _pairs(members, leads).join(marks, "node").join(marks.toDF("lead", "lead_marks"), "lead")
-        close = sides.mapInArrow(_plausible(threshold), "node binary, root binary, lead binary, lead_root binary")
-        for earlier in compared:
-            close = close.join(earlier.select("node", "lead"), ["node", "lead"], "left_anti").select("node", "root", "lead", "lead_root")
-        compared.append(keep(close, "pairs"))
-        links = keep(_links(compared[-1], texts, shingle, threshold), "links")
-        roots = keep(_merged(roots, links), "roots")
-        members = members.join(leads.select("key", "node"), ["key", "node"], "left_anti")
-        parts *= 8
+def _crowds(members: DataFrame) -> DataFrame:
+    """The classes (``root``) that buckets connect, each with its ``crowd``."""
+    lowest = members.groupBy("key").agg(F.min("root").alias("low"))
+    return connected(members.join(lowest, "key").select("root", "low"), "root", "low").toDF("root", "crowd")
+
+
+def _cells(crowded: DataFrame, shingle: int, threshold: float) -> DataFrame:
+    """Deal the texts of each crowd to all pairs of cells that may hold a link:
+    ``pair`` and ``side`` are added.
+
+    A small crowd is one cell.  A large one is divided by length, in steps so
+    wide that texts two steps apart can't be alike, and then by a hash, so no
+    cell outgrows a task.
+    """
+    words = F.regexp_count("text", F.lit(r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"))
+    step = F.floor(F.log(F.greatest(words - shingle + 1, F.lit(1))) / -F.log(F.lit(threshold)) * (1 - 1e-9))
+    cells = F.ceil(F.greatest(F.count(F.lit(1)) / CELL_TEXTS, F.sum(F.octet_length("text")) / CELL_BYTES))
+    sized = crowded.join(crowded.groupBy("crowd").agg(cells.alias("n")), "crowd").withColumn("step", F.when(F.col("n") > 1, step).otherwise(0)).drop("n")
+    counts = keep(sized.groupBy("crowd", "step").agg(cells.alias("n")), "cells")
+    for name, away in (("n", 0), ("above", 1), ("below", -1)):
+        sized = sized.join(counts.select("crowd", (F.col("step") - away).alias("step"), F.col("n").alias(name)), ["crowd", "step"], "left")
+    sized = sized.withColumn("cell", F.pmod(F.xxhash64("text"), "n"))
+    numbers = lambda n: F.when(F.col(n) > 0, F.sequence(F.lit(0), F.col(n) - 1)).otherwise(F.array().cast("array<bigint>"))
+    pair = lambda step, one, two, side: F.struct(F.concat_ws(" ", step, one, two).alias("pair"), side.cast("int").alias("side"))
+    cell, step = F.col("cell"), F.col("step")
+    pairs = F.concat(
+        F.transform(numbers("n"), lambda i: pair(F.concat(step, F.lit("=")), F.least(cell, i), F.greatest(cell, i), cell > i)),
+        F.transform(numbers("above"), lambda i: pair(step, cell, i, F.lit(0))),
+        F.transform(numbers("below"), lambda i: pair(step - 1, i, cell, F.lit(1))),
+    )
+    return sized.select("crowd", "root", "text", F.explode(pairs).alias("at")).select("crowd", "root", "text", "at.pair", "at.side")
 
 
 def near_duplicate_classes(
@@ -209,12 +262,14 @@ def near_duplicate_classes(
 
     Equal texts collapse first, so thousands of copies are one text.  Texts
     that share a band are compared with the two texts that bound it (smallest
-    and largest digest), which settles nearly all bands.  Texts of the others
-    get a longer signature with finer bands, and those are compared until none
-    can hide a link.  Each comparison is exact.  With the default bands, texts
-    at the threshold share no band with a probability below 0.0002.  Work grows
-    with the square of a group only where its texts are all a little less alike
-    than the threshold, so that no comparison spares another.
+    and largest digest), which settles nearly all bands.  Where a band still
+    holds several classes, its texts are dealt to cells of bounded size.  Cells
+    of like text lengths are compared whole, by signatures first, and only the
+    links that join classes leave a task.  Each link is proved by an exact
+    comparison.  With the default bands, texts at the threshold share no band
+    with a probability below 0.0002.  Comparing signatures takes time with the
+    square of a crowd of texts a little less alike than the threshold: about a
+    second for 10,000 texts.
 
     A null text counts as empty.  Texts without words are alike only if equal.
     Rows that repeat are rows of one class; an empty table gives no rows; null
@@ -235,9 +290,11 @@ def near_duplicate_classes(
     roots = keep(_merged(texts.select("node", F.col("node").alias("root")), links), "roots")
     members = sketches.join(roots, "node").select(F.explode("keys").alias("key"), "node", "root")
     mixed = keep(_unsettled(members), "unsettled").join(bounds, ["key", "node"], "left_anti")
-    crowded = keep(_unsettled(mixed).select("node").distinct(), "crowded")
-    fine = texts.join(crowded, "node").mapInArrow(_sketch(shingle, FINE_BANDS, FINE_ROWS, True), "node binary, keys array<bigint>, marks binary")
-    roots = _settle(keep(fine, "sketches"), roots, texts, shingle, threshold)
+    open_buckets = keep(_unsettled(mixed), "open")
+    crowded = open_buckets.select("node", "root").distinct().join(_crowds(open_buckets), "root").join(texts, "node")
+    cells = _cells(keep(crowded.select("crowd", "root", "text"), "crowded"), shingle, threshold)
+    links = keep(cells.groupBy("crowd", "pair").applyInArrow(_join_cells(shingle, threshold), "root binary, lead_root binary"), "links")
+    roots = keep(_merged(roots, links), "roots")
     placed = keep(base.select("id", "node").join(roots, "node", "left").select("id", F.coalesce("root", "node").alias("class")), "placed")
     classes = placed.groupBy("class").agg(F.min("id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))
     return placed.join(classes, "class").select(F.col("id").alias(id_column), "class_id", "class_size")
