@@ -25,6 +25,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,9 +39,9 @@ START, END = U64(0x243F6A8885A308D3), U64(0x13198A2E03707344)
 _SCALE = 4096
 # Words that hold more than this share of all tokens are known to every task.
 _COMMON = 1 / 1024
-_SHARD_TOKENS, _BLOCK_TOKENS, _BLOCK_TEXTS = 1 << 21, 1 << 20, (1 << 16) - 1
+_SHARD_TOKENS, _BLOCK_TOKENS, _BLOCK_TEXTS = 1 << 20, 1 << 20, (1 << 16) - 1
 # How many shards one task may hold at a time.
-_HELD = 16
+_HELD = 32
 _LEVELS = ("word_high", "word_low", "pointer_high", "pointer_low", "counts", "before", "weights")
 
 
@@ -229,19 +230,26 @@ def _packed(parts: int, common: np.ndarray, group: int = 0):
 
 
 def _binary(values: np.ndarray) -> pa.Array:
-    return pa.array([values.tobytes()], pa.binary())
+    """An array as one cell.  The first bytes of all values come first, then the
+    second ones: the upper bytes of sorted or small values compress well."""
+    planes = values.view(np.uint8).reshape(len(values), values.itemsize).T
+    return pa.array([zstandard.compress(np.ascontiguousarray(planes), 1)], pa.binary())
+
+
+def _values(cell: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(cell), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
 def _unpack(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    words = np.repeat(np.frombuffer(row["words"], U64), np.frombuffer(row["sizes"], np.uint32))
-    return words, np.frombuffer(row["before"], np.uint32), np.frombuffer(row["times"], np.uint32).astype(np.int64)
+    return np.repeat(_values(row["words"], U64), _values(row["sizes"], np.uint32)), _values(row["before"], np.uint32), _values(row["times"], np.uint32)
 
 
 def _summed(word: np.ndarray, before: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, ...]:
     order = np.lexsort((before, word))
     word, before = word[order], before[order]
     first = np.flatnonzero(_starts(word, before))
-    return word[first], before[first], np.add.reduceat(times[order], first)
+    return word[first], before[first], np.add.reduceat(times[order], first, dtype=np.int64)
 
 
 def _levels_of(word: np.ndarray, before: np.ndarray, times: np.ndarray, common: np.ndarray, common_counts: np.ndarray, prior: float, tokens: int) -> dict:
@@ -313,7 +321,7 @@ def train(docs: DataFrame, text_column: str = "text", prior: float = 500.0) -> M
     shards = keep(levels, "ngram_levels")
     words = len(common) + (shards.agg(F.sum("own_words")).first()[0] or 0)
     # Few groups mean few answers to add up; all cores should have one.
-    groups = max(2 * docs.sparkSession.sparkContext.defaultParallelism, math.ceil(parts / _HELD))
+    groups = max(4 * docs.sparkSession.sparkContext.defaultParallelism, math.ceil(parts / _HELD))
     return Model(shards.drop("own_words"), parts, math.ceil(parts / groups), tokens, words, ends, common, counts, prior)
 
 
@@ -354,7 +362,7 @@ def _answer(common: np.ndarray, common_counts: np.ndarray, prior: float, tokens:
             if row["shard"] is not None:
                 held[row["shard"]] = _Shard(row)
                 continue
-            words, shards, sizes, before, spans, times, refs = (np.frombuffer(row[c], t) for c, t in types.items())
+            words, shards, sizes, before, spans, times, refs = (_values(row[c], t) for c, t in types.items())
             counts, weights, pairs = np.zeros(len(words), np.int64), np.full(len(before), np.nan), np.append(0, np.cumsum(sizes, dtype=np.int64))
             bounds = np.append(np.flatnonzero(_starts(shards)), len(shards))
             for a, b in zip(bounds[:-1], bounds[1:]):
@@ -384,11 +392,11 @@ def _gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if whole.column("ids").is_valid()[0].as_py():
             if sums:
                 yield pa.RecordBatch.from_arrays([ids, *map(pa.array, sums)], ["id", "tokens", "known", "base", "score"])
-            ids, tokens = whole.column("ids").flatten(), np.frombuffer(whole.column("tokens")[0].as_py(), np.int64)
+            ids, tokens = whole.column("ids").flatten(), _values(whole.column("tokens")[0].as_py(), np.int64)
             sums = [tokens, np.zeros(len(ids), np.int64), np.zeros(len(ids)), np.zeros(len(ids))]
-        refs = np.frombuffer(whole.column("refs")[0].as_py(), np.uint16)
+        refs = _values(whole.column("refs")[0].as_py(), np.uint16)
         for values, name, kind in zip(sums[1:], ("known", "base", "score"), (np.uint32, np.float64, np.float64)):
-            values[refs] += np.frombuffer(whole.column(name)[0].as_py(), kind)
+            values[refs] += _values(whole.column(name)[0].as_py(), kind)
     if sums:
         yield pa.RecordBatch.from_arrays([ids, *map(pa.array, sums)], ["id", "tokens", "known", "base", "score"])
 
