@@ -216,10 +216,11 @@ def _unsettled(members: DataFrame) -> DataFrame:
     return members.join(mixed.select("key"), "key")
 
 
-def _crowds(members: DataFrame) -> DataFrame:
-    """The classes (``root``) that buckets connect, each with its ``crowd``."""
-    lowest = members.groupBy("key").agg(F.min("root").alias("low"))
-    return connected(members.join(lowest, "key").select("root", "low"), "root", "low").toDF("root", "crowd")
+def _crowds(crowded: DataFrame, pairs: DataFrame, roots: DataFrame) -> DataFrame:
+    """The ``crowd`` of each class (``root``) of ``crowded`` texts.  Texts of one
+    bucket are of one crowd, since each was paired with the bucket's bounds."""
+    ends = pairs.select("node", "lead").union(pairs.select("lead", "node")).join(crowded, "node").select("root", F.col("lead").alias("node"))
+    return connected(ends.join(roots.toDF("node", "to"), "node"), "root", "to").toDF("root", "crowd")
 
 
 def _cells(crowded: DataFrame, shingle: int, threshold: float) -> DataFrame:
@@ -290,9 +291,9 @@ def near_duplicate_classes(
     roots = keep(_merged(texts.select("node", F.col("node").alias("root")), links), "roots")
     members = sketches.join(roots, "node").select(F.explode("keys").alias("key"), "node", "root")
     mixed = keep(_unsettled(members), "unsettled").join(bounds, ["key", "node"], "left_anti")
-    open_buckets = keep(_unsettled(mixed), "open")
-    crowded = open_buckets.select("node", "root").distinct().join(_crowds(open_buckets), "root").join(texts, "node")
-    cells = _cells(keep(crowded.select("crowd", "root", "text"), "crowded"), shingle, threshold)
+    crowded = keep(_unsettled(mixed).select("node", "root").distinct(), "crowded")
+    dealt = crowded.join(_crowds(crowded, pairs, roots), "root").join(texts, "node").select("crowd", "root", "text")
+    cells = _cells(keep(dealt, "crowds"), shingle, threshold)
     links = keep(cells.groupBy("crowd", "pair").applyInArrow(_join_cells(shingle, threshold), "root binary, lead_root binary"), "links")
     roots = keep(_merged(roots, links), "roots")
     placed = keep(base.select("id", "node").join(roots, "node", "left").select("id", F.coalesce("root", "node").alias("class")), "placed")
