@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from veritable.operators import checks, profile
 from veritable.operators.checks import Labels
 from veritable.operators.columns import exclude_columns
+from veritable.operators.history import close_versions
+from veritable.plans.publish import publish
 from veritable.sources.catalog import ParquetCatalog
 from veritable.sources.declared import AUDIT_COLUMNS, contact_declared
 
@@ -231,3 +233,53 @@ def contact_golden_suite(spark: SparkSession, root: str) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+ADDRESS = ["Primary_street_number", "primary_street_name", "city", "state", "zipcode"]
+
+
+def contact_versions(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The address history that dated contact files tell, and the rows of files
+    whose name holds no real date (ddMMyyyy between underscores).
+
+    Each address a contact has on a day is a version, which lasts until the
+    contact's next day.  Repeated lines and the order of files don't matter.
+    """
+    day = F.try_to_timestamp(F.nullif(F.regexp_extract("file_name", "_([0-9]{8})_", 1), F.lit("")), F.lit("ddMMyyyy")).cast("date")
+    known = landed.where(F.col(KEY).isNotNull()).withColumn("_day", day)
+    versions = known.where("_day IS NOT NULL").select(KEY, *ADDRESS, "_day").distinct()
+    return close_versions(versions, KEY, "_day"), known.where("_day IS NULL").drop("_day")
+
+
+def contact_history_build(spark: SparkSession, root: str) -> DataFrame:
+    """The address history of every contact, written as a table; rows without a
+    file date are written beside it."""
+    history, undated = contact_versions(landing_declared(spark, root))
+    publish(undated, spark, "history/contacts_undated", root)
+    return publish(history, spark, "history/contacts", root)
+
+
+def load_drift(landed: DataFrame, loaded: DataFrame, key: str = KEY, file: str = "file_name") -> DataFrame:
+    """Per landed file: rows ``landed``, those with a key (``typed``), those whose
+    key was ``loaded``, and of these the ``changed`` ones, which no loaded row
+    equals in all columns.
+
+    The loaded table names no files, so rows are traced by value.  Equal rows of
+    a file collapse before they are joined.
+    """
+    columns = loaded.columns
+    lines = landed.groupBy(*columns, file).agg(F.count(F.lit(1)).alias("_n"))
+    rows = loaded.select(F.struct(*columns).alias("_row")).distinct().withColumn("_same", F.lit(True))
+    keys = loaded.select(key).distinct().withColumn("_known", F.lit(True))
+    traced = lines.withColumn("_row", F.struct(*columns)).join(rows, "_row", "left").join(keys, key, "left")
+    count = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("_n"))), F.lit(0)).cast("bigint")
+    known = F.col("_known").isNotNull()
+    return traced.groupBy(file).agg(
+        count(F.lit(True)).alias("landed"), count(F.col(key).isNotNull()).alias("typed"), count(known).alias("loaded"), count(known & F.col("_same").isNull()).alias("changed")
+    )
+
+
+def contact_load_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per contact file, how many rows the load lost or altered."""
+    _, loaded = contact_pair(spark, root)
+    return load_drift(landing_declared(spark, root), loaded)

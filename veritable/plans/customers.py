@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veritable.context import DEFAULT_CONTEXT, table_dir
-from veritable.operators import checks, scd
+from veritable.operators import checks, history, scd
 from veritable.operators.checks import Labels
 from veritable.operators.layers import add_audit_columns as _audit
 from veritable.plans.publish import publish
@@ -144,3 +144,16 @@ def parquet_filter_copy(spark: SparkSession, root: str, path: str | None = None)
     """History rows with id below 2000000, written only if the target folder is absent."""
     kept = _history(spark, root).where(F.col("id") < 2000000)
     return copy_if_absent(kept, path or table_dir(spark, "copies/customer_history", root))
+
+
+def scd2_history_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer, the rules of a sound history that its versions break."""
+    return history.audit_history(_history(spark, root))
+
+
+def scd2_history_repair(spark: SparkSession, root: str) -> DataFrame:
+    """The history made sound again, written as a table of its own; versions
+    left out are written beside it for review."""
+    kept, left_out = history.split_history(_history(spark, root))
+    publish(left_out, spark, "repaired/customer_history_left_out", root)
+    return publish(kept, spark, "repaired/customer_history", root)

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from veritable.context import DEFAULT_CONTEXT
 from veritable.operators import checks, profile
 from veritable.operators.checks import Labels
 from veritable.operators.layers import add_hash_key as _add_hash
+from veritable.operators.repair import repaired_rows
+from veritable.plans.publish import publish
 from veritable.sources.catalog import ParquetCatalog
 
 LAKE = "trip_records"
@@ -127,3 +130,22 @@ def approx_fare_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 95th percentile of fares per batch, for tuning range checks."""
     lake, _ = _tables(spark, root)
     return profile.batch_quantiles(lake, "fare_amount", "batch_id")
+
+
+def trip_warehouse_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Correct the warehouse copy until it holds the lake's trips, each as often,
+    and report per batch what that took.
+
+    The table is written once, its rows under ``state=table`` and the removed
+    ones beside them under ``state=removed``; ``trip_warehouse`` stays as it is.
+    """
+    lake, warehouse = _tables(spark, root)
+    stored = publish(repaired_rows(lake, warehouse, "LOAD_TS", F.lit(DEFAULT_CONTEXT.now)), spark, "repaired/trip_warehouse", root, "state")
+    before = warehouse.groupBy(F.col("BATCH_ID").cast("int").alias("batch_id")).agg(F.count(F.lit(1)).alias("rows_before"))
+    after = stored.groupBy(F.col("BATCH_ID").cast("int").alias("batch_id")).agg(
+        F.count_if(F.col("state") == "removed").alias("removed"), F.count_if(F.col("state") == "table").alias("rows_after")
+    )
+    rows_before = F.coalesce("rows_before", F.lit(0))
+    return after.join(before, "batch_id", "left").select(
+        "batch_id", rows_before.alias("rows_before"), "removed", (F.col("rows_after") - rows_before + F.col("removed")).alias("added"), "rows_after"
+    )

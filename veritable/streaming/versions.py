@@ -36,11 +36,11 @@ def committed_epochs(spark: SparkSession, root: str) -> list[int]:
     return _epochs(spark, root, committed=True)
 
 
-def replace(df: DataFrame, root: str) -> DataFrame:
+def replace(df: DataFrame, root: str, *partitions: str) -> DataFrame:
     """Write ``df`` as the newest version under ``root`` and return it as stored."""
     spark = df.sparkSession
     path = epoch_path(root, max(_epochs(spark, root, committed=False), default=-1) + 1)
-    df.write.parquet(path)
+    df.write.partitionBy(*partitions).parquet(path)
     return spark.read.parquet(path)
 
 
