@@ -167,8 +167,8 @@ def test_file_sources_and_builders(spark, tables):
     assert got[("F5", "k")][2] == 0
     # inferred CSV types differ from the table's, so cells compare as text and still match
     assert got[("F6", "k")][2] == 0
-    # JSON inference orders columns by name, so positions pair other columns: bound, and different
-    assert got[("F2", "k")][3] == "FAIL"
+    # JSON inference orders columns by name; sides read from files pair by name, so nothing differs
+    assert got[("F2", "k")][2:4] == (0, "PASS")
 
 
 def test_summary_csv_and_report_written(spark, tables):

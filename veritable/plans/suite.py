@@ -27,7 +27,7 @@ from veritable.context import DEFAULT_CONTEXT, RunContext, input_digest, path_ex
 from veritable.functions import encoded_sha256, split_list
 from veritable.operators import checks
 from veritable.operators.checks import SUMMARY_COLUMNS, Labels
-from veritable.operators.columns import exclude_columns
+from veritable.operators.columns import col, exclude_columns
 from veritable.plans.publish import publish
 from veritable.sources.catalog import ParquetCatalog
 from veritable.sources.declared import apply_declared_schema, read_csv_declared, schema_from_json
@@ -54,6 +54,7 @@ KNOWN_CHECKS = {
 }
 KEYED_CHECKS = {"duplicate", "records_present_only_target", "records_present_only_in_source"}
 RULE_CHECKS = {"name_check", "check_range", "date_check"}
+FILE_KINDS = {"parquet", "csv", "json", "avro", "text", "adls"}
 
 
 # ------------------------------------------------------------ control sheet
@@ -99,15 +100,16 @@ class TableResolver:
 
     * SQL text in the query column runs over the catalog's tables (registered
       as temporary views); a query path ending in ``.sql`` is read and run the
-      same way; a query naming a registered builder computes a derived table.
+      same way; a query naming a registered builder computes a derived table,
+      and a ``.py`` path without a builder can't be bound.
     * ``table`` and ``snowflake`` sides (and any side without a file kind) read
       the catalog table of that name; a table listed in ``declared`` holds
       text and is typed by its declared schema, bound by position.
     * ``parquet``, ``csv``, ``json``, ``avro``, ``text`` and ``adls`` sides
       read a file or folder under ``files_root`` with the matching reader:
-      CSV by its declared schema file when one is named, else with inferred
-      types; JSON as lines or multi-line documents, flattened; lake folders as
-      all-text CSV.
+      CSV and JSON by their declared schema file when one is named, else with
+      inferred types; JSON as lines or multi-line documents, flattened; lake
+      folders as all-text CSV.
     """
 
     def __init__(
@@ -141,6 +143,13 @@ class TableResolver:
     def _path(self, name: str) -> str:
         return name if "://" in name or name.startswith("/") else f"{self.files_root}/{name}"
 
+    def _built(self, name: str) -> DataFrame:
+        """Run a builder; whatever stops it is the fault of its own cases alone."""
+        try:
+            return self.builders[name](self.spark)
+        except Exception as cause:
+            raise ValueError(f"builder {name!r} failed: {cause}") from cause
+
     def bind(
         self,
         name: str,
@@ -152,12 +161,13 @@ class TableResolver:
     ) -> DataFrame:
         if query:
             if query in self.builders:
-                return self.builders[query](self.spark)
+                return self._built(query)
             if query.lower().endswith(".sql"):
                 text = self.spark.read.text(self._path(query), wholetext=True).first()[0]
                 return self._sql(text, table_names)
-            if not query.lower().endswith(".py"):
-                return self._sql(query, table_names)
+            if query.lower().endswith(".py"):
+                raise ValueError(f"no builder is registered for {query!r}")
+            return self._sql(query, table_names)
         kind = (kind or "table").lower()
         if kind in ("table", "snowflake"):
             table = self.catalog.table(name)
@@ -169,13 +179,11 @@ class TableResolver:
         path = self._path(name)
         if kind == "parquet":
             return self.spark.read.parquet(path)
+        schema = schema_from_json(self.spark.read.text(self._path(schema_path), wholetext=True).first()[0]) if schema_path else None
         if kind == "csv":
-            if schema_path:
-                text = self.spark.read.text(self._path(schema_path), wholetext=True).first()[0]
-                return read_csv_declared(self.spark, path, schema_from_json(text))
-            return read_csv_inferred(self.spark, path)[0]
+            return read_csv_declared(self.spark, path, schema) if schema else read_csv_inferred(self.spark, path)[0]
         if kind == "json":
-            return read_json(self.spark, path, multiline=str(multiline).strip().lower() in ("true", "y", "yes", "1"))
+            return read_json(self.spark, path, multiline=str(multiline).strip().lower() in ("true", "y", "yes", "1"), schema=schema)
         if kind == "avro":
             return read_avro(self.spark, path)
         if kind == "text":
@@ -284,6 +292,15 @@ class _CaseError(Exception):
     pass
 
 
+def _ordered_like(source: DataFrame, target: DataFrame) -> DataFrame:
+    """``target`` with its columns in the order of ``source``, if both have the
+    same names: file formats don't all keep the order of columns."""
+    names = {c.lower(): c for c in target.columns}
+    if len(names) != len(target.columns) or sorted(names) != sorted(c.lower() for c in source.columns):
+        return target
+    return target.select(*[col(names[c.lower()]) for c in source.columns])
+
+
 def _has_columns(source: DataFrame, target: DataFrame, names: list[str]) -> bool:
     wanted = {n.lower() for n in names}
     return wanted <= {c.lower() for c in source.columns} and wanted <= {c.lower() for c in target.columns}
@@ -334,8 +351,10 @@ def build_group(
             first["target"], first["target_type"], first["target_transformation_query_path"], table_names,
             first["target_json_multiline"], first["target_schema_path"],
         )
-        excluded = first["exclude_columns"]
-        pair = _Pair(exclude_columns(source, excluded), exclude_columns(target, excluded), persist)
+        source, target = (exclude_columns(side, first["exclude_columns"]) for side in (source, target))
+        if {str(first["source_type"]).lower(), str(first["target_type"]).lower()} & FILE_KINDS:
+            target = _ordered_like(source, target)
+        pair = _Pair(source, target, persist)
     except (AnalysisException, KeyError, ValueError):
         pair = None
     labels = Labels(first["source"], first["target"], first["source_type"], first["target_type"])
@@ -448,7 +467,8 @@ def run_suite(
             .parquet(f"{results_path}/pair={_pair_id(key)}")
         )
         if details_path is not None:
-            written = spark.read.parquet(f"{results_path}/pair={_pair_id(key)}")
+            # The schema keeps case ids text: a folder named 0101 would be read as a number.
+            written = spark.read.schema(RESULT_SCHEMA).parquet(f"{results_path}/pair={_pair_id(key)}")
             failing = {r[0] for r in written.where(F.col("status") != "PASS").select("test_case_id").distinct().collect()}
             chosen = [c for c in sorted(failing & set(details)) if details[c] is not None]
             with ThreadPoolExecutor(max_workers=max(1, parallel_pairs)) as writers:
@@ -572,3 +592,11 @@ def suite_resume_after_stop(spark: SparkSession, root: str, stop_after: int = 5)
     except _Stop:
         pass
     return run_suite(spark, cases, TableResolver(spark, root), run_dir).results
+
+
+def file_suite_run(spark: SparkSession, cases: DataFrame, folder: str) -> DataFrame:
+    """Run a control sheet whose sides are files under ``folder``, each read by
+    the type its case names.  Results name a side by the last part of its path."""
+    run = run_suite(spark, cases, TableResolver(spark, folder), shared_dir(spark, "suite/files"))
+    name = lambda side: F.substring_index(side, "/", -1).alias(side)
+    return run.results.select(*[name(c) if c in ("source", "target") else c for c in SUMMARY_COLUMNS])
