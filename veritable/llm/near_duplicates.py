@@ -220,7 +220,8 @@ def _crowds(crowded: DataFrame, pairs: DataFrame, roots: DataFrame) -> DataFrame
     """The ``crowd`` of each class (``root``) of ``crowded`` texts.  Texts of one
     bucket are of one crowd, since each was paired with the bucket's bounds."""
     ends = pairs.select("node", "lead").union(pairs.select("lead", "node")).join(crowded, "node").select("root", F.col("lead").alias("node"))
-    return connected(ends.join(roots.toDF("node", "to"), "node"), "root", "to").toDF("root", "crowd")
+    edges = keep(ends.join(roots.toDF("node", "to"), "node").select("root", "to").where("root <> to").distinct(), "edges")
+    return connected(edges, "root", "to").toDF("root", "crowd")
 
 
 def _cells(crowded: DataFrame, shingle: int, threshold: float) -> DataFrame:
