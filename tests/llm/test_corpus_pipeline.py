@@ -23,3 +23,18 @@ def test_missing_and_repeated_ids_lose_no_text(spark, tmp_path):
     shared = spark.createDataFrame([(2, texts[2]), (2, texts[1]), (None, "x " + texts[2]), (None, texts[3])], "doc_id long, text string")
     clean = corpus_pipeline.without_benchmark(spark, shared, str(tmp_path)).collect()
     assert Counter(map(tuple, clean)) == Counter([(2, texts[1]), (None, texts[3])])
+
+
+def test_columns_named_like_an_operators_own_come_back_unchanged(spark, tmp_path):
+    # The credential is made up for the test.
+    texts = [" ".join(f"{name}{i}" for i in range(60)) for name in ("a", "b")] + ["the token=abcdef12 here"]
+    extra = "score string, lang_pred string, spans string, digest string, row string, class_id string, kept_0 string, `a b.c` string"
+    rows = [(i, text, "en", len(text), *[f"{c}{i}" for c in "slpdrcxy"]) for i, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, f"doc_id long, text string, lang string, n_chars long, {extra}")
+    spark.createDataFrame([(1, "some other words that no document holds at all")], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        got = stage(spark, docs, str(tmp_path))
+        assert got.schema.simpleString() == docs.schema.simpleString() and sorted(map(tuple, got.collect())) == rows
+    masked = corpus_pipeline.without_secrets(spark, docs, "")
+    assert masked.columns == docs.columns
+    assert sorted(map(tuple, masked.collect())) == [*rows[:2], (2, "the [SECRET] here", "en", 17, *rows[2][4:])]

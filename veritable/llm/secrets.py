@@ -9,8 +9,9 @@ keep most of their bytes.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import accumulate
 
 import pyarrow as pa
 import zstandard
@@ -68,20 +69,43 @@ class Novelty:
         return mixed and self.share(around, candidate) >= self.least_share
 
 
+def _covers(spans: list[tuple[str, int, int]]):
+    """A test whether one of ``spans`` holds a stretch, by binary search."""
+    ordered = sorted((start, end) for _, start, end in spans)
+    starts, furthest = [a for a, _ in ordered], list(accumulate((b for _, b in ordered), max))
+
+    def covered(start: int, end: int) -> bool:
+        before = bisect_right(starts, start)
+        return before > 0 and furthest[before - 1] >= end
+
+    return covered
+
+
+def _surroundings(text: str, start: int, end: int, reach: int) -> str:
+    """The text around a stretch, with other copies of the stretch blanked out:
+    a key written twice is as new as one written once."""
+    own, wide = text[start:end], reach + end - start
+    blank = " " * len(own)
+    return text[max(0, start - wide): start].replace(own, blank)[-reach:] + text[end: end + wide].replace(own, blank)[:reach]
+
+
 def find_spans(text: str, novelty: Novelty, reach: int = 512) -> list[tuple[str, int, int]]:
     """``(kind, start, end)`` of all secrets in code points, by start, then kind.
 
     ``novel`` spans are those that no known form covers.  Strings joined by dots
-    are measured as one first, then each for itself."""
+    are measured as one first, then each for itself.  A secret that occurs more
+    than once is reported each time, and the work grows with the length of the
+    text."""
     spans = [("assign", *m.span()) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 6]
     spans += [("access", *m.span()) for m in ACCESS.finditer(text)]
     spans += [("hex", *m.span()) for m in HEX.finditer(text)]
-    for m in chain(JOINED.finditer(text), SENSITIVE.finditer(text)):
-        start, end = m.span(1)
-        if not any(a <= start and end <= b for _, a, b in spans):
-            around = text[max(0, start - reach): start] + text[end: end + reach]
-            if novelty.is_secret(around, m[1]):
-                spans.append(("novel", start, end))
+    for form in (JOINED, SENSITIVE):
+        covered = _covers(spans)
+        candidates = [m.span(1) for m in form.finditer(text)]
+        spans += [
+            ("novel", start, end) for start, end in candidates
+            if not covered(start, end) and novelty.is_secret(_surroundings(text, start, end, reach), text[start:end])
+        ]
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
