@@ -187,6 +187,12 @@ def _to_type_sql(expr: str, have: T.DataType, want: T.DataType) -> str:
     return f"TRY_CAST({expr} AS {want.simpleString()})"
 
 
+def in_utc(df: DataFrame) -> DataFrame:
+    """``df`` with its instants as UTC wall times, whatever the session's zone."""
+    zoned = {f.name for f in df.schema.fields if isinstance(f.dataType, T.TimestampType)}
+    return df.selectExpr(*[f"{_utc_ntz_sql(_sql_name(c))} AS {_sql_name(c)}" if c in zoned else _sql_name(c) for c in df.columns])
+
+
 def align_keys(source: DataFrame, target: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame, list[str]]:
     """Project both sides to the key columns (resolved without regard to case).
 

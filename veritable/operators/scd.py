@@ -14,6 +14,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from veritable.operators.checks import align_pair, expand_copies, row_counts
 from veritable.operators.columns import col
 
 # Text formats of version bounds.
@@ -195,3 +196,22 @@ def scd2_replay(history: DataFrame, incoming: DataFrame, batch_col: str) -> Data
         F.when(arrived & is_open, F.lit(True)).otherwise(F.col("history_flag")).alias("history_flag"),
     )
     return kept.unionByName(opened)
+
+
+# ------------------------------------------------------------ change files
+
+
+def change_feed(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """The rows that lead from one full load to the next, with their ``change``.
+
+    All new rows of a key that is only in ``new`` (``insert``) or whose rows
+    differ (``update``), and all old rows of one that is gone (``delete``), each
+    as often as it occurs.  NULL equals NULL, in keys too.
+    """
+    rows = row_counts(*align_pair(old, new))
+    had, has = F.sum("_s"), F.sum("_t")
+    change = F.when(had == 0, "insert").when(has == 0, "delete").otherwise("update")
+    changed = rows.groupBy(col(key).alias("_key")).agg(change.alias("change"), F.bool_or(F.col("_s") != F.col("_t")).alias("_differs"))
+    found = rows.join(changed.where("_differs"), col(key).eqNullSafe(F.col("_key")))
+    copies = F.when(F.col("change") == "delete", F.col("_s")).otherwise(F.col("_t"))
+    return expand_copies(found.select(*[col(c) for c in old.columns], "change", copies.alias("copies")))

@@ -157,3 +157,10 @@ def scd2_history_repair(spark: SparkSession, root: str) -> DataFrame:
     kept, left_out = history.split_history(_history(spark, root))
     publish(left_out, spark, "repaired/customer_history_left_out", root)
     return publish(kept, spark, "repaired/customer_history", root)
+
+
+def dimension_change_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Customers added, changed or gone between the snapshot and the produced
+    dimension, written as a change file for the next merge."""
+    new = ParquetCatalog(spark, root).table("customer_dimension").select(*DIM_COLUMNS)
+    return publish(scd.change_feed(_snapshot(spark, root), new, KEY), spark, "changes/customer_dimension", root)

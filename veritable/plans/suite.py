@@ -331,6 +331,22 @@ def _rule_items(case: dict, target: DataFrame) -> list[tuple[str, str, str, F.Co
     return [(case_id, vtype, case["dq_column"], cond)]
 
 
+def bind_pair(case: dict, resolver: TableResolver, table_names: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Source and target of a case, without the columns it excludes."""
+    source = resolver.bind(
+        case["source"], case["source_type"], case["source_transformation_query_path"], table_names,
+        case["source_json_multiline"], case["source_schema_path"],
+    )
+    target = resolver.bind(
+        case["target"], case["target_type"], case["target_transformation_query_path"], table_names,
+        case["target_json_multiline"], case["target_schema_path"],
+    )
+    source, target = (exclude_columns(side, case["exclude_columns"]) for side in (source, target))
+    if {str(case["source_type"]).lower(), str(case["target_type"]).lower()} & FILE_KINDS:
+        target = _ordered_like(source, target)
+    return source, target
+
+
 def build_group(
     spark: SparkSession, cases: list[dict], resolver: TableResolver, table_names: list[str], persist: bool = False
 ) -> tuple[DataFrame, dict, "_Pair | None"]:
@@ -343,17 +359,7 @@ def build_group(
     first = cases[0]
     parts, details, rules = [], {}, []
     try:
-        source = resolver.bind(
-            first["source"], first["source_type"], first["source_transformation_query_path"], table_names,
-            first["source_json_multiline"], first["source_schema_path"],
-        )
-        target = resolver.bind(
-            first["target"], first["target_type"], first["target_transformation_query_path"], table_names,
-            first["target_json_multiline"], first["target_schema_path"],
-        )
-        source, target = (exclude_columns(side, first["exclude_columns"]) for side in (source, target))
-        if {str(first["source_type"]).lower(), str(first["target_type"]).lower()} & FILE_KINDS:
-            target = _ordered_like(source, target)
+        source, target = bind_pair(first, resolver, table_names)
         pair = _Pair(source, target, persist)
     except (AnalysisException, KeyError, ValueError):
         pair = None
@@ -567,6 +573,39 @@ def suite_report_job(spark: SparkSession, root: str) -> DataFrame:
     return publish(spark.read.parquet(f"{run.run_dir}/report"), spark, "suite/report", root)
 
 
+CELL_SCHEMA = "test_case_id string, key_values array<string>, column_name string, source_value string, target_value string, in_source boolean, in_target boolean"
+
+
+def cell_differences(spark: SparkSession, cases: DataFrame, resolver: TableResolver) -> DataFrame:
+    """Every differing cell of the active whole-row comparisons that fail.
+
+    Cases that can't be bound or compared have no cells; nor have those without
+    a key, since their rows can't be paired.  Instants are written as UTC.
+    """
+    active = [r.asDict() for r in active_cases(cases).collect()]
+    table_names = sorted({c["source"] for c in active} | {c["target"] for c in active})
+    found = spark.createDataFrame([], CELL_SCHEMA)
+    for case in active:
+        keys = split_list(case["key_col_list"])
+        if case["validation_Type"] != "data_compare" or not keys:
+            continue
+        try:
+            source, target = (checks.in_utc(side) for side in bind_pair(case, resolver, table_names))
+            cells = checks.column_differences(source, target, keys)
+        except (AnalysisException, KeyError, ValueError):
+            continue
+        key = F.array(*[col(c).cast("string") for c in cells.columns[: len(keys)]])
+        rest = ["column_name", "source_value", "target_value", "in_source", "in_target"]
+        found = found.unionByName(cells.select(F.lit(case["test_case_id"]).alias("test_case_id"), key.alias("key_values"), *rest))
+    return found
+
+
+def suite_cell_differences(spark: SparkSession, root: str) -> DataFrame:
+    """For every failed whole-row comparison of the control sheet, the differing
+    cells with both values, to see what is wrong without another query."""
+    return cell_differences(spark, _sheet(spark, root), TableResolver(spark, root))
+
+
 class _Stop(Exception):
     pass
 

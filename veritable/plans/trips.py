@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from veritable.context import DEFAULT_CONTEXT
 from veritable.operators import checks, profile
 from veritable.operators.checks import Labels
+from veritable.operators.fingerprints import compare_fingerprints, part_fingerprints
 from veritable.operators.layers import add_hash_key as _add_hash
+from veritable.operators.ledger import batch_key_counts, standing_by_batch, with_batches
 from veritable.operators.repair import repaired_rows
-from veritable.plans.publish import publish
+from veritable.plans.publish import publish, published
 from veritable.sources.catalog import ParquetCatalog
 
 LAKE = "trip_records"
@@ -149,3 +151,35 @@ def trip_warehouse_repair(spark: SparkSession, root: str) -> DataFrame:
     return after.join(before, "batch_id", "left").select(
         "batch_id", rows_before.alias("rows_before"), "removed", (F.col("rows_after") - rows_before + F.col("removed")).alias("added"), "rows_after"
     )
+
+
+def trip_reload_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Which pickup days and zones of the warehouse copy need loading again.
+
+    Each side writes a manifest of its own, a fingerprint per day and zone, and
+    the answer comes from the two manifests alone."""
+    lake, warehouse = _tables(spark, root)
+    parts = ["pickup_date", "PULocationID"]
+    manifests = []
+    for name, side in zip((LAKE, WAREHOUSE), checks.align_pair(lake, warehouse.drop("LOAD_TS"), "source")):
+        dated = side.withColumn("pickup_date", F.to_date("tpep_pickup_datetime"))
+        manifests.append(publish(part_fingerprints(dated, parts), spark, f"manifests/{name}", root))
+    return compare_fingerprints(*manifests, parts).select(
+        *parts, "source_rows", "target_rows", "source_fingerprint", "target_fingerprint", "reload"
+    )
+
+
+def trip_key_ledger(spark: SparkSession, root: str, batches: list[int] | None = None) -> DataFrame:
+    """Key checks of all trips up to each batch, from stored key counts.
+
+    Without ``batches`` the ledger is built from all trips.  With them, only
+    these batches are read: they join the stored ledger, each in place of an
+    earlier delivery of the same batch."""
+    lake, warehouse = _tables(spark, root)
+    earlier = None
+    if batches is not None:
+        lake, warehouse = (side.where(F.col("batch_id").isin(batches)) for side in (lake, warehouse))
+        earlier = published(spark, "ledgers/trip_keys", root)
+    arrived = batch_key_counts(lake, warehouse, "batch_id", TRIP_KEY)
+    ledger = publish(with_batches(earlier, arrived, batches or []), spark, "ledgers/trip_keys", root)
+    return standing_by_batch(ledger).withColumnRenamed("batch", "batch_id")
