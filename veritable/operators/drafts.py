@@ -26,40 +26,45 @@ class Rule(NamedTuple):
     max_val: float | None = None
 
 
-def kept_rules(df: DataFrame) -> list[Rule]:
-    """The null, range, name and uniqueness rules that all rows of ``df`` keep.
-
-    One scan finds all but the last.  It also estimates each column's distinct
-    values; only columns that have about as many as rows are then tested for
-    repeated values exactly, since that shuffles the column.  An empty table
-    keeps no rules.
-    """
-    fields = df.schema.fields
-    figures = [F.count(F.lit(1)).alias("rows")]
+def _column_figures(df: DataFrame, fields: list[T.StructField]) -> list[dict]:
+    """Counts and bounds of a few columns, in one scan that reads only these."""
+    figures = []
     for i, f in enumerate(fields):
-        value = col(f.name)
-        figures += [F.count(value).alias(f"values{i}"), F.count_if(checks.rule_failing(df, "null_value_check", f.name)).alias(f"missing{i}")]
+        value, number = col(f.name), col(f.name).cast("double") if isinstance(f.dataType, T.NumericType) else None
+        found = {"rows": F.count(F.lit(1)), "values": F.count(value), "missing": F.count_if(checks.rule_failing(df, "null_value_check", f.name))}
         if not isinstance(f.dataType, T.MapType):
-            figures.append(F.approx_count_distinct(value, 0.02).alias(f"distinct{i}"))
+            found["distinct"] = F.approx_count_distinct(value, 0.02)
         if isinstance(f.dataType, T.StringType):
-            figures.append(F.count_if(checks.rule_failing(df, "name_check", f.name)).alias(f"unnamed{i}"))
-        if isinstance(f.dataType, T.NumericType):
-            number = value.cast("double")
-            figures += [F.min(number).alias(f"min{i}"), F.max(number).alias(f"max{i}"), F.count_if(F.isnan(number)).alias(f"nan{i}")]
-    found = df.agg(*figures).first().asDict()
-    rows, rules, perhaps_unique = found["rows"], [], []
-    if not rows:
+            found["unnamed"] = F.count_if(checks.rule_failing(df, "name_check", f.name))
+        if number is not None:
+            found |= {"least": F.min(number), "greatest": F.max(number), "nan": F.count_if(F.isnan(number))}
+        figures.append(F.struct(*[figure.alias(name) for name, figure in found.items()]).alias(f"column{i}"))
+    return [column.asDict() for column in df.agg(*figures).first()]
+
+
+def kept_rules(df: DataFrame, at_once: int = 4) -> list[Rule]:
+    """The null, range, name and uniqueness rules that all rows of ``df`` keep.
+
+    The columns are read ``at_once`` at a time: together their aggregates would
+    be too much code for the JVM to compile.  That also estimates each column's
+    distinct values; only columns that have about as many as rows are then
+    tested for repeated values exactly, since that shuffles the column.  An
+    empty table keeps no rules.
+    """
+    fields, rules, perhaps_unique = df.schema.fields, [], []
+    figures = [found for i in range(0, len(fields), at_once) for found in _column_figures(df, fields[i: i + at_once])]
+    if not figures or not figures[0]["rows"]:
         return []
-    for i, f in enumerate(fields):
-        values = found[f"values{i}"]
-        if not found[f"missing{i}"]:
+    for f, found in zip(fields, figures):
+        values = found["values"]
+        if not found["missing"]:
             rules.append(Rule("null_value_check", f.name))
-        if values and found.get(f"nan{i}") == 0:
+        if values and found.get("nan") == 0:
             # Adding zero turns -0.0 into 0.0.
-            rules.append(Rule("check_range", f.name, found[f"min{i}"] + 0.0, found[f"max{i}"] + 0.0))
-        if values and found.get(f"unnamed{i}") == 0:
+            rules.append(Rule("check_range", f.name, found["least"] + 0.0, found["greatest"] + 0.0))
+        if values and found.get("unnamed") == 0:
             rules.append(Rule("name_check", f.name))
-        if rows - values < 2 and found.get(f"distinct{i}", 0) >= values / 2:
+        if found["rows"] - values < 2 and found.get("distinct", -1) >= values / 2:
             perhaps_unique.append(f.name)
     if perhaps_unique:
         tested = checks.uniqueness_check(df, perhaps_unique, Labels("", "")).summary

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -43,7 +45,9 @@ def control_sheet_draft(spark: SparkSession, root: str) -> DataFrame:
     later loads are held to what earlier ones kept.
     """
     catalog = ParquetCatalog(spark, root)
-    rules = [(name, rule) for name in DRAFTED_TABLES for rule in kept_rules(catalog.table(name))]
+    with ThreadPoolExecutor(len(DRAFTED_TABLES)) as pool:
+        kept = pool.map(kept_rules, [catalog.table(name) for name in DRAFTED_TABLES])
+        rules = [(name, rule) for name, found in zip(DRAFTED_TABLES, kept) for rule in found]
     publish(control_sheet(spark, rules), spark, "drafts/control_sheet", root)
     return spark.createDataFrame([(name, *rule) for name, rule in rules], "target string, validation_type string, column_name string, min_val double, max_val double")
 
