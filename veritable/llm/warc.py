@@ -6,13 +6,13 @@ digest and length so far, so a reader never holds a whole payload.
 
 from __future__ import annotations
 
-import gzip
 import hashlib
 import io
 from collections.abc import Iterable, Iterator
+from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +21,7 @@ CHUNK_SCHEMA = (
     "payload_bytes bigint, payload_digest string, is_last boolean, intact boolean, data binary"
 )
 _END = "\r\n\r\n"
+_PIECE_END = ">"  # ends the pieces in which Spark reads archives: every record's header and every tag has one
 
 
 def with_revisits(records: DataFrame, least_bytes: int = 1000) -> DataFrame:
@@ -80,7 +81,7 @@ def _urn(value: str | None) -> str | None:
 def records(stream: io.BufferedIOBase, chunk_bytes: int, with_data: bool) -> Iterator[dict]:
     """The chunk rows of every record of an uncompressed WARC stream."""
     while (line := stream.readline()):
-        if not line.strip():
+        if not line.startswith(b"WARC/"):
             continue
         fields = _fields(stream)
         left = int(fields["content-length"])
@@ -117,6 +118,40 @@ def records(stream: io.BufferedIOBase, chunk_bytes: int, with_data: bool) -> Ite
                 break
 
 
+class _Pieces(io.RawIOBase):
+    """The bytes of an archive from the pieces that Spark has read of it."""
+
+    def __init__(self, parts: Iterator[memoryview]):
+        self.parts, self.rest = parts, memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, target: memoryview) -> int:
+        while not self.rest:
+            if (part := next(self.parts, None)) is None:
+                return 0
+            self.rest = part
+        n = min(len(target), len(self.rest))
+        target[:n], self.rest = self.rest[:n], self.rest[n:]
+        return n
+
+
+def _parts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, memoryview]]:
+    """The file and the bytes of each stretch of pieces of one file."""
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        if np.asarray(batch.column("block")).any():
+            raise ValueError("an archive that is not compressed was split; gzip it to read it in order")
+        files = np.asarray(batch.column("file"))
+        cuts = [0, *(np.flatnonzero(files[1:] != files[:-1]) + 1).tolist(), batch.num_rows]
+        pieces = batch.column("piece").cast(pa.large_binary())
+        offsets = np.frombuffer(pieces.buffers()[1], np.int64)[pieces.offset:]
+        for start, stop in zip(cuts[:-1], cuts[1:], strict=True):
+            yield int(files[start]), memoryview(pieces.buffers()[2]).cast("B")[offsets[start]: offsets[stop]]
+
+
 def _read(chunk_bytes: int, with_data: bool):
     names = [part.split()[0] for part in CHUNK_SCHEMA.split(", ")]
 
@@ -125,23 +160,17 @@ def _read(chunk_bytes: int, with_data: bool):
         return pa.RecordBatch.from_pydict({n: pa.array([r[n] for r in rows], kinds.get(n, pa.string())) for n in names})
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for path in batch.column("path").to_pylist():
-                scheme, _, rest = path.partition(":")
-                store, inner = fs.FileSystem.from_uri(f"file://{rest.removeprefix('//')}" if scheme == "file" else path)
-                with store.open_input_file(inner) as raw:
-                    stream = io.BufferedReader(raw, 1 << 20)
-                    if inner.endswith(".gz"):
-                        stream = io.BufferedReader(gzip.GzipFile(fileobj=stream), 1 << 20)
+        for _, parts in groupby(_parts(batches), key=lambda part: part[0]):
+            stream = io.BufferedReader(_Pieces(part for _, part in parts), 1 << 20)
+            rows, held = [], 0
+            for row in records(stream, chunk_bytes, with_data):
+                rows.append(row)
+                held += len(row["data"] or b"")
+                if held >= 4 * chunk_bytes or len(rows) >= 4096:
+                    yield table(rows)
                     rows, held = [], 0
-                    for row in records(stream, chunk_bytes, with_data):
-                        rows.append(row)
-                        held += len(row["data"] or b"")
-                        if held >= 4 * chunk_bytes or len(rows) >= 4096:
-                            yield table(rows)
-                            rows, held = [], 0
-                    if rows:
-                        yield table(rows)
+            if rows:
+                yield table(rows)
 
     return run
 
@@ -155,6 +184,15 @@ def read_chunks(spark: SparkSession, path: str, chunk_bytes: int = 1 << 20, with
     empty payload has one chunk.  A revisit has one row without data, with the
     length and digest of the payload it refers to.  ``with_data=False`` checks
     the archives without moving their payloads.
+
+    Spark opens and unpacks the archives and reads them in pieces that end with
+    ``>``, so they can lie in any store it reaches, and memory holds a few pieces
+    of a payload at a time (all of one that has no such character).  Archives are
+    gzipped; a plain one works up to the size at which Spark splits files and is
+    an error beyond it.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path")
-    return files.mapInArrow(_read(chunk_bytes, with_data), CHUNK_SCHEMA)
+    pieces = spark.read.option("lineSep", _PIECE_END).option("recursiveFileLookup", "true").text(path).select(
+        F.concat(F.col("value").cast("binary"), F.lit(_PIECE_END.encode())).alias("piece"),
+        F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+    )
+    return pieces.mapInArrow(_read(chunk_bytes, with_data), CHUNK_SCHEMA)
