@@ -10,7 +10,8 @@ import pytest
 from veritable.llm import near_duplicates as near
 from veritable.llm import vector_search
 from veritable.llm.components import connected
-from veritable.llm.decontamination import common_subsequence, find_leaks
+from veritable.llm.decontamination import _sketch, common_subsequence, decompose, find_leaks
+from veritable.llm.texts import hash_words
 from veritable.llm.vector_search import quantised, top_k
 
 draw = random.Random(3)
@@ -106,6 +107,40 @@ def test_short_item_in_a_third_of_short_documents(spark):
     assert {d for d, i in got if i == 1} == set(range(0, 900, 3)) and (1, 2) in got
 
 
+def test_reworded_items_are_found_through_the_latent_space(spark):
+    """Every fourth word replaced, or a foreign word after every third or so."""
+    items = [prose(draw.randint(15, 32)) for _ in range(60)]
+    replaced = [[draw.choice(WORDS) if i % 4 == 3 else w for i, w in enumerate(t)] for t in items]
+    inserted = [[x for i, w in enumerate(t) for x in ([w, draw.choice(WORDS)] if i % 3 == 2 else [w])] for t in items]
+    docs = [[*prose(draw.randint(0, 90)), *t, *prose(draw.randint(0, 90))] for t in replaced + inserted] + [prose(150) for _ in range(300)]
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(docs)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    got = {(r["doc_id"], r["item_id"]) for r in find_leaks(table, benchmark).collect()}
+    planted = {(i, i % 60) for i in range(120)}
+    assert got <= planted and len(got) >= 0.95 * len(planted)
+
+
+def test_items_anywhere_in_a_very_long_text(spark):
+    items = [prose(20) for _ in range(3)]
+    long = WORDS * 200
+    for at, item in zip((0, 300_017, len(long)), items, strict=True):
+        long[at:at] = item
+    table = spark.createDataFrame([(1, " ".join(long)), (2, " ".join(prose(100)))], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate([*items, prose(20)])], "item_id long, text string")
+    assert {(r["doc_id"], r["item_id"]) for r in find_leaks(table, benchmark).collect()} == {(1, 0), (1, 1), (1, 2)}
+
+
+def test_words_of_a_topic_lie_closer_in_the_latent_space():
+    topics = [WORDS[60 * i: 60 * i + 60] for i in range(12)]
+    docs = [" ".join(draw.choices(topics[i % 12], k=48)) for i in range(3000)]
+    (sums,) = _sketch([pa.RecordBatch.from_pydict({"text": docs})])
+    terms = decompose(np.array(sums.column("sums").to_pylist(), float)).terms
+    places = terms[[[int(w) >> 51 for w in hash_words(pa.array([" ".join(t)]))[0]] for t in topics]]
+    places /= np.linalg.norm(places, axis=2, keepdims=True)
+    cosines = np.einsum("aid,bjd->abij", places, places).mean(axis=(2, 3))
+    assert np.diag(cosines).min() > 0.05 > 0 > cosines[~np.eye(12, dtype=bool)].max()
+
+
 def test_top_k_matches_brute_force(spark):
     numbers = np.random.default_rng(1)
     vectors = {i: numbers.integers(-3, 4, 8) / 4 for i in range(300)}

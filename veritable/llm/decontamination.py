@@ -1,11 +1,12 @@
 """Benchmark leaks found by latent semantic retrieval.
 
 All passages of the corpus enter one random sketch of their TF-IDF matrix,
-whose singular vectors span a small latent space.  Every passage is placed in
-that space and compared with the benchmark by cosine.  Foreign words around an
-item can outweigh it there, so passages that share a run of words with an item
-count as close too.  Close ones must then share most of an item's words in
-order, its telling words (or its answer) included.
+whose leading singular vectors span a small latent space.  Every passage is
+placed in that space and compared with the benchmark by cosine.  Foreign words
+around an item lower the cosine, so it is measured against the one that the
+item would have with that passage if it stood there whole.  Close passages must
+then share most of an item's words in order, its telling words (or its answer)
+included.
 """
 
 from __future__ import annotations
@@ -23,10 +24,11 @@ from veritable.llm.tables import in_groups
 from veritable.llm.texts import U64, hash_words, mix, slices
 
 TERMS, SKETCH = 8192, 128
-BLOCK, BLOCKS = 16, 3  # words between passage starts; blocks in a passage
-PIECE = BLOCK * (BLOCKS - 1)  # words that some passage always holds whole
+PASSAGE = 48  # words of a passage in the TF-IDF matrix
+BLOCK = 8  # words between the passages that are searched
+PIECE = 32  # most words of an item that are compared with one passage
+CELLS = 1 << 22  # passages times pieces compared at a time
 ITEMS = 4096
-RUN = 3  # consecutive words that make a passage a candidate, however far it is in the latent space
 
 
 @dataclass(frozen=True)
@@ -52,21 +54,21 @@ def _sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     two rows count the passages that hold a term, and all passages."""
     total = np.zeros((SKETCH + 2) * TERMS, np.int64)
     for batch in slices(batches, limit=1 << 19):
-        words, bounds = hash_words(batch.column("text"))
-        if not len(words):
-            continue
-        starts = _every(bounds, BLOCK * BLOCKS)
-        lengths = np.diff(np.append(starts, len(words)))
-        terms = (words >> U64(51)).astype(np.uint32)
-        drawn = mix(np.add.reduceat(words, starts))
-        cells = np.repeat(((drawn >> U64(57)) * U64(TERMS)).astype(np.uint32), lengths) + terms
-        plus = np.repeat((drawn & U64(1)).astype(bool), lengths)
-        for sign, part in ((1, cells[plus]), (-1, cells[~plus])):
-            total[: SKETCH * TERMS] += sign * np.bincount(part, minlength=SKETCH * TERMS)
-        seen = np.sort(np.repeat(np.arange(len(starts), dtype=np.uint32) * np.uint32(TERMS), lengths) + terms)
-        seen = seen[np.append(True, seen[1:] != seen[:-1])]
-        total[SKETCH * TERMS: -TERMS] += np.bincount(seen & np.uint32(TERMS - 1), minlength=TERMS)
-        total[-TERMS] += len(starts)
+        every, bounds = hash_words(batch.column("text"))
+        begins = np.append(_every(bounds, PASSAGE), len(every))
+        for first in range(0, len(begins) - 1, 1 << 13):
+            starts = begins[first: first + (1 << 13) + 1]
+            words, lengths, starts = every[starts[0]: starts[-1]], np.diff(starts), starts[:-1] - starts[0]
+            terms = (words >> U64(51)).astype(np.uint32)
+            drawn = mix(np.add.reduceat(words, starts))
+            cells = np.repeat(((drawn >> U64(57)) * U64(TERMS)).astype(np.uint32), lengths) + terms
+            plus = np.repeat((drawn & U64(1)).astype(bool), lengths)
+            for sign, part in ((1, cells[plus]), (-1, cells[~plus])):
+                total[: SKETCH * TERMS] += sign * np.bincount(part, minlength=SKETCH * TERMS)
+            seen = np.sort(np.repeat(np.arange(len(starts), dtype=np.uint32) * np.uint32(TERMS), lengths) + terms)
+            seen = seen[np.append(True, seen[1:] != seen[:-1])]
+            total[SKETCH * TERMS: -TERMS] += np.bincount(seen & np.uint32(TERMS - 1), minlength=TERMS)
+            total[-TERMS] += len(starts)
     yield pa.RecordBatch.from_pydict({"row": np.arange(SKETCH + 2, dtype=np.int32), "sums": pa.array(list(total.reshape(-1, TERMS)), pa.list_(pa.int64()))})
 
 
@@ -88,14 +90,15 @@ def decompose(total: np.ndarray) -> LatentSpace:
     idf = np.log((total[-1, 0] + 1) / (total[-2] + 1)).clip(0)
     sketch = total[:SKETCH] * idf
     power, left = np.linalg.eigh(sketch @ sketch.T)
-    strong = power > 1e-9 * max(power.max(), 1e-300)
-    right = (sketch.T @ left[:, strong]) / np.maximum(power[strong], 1e-300)
+    # Directions weaker than a tenth of the strongest are noise of the sketch.
+    strong = power > 0.01 * power.max()
+    right = (sketch.T @ left[:, strong]) / np.sqrt(power[strong])
     # Terms keep only their direction, and the mean passage becomes the origin; else the few
     # most frequent terms would make all passages of a language alike.
     share = total[-2] / max(1.0, total[-2].sum())
     right -= share @ right
     right /= np.linalg.norm(right, axis=1, keepdims=True) + 1e-12
-    terms = (idf * idf)[:, None] * right
+    terms = idf[:, None] * right
     return LatentSpace((terms - share @ terms).astype(np.float32), idf)
 
 
@@ -105,15 +108,6 @@ class _Piece:
     masks: dict[int, int]
     size: int
     telling: frozenset[int]
-    runs: np.ndarray
-
-
-def _runs(words: np.ndarray, size: int) -> np.ndarray:
-    """A hash of the ``size`` words from each word on."""
-    total = np.zeros(max(0, len(words) - size + 1), U64)
-    for i in range(size):
-        total = total * U64(0x9E3779B97F4A7C15) + words[i: i + len(total)]
-    return total
 
 
 def common_subsequence(masks: dict[int, int], size: int, words: list[int]) -> int:
@@ -128,7 +122,7 @@ def common_subsequence(masks: dict[int, int], size: int, words: list[int]) -> in
 
 
 def _pieces(texts: pa.Array, answers: pa.Array, space: LatentSpace) -> tuple[list[_Piece], np.ndarray]:
-    """Items cut evenly into pieces that fit a passage, and their unit vectors."""
+    """Items cut evenly into pieces that fit a passage, and their places in the latent space."""
     words, bounds = hash_words(texts)
     known, ends = hash_words(answers)
     pieces, vectors = [], []
@@ -142,72 +136,80 @@ def _pieces(texts: pa.Array, answers: pa.Array, space: LatentSpace) -> tuple[lis
                 masks[word] = masks.get(word, 0) | 1 << i
             answer = known[ends[item]: ends[item + 1]]
             rare = part[np.argsort(-space.idf[_buckets(part)], kind="stable")[: max(1, len(part) // 4)]]
-            pieces.append(_Piece(item, masks, len(part), frozenset((answer if len(answer) else rare).tolist()), _runs(part, min(RUN, len(part)))))
+            pieces.append(_Piece(item, masks, len(part), frozenset((answer if len(answer) else rare).tolist())))
             vectors.append(space.terms[_buckets(part)].sum(axis=0))
-    vectors = np.array(vectors, np.float32).reshape(len(pieces), space.terms.shape[1])
-    return pieces, vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
-
-
-def _run_index(pieces: list[_Piece]) -> list[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each length of run: the sorted runs of all pieces, and the piece and place of each."""
-    index = []
-    for size in sorted({min(RUN, p.size) for p in pieces}):
-        own = [(i, p.runs) for i, p in enumerate(pieces) if min(RUN, p.size) == size]
-        runs = np.concatenate([r for _, r in own])
-        order = np.argsort(runs, kind="stable")
-        piece = np.repeat([i for i, _ in own], [len(r) for _, r in own])
-        index.append((size, runs[order], piece[order], np.concatenate([np.arange(len(r)) for _, r in own])[order]))
-    return index
-
-
-def _sharing(words: np.ndarray, bounds: np.ndarray, starts: np.ndarray, index: list) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Passages and pieces that share a run.  The passage is the one that holds
-    the whole piece if the words around the run are the piece's too."""
-    for size, runs, piece, place in index:
-        found = _runs(words, size)
-        first, last = (np.searchsorted(runs, found, side) for side in ("left", "right"))
-        at = np.flatnonzero(last > first)
-        counts = (last - first)[at]
-        entry = np.repeat(first[at] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-        at = np.repeat(at, counts)
-        begin = np.maximum(at - place[entry], bounds[np.searchsorted(bounds, at, "right") - 1])
-        yield np.searchsorted(starts, begin, "right") - 1, piece[entry]
+    return pieces, np.array(vectors, np.float32).reshape(len(pieces), space.terms.shape[1])
+
+
+def _candidates(words: np.ndarray, starts: np.ndarray, row: np.ndarray, table: np.ndarray, by_length: dict) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Blocks (by number) and pieces such that the passage from the block on, just
+    long enough to hold the piece wherever it begins in the block, is close to it.
+    ``starts`` has the first word of each block and the end of the last."""
+    terms = np.append(_buckets(words), np.full(BLOCK, TERMS))
+    blocks = table[terms[starts[:-1]]]
+    for i in range(1, BLOCK):
+        # Blocks at the end of a row are filled up with a term that adds nothing.
+        blocks += table[np.where(starts[:-1] + i < starts[1:], terms[starts[:-1] + i], TERMS)]
+    passages = blocks.copy()
+    for length in range(1, max(by_length) + 1):
+        if length > 1:
+            passages[: 1 - length] += blocks[length - 1:] * (row[length - 1:] == row[: 1 - length])[:, None]
+        if length in by_length:
+            own, vectors, cuts = by_length[length]
+            at, piece = np.divmod(np.flatnonzero(passages @ vectors.T >= cuts), len(own))
+            yield at, own[piece]
+
+
+def _held(telling: np.ndarray, words: np.ndarray, begin: np.ndarray, end: np.ndarray, piece: np.ndarray) -> np.ndarray:
+    """At least as many as there are telling words of ``piece`` from ``begin`` to ``end``."""
+    held = np.zeros(len(begin), np.uint8)
+    if len(begin):
+        first, width = begin.min(), int((end - begin).max())
+        cells = np.append(_buckets(words[first: end.max()]), np.zeros(width, np.int64)) * telling.shape[1]
+        flat, begin = telling.ravel(), begin - first
+        for i in range(width):
+            held += flat.take(cells.take(begin + i) + piece)
+    return held.astype(np.int64)
 
 
 def _search(space: LatentSpace, pieces: list[_Piece], vectors: np.ndarray, least_cosine: float, least_overlap: float):
-    cuts = (least_cosine * np.sqrt([min(1.0, p.size / (BLOCK * BLOCKS)) for p in pieces])).astype(np.float32)
-    index = _run_index(pieces)
-    table = np.vstack([space.terms, np.zeros((1, space.terms.shape[1]), np.float32)])
+    lengths = np.array([-(-(p.size + BLOCK - 1) // BLOCK) for p in pieces], np.int64)
+    # A passage P that holds the piece q whole has a cosine of about |q| / |P| with it,
+    # so the cosine reaches a share of that where P.q reaches the same share of q.q.
+    cuts = least_cosine * np.einsum("ij,ij->i", vectors, vectors) - np.float32(1e-6)
+    by_length = {int(n): (own := np.flatnonzero(lengths == n), vectors[own], cuts[own]) for n in np.unique(lengths)}
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.vstack([space.terms, np.zeros((1, space.terms.shape[1]), np.float32)])
+        telling = np.zeros((TERMS, len(pieces)), np.uint8)
+        for i, piece in enumerate(pieces):
+            telling[_buckets(np.array(list(piece.telling), U64)), i] = 1
+        needed = np.array([len(p.telling) for p in pieces])
+        step = max(1 << 10, CELLS // max(1, len(pieces)))
         for batch in slices(batches, limit=1 << 18):
             words, bounds = hash_words(batch.column("text"))
             found: dict[tuple[int, int], float] = {}
-            if len(words) and pieces:
-                starts = _every(bounds, BLOCK)
-                row = np.searchsorted(bounds, starts, "right") - 1
-                # Blocks at the end of a row are filled up with a term that adds nothing.
-                ends, terms = np.append(starts[1:], len(words)), np.append(_buckets(words), np.full(BLOCK, TERMS))
-                sums = table[terms[starts]]
-                for i in range(1, BLOCK):
-                    sums += table[np.where(starts + i < ends, terms[starts + i], TERMS)]
-                passages = sums.copy()
-                for i in range(1, BLOCKS):
-                    passages[:-i] += sums[i:] * (row[i:] == row[:-i])[:, None]
-                passages /= np.maximum(np.sqrt(np.einsum("ij,ij->i", passages, passages)), 1e-12)[:, None]
-                close = np.flatnonzero(passages @ vectors.T >= cuts)
-                close = np.unique(np.concatenate([close, *(at * len(pieces) + piece for at, piece in _sharing(words, bounds, starts, index))]))
-                for at, piece in zip(*(x.tolist() for x in np.divmod(close, len(pieces))), strict=True):
-                    want, doc = pieces[piece], row[at]
-                    if found.get((doc, want.item), 0.0) == 1.0:
-                        continue
-                    begin = max(bounds[doc], starts[at] - BLOCK // 2)
-                    near = words[begin: min(bounds[doc + 1], starts[at] + BLOCK * BLOCKS + BLOCK // 2)].tolist()
-                    if 2 * len(want.telling.intersection(near)) < len(want.telling):
-                        continue
-                    overlap = common_subsequence(want.masks, want.size, near) / want.size
-                    if overlap >= least_overlap:
-                        found[doc, want.item] = max(overlap, found.get((doc, want.item), 0.0))
+            starts = np.append(_every(bounds, BLOCK), len(words))
+            row = np.searchsorted(bounds, starts[:-1], "right") - 1
+            for first in range(0, len(row) if pieces else 0, step):
+                # The blocks after the last one complete the passages that begin before them.
+                last = min(first + step + int(lengths.max()) - 1, len(row))
+                base = starts[first]
+                for at, piece in _candidates(words[base: starts[last]], starts[first: last + 1] - base, row[first:last], table, by_length):
+                    at = at + first
+                    begin = np.maximum(bounds[row[at]], starts[at] - BLOCK)
+                    end = np.minimum(bounds[row[at] + 1], starts[at] + (lengths[piece] + 1) * BLOCK)
+                    likely = np.flatnonzero(2 * _held(telling, words, begin, end, piece) >= needed[piece])
+                    for doc, which, start, stop in zip(*(x[likely].tolist() for x in (row[at], piece, begin, end)), strict=True):
+                        want = pieces[which]
+                        if found.get((doc, want.item), 0.0) == 1.0:
+                            continue
+                        near = words[start:stop].tolist()
+                        if 2 * len(want.telling.intersection(near)) < len(want.telling):
+                            continue
+                        overlap = common_subsequence(want.masks, want.size, near) / want.size
+                        if overlap >= least_overlap:
+                            found[doc, want.item] = max(overlap, found.get((doc, want.item), 0.0))
             docs = batch.column("id").take(pa.array([d for d, _ in found], pa.int64()))
             yield pa.RecordBatch.from_arrays([docs, pa.array([i for _, i in found], pa.int32()), pa.array(found.values(), pa.float64())], ["id", "item", "overlap"])
 
@@ -217,7 +219,7 @@ def _search(space: LatentSpace, pieces: list[_Piece], vectors: np.ndarray, least
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     item_column: str = "item_id", item_text: str = "text", answer_column: str | None = None,
-    least_cosine: float = 0.58, least_overlap: float = 0.7,
+    least_cosine: float = 0.5, least_overlap: float = 0.7,
 ) -> DataFrame:
     """Documents that hold a benchmark item or a paraphrase of it.
 
@@ -227,9 +229,10 @@ def find_leaks(
     parts, and one part is enough.  A match needs half of the answer's words,
     or without an answer half of the item's rarest words, in the same passage.
 
-    All passages of all documents are searched, and one that holds a whole part
-    always matches, however many documents hold it too.  A reworded part is
-    found by its place in the latent space or by ``RUN`` words that it kept in a row.  Items are read in groups of
+    All passages of all documents are searched.  One is compared with a part
+    if its cosine with it is at least ``least_cosine`` of the cosine it would
+    have if it held the part whole, however common the part's words are.  Long
+    texts are worked through piece by piece.  Items are read in groups of
     about ``ITEMS``, each of which runs over the whole corpus.  Null and empty
     texts match nothing; rows with equal ids are searched one by one.
     """
