@@ -25,7 +25,7 @@ from veritable.llm.texts import U64, hash_words, mix, slices
 
 TERMS, SKETCH = 8192, 128
 PASSAGE = 48  # words of a passage in the TF-IDF matrix
-BLOCK = 8  # words between the passages that are searched
+BLOCK = 12  # words between the passages that are searched
 PIECE = 32  # most words of an item that are compared with one passage
 CELLS = 1 << 22  # passages times pieces compared at a time
 ITEMS = 4096
@@ -147,9 +147,10 @@ def _candidates(words: np.ndarray, starts: np.ndarray, row: np.ndarray, table: n
     ``starts`` has the first word of each block and the end of the last."""
     terms = np.append(_buckets(words), np.full(BLOCK, TERMS))
     blocks = table[terms[starts[:-1]]]
+    more = np.empty_like(blocks)
     for i in range(1, BLOCK):
         # Blocks at the end of a row are filled up with a term that adds nothing.
-        blocks += table[np.where(starts[:-1] + i < starts[1:], terms[starts[:-1] + i], TERMS)]
+        blocks += table.take(np.where(starts[:-1] + i < starts[1:], terms[starts[:-1] + i], TERMS), axis=0, out=more, mode="clip")
     passages = blocks.copy()
     for length in range(1, max(by_length) + 1):
         if length > 1:
@@ -185,7 +186,7 @@ def _search(space: LatentSpace, pieces: list[_Piece], vectors: np.ndarray, least
         for i, piece in enumerate(pieces):
             telling[_buckets(np.array(list(piece.telling), U64)), i] = 1
         needed = np.array([len(p.telling) for p in pieces])
-        step = max(1 << 10, CELLS // max(1, len(pieces)))
+        step = max(1 << 8, CELLS // max(1, len(pieces)))
         for batch in slices(batches, limit=1 << 18):
             words, bounds = hash_words(batch.column("text"))
             found: dict[tuple[int, int], float] = {}
