@@ -198,8 +198,8 @@ def _search(space: LatentSpace, pieces: list[_Piece], vectors: np.ndarray, least
                 base = starts[first]
                 for at, piece in _candidates(words[base: starts[last]], starts[first: last + 1] - base, row[first:last], table, by_length):
                     at = at + first
-                    begin = np.maximum(bounds[row[at]], starts[at] - BLOCK)
-                    end = np.minimum(bounds[row[at] + 1], starts[at] + (lengths[piece] + 1) * BLOCK)
+                    begin = np.maximum(bounds[row[at]], starts[at] - BLOCK // 2)
+                    end = np.minimum(bounds[row[at] + 1], starts[at] + lengths[piece] * BLOCK + BLOCK // 2)
                     likely = np.flatnonzero(2 * _held(telling, words, begin, end, piece) >= needed[piece])
                     for doc, which, start, stop in zip(*(x[likely].tolist() for x in (row[at], piece, begin, end)), strict=True):
                         want = pieces[which]
