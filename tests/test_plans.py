@@ -50,6 +50,20 @@ def test_cell_diff_joins_do_not_grow_with_columns(spark):
     assert joins(3) == joins(30)
 
 
+def test_cell_diff_reads_and_moves_all_rows_once(spark, tmp_path):
+    # made-up rows: every tenth key of the target has a changed value
+    rows = spark.range(1000).selectExpr("id AS k", "id % 7 AS a", "CAST(id AS STRING) AS b")
+    rows.write.parquet(f"{tmp_path}/s")
+    rows.selectExpr("k", "IF(k % 10 = 0, -1, a) AS a", "b").write.parquet(f"{tmp_path}/t")
+    source, target = spark.read.parquet(f"{tmp_path}/s"), spark.read.parquet(f"{tmp_path}/t")
+    diffs = checks.column_differences(source, target, "k")
+    assert len(diffs.collect()) == 100
+    final = _plan(diffs).split("== Initial Plan ==")[0]
+    # Each side is scanned once, and what the two sides of the join share is not moved again.
+    assert final.count("FileScan parquet") == 2
+    assert "ReusedExchange" in final
+
+
 rows = st.lists(
     st.tuples(st.one_of(st.none(), st.integers(0, 3)), st.sampled_from(["a", "b", None])),
     max_size=12,

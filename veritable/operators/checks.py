@@ -13,7 +13,7 @@ from functools import reduce
 from operator import and_
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -430,9 +430,10 @@ def column_differences(
 
     Semantics are those of pairing every source row with every target row of
     the key (a key on one side only pairs with an absent row that differs in
-    every column).  Instead of materialising the row pairs, distinct rows are
-    first reduced to distinct (key, column, value) cells with their counts per
-    side; a pair of differing cell values then stands for ``a * b`` output rows.
+    every column).  Rows that match are the bulk, so all rows are moved twice
+    only: once to count the copies of each, once to bring the rows of a key
+    together.  Only rows of bad keys go further.  Copies stay counted until the
+    end: a pair of rows that occur ``a`` and ``b`` times stands for ``a * b``.
     Output: key columns, column_name, source_value, target_value, in_source,
     in_target.
     """
@@ -450,27 +451,44 @@ def column_differences(
     rows = row_counts(s, t)
     if not null_keys:
         rows = rows.where(reduce(and_, [col(k).isNotNull() for k in keys]))
-    rows = _of_bad_keys(rows, rows.where(F.col("_s") != F.col("_t")), keys)
-    names = [f"_k{i}" for i in range(len(keys))]
-    texts = rows.select(*[col(k).alias(n) for k, n in zip(keys, names)], "_s", "_t", *[col(c).cast("string").alias(c) for c in others])
-    cells = texts.unpivot([*names, "_s", "_t"], [col(c) for c in others], "column_name", "_value")
-    cells = cells.groupBy(*names, "column_name", "_value").agg(F.sum("_s").alias("_a"), F.sum("_t").alias("_b"))
-
-    one, two = cells.where(F.col("_a") > 0).alias("one"), cells.where(F.col("_b") > 0).alias("two")
-    same = [F.col(f"one.{n}").eqNullSafe(F.col(f"two.{n}")) for n in names] + [F.col("one.column_name") == F.col("two.column_name")]
-    joined = one.join(two, reduce(and_, same), "full_outer")
-    a, b = F.col("one._a"), F.col("two._b")
-    both = a.isNotNull() & b.isNotNull()
-    pairs = joined.where(~both | ~F.col("one._value").eqNullSafe(F.col("two._value"))).select(
-        *[F.coalesce(f"one.{n}", f"two.{n}").alias(k) for n, k in zip(names, keys)],
-        F.coalesce("one.column_name", "two.column_name").alias("column_name"),
-        F.col("one._value").alias("source_value"),
-        F.col("two._value").alias("target_value"),
-        a.isNotNull().alias("in_source"),
-        b.isNotNull().alias("in_target"),
-        F.when(both, a * b).otherwise(F.coalesce(a, b)).alias("_n"),
+    of_key = Window.partitionBy(*[col(k) for k in keys])
+    bad = rows.select(
+        "*",
+        F.bool_or(F.col("_s") != F.col("_t")).over(of_key).alias("_bad"),
+        (F.max("_s").over(of_key) > 0).alias("_ours"),
+        (F.max("_t").over(of_key) > 0).alias("_theirs"),
+    ).where("_bad")
+
+    def texts(side: str) -> list[Column]:
+        return [
+            *[col(k).alias(f"_{side}k{i}") for i, k in enumerate(keys)],
+            *[col(c).cast("string").alias(f"_{side}v{i}") for i, c in enumerate(others)],
+        ]
+
+    # Target rows without a source row of their key stand on the left too: they
+    # find no partner, and the join needn't be a full one, whose large keys
+    # Spark can't split.
+    left = bad.where((F.col("_s") > 0) | ~F.col("_ours")).select(*texts("a"), "_s", "_t", "_ours", "_theirs")
+    right = bad.where((F.col("_t") > 0) & F.col("_ours")).select(*texts("b"), F.col("_t").alias("_copies"))
+    same = [F.col(f"_ak{i}").eqNullSafe(F.col(f"_bk{i}")) for i in range(len(keys))]
+    cells = [
+        F.struct(
+            F.lit(c).alias("column_name"),
+            F.when(F.col("_ours"), F.col(f"_av{i}")).alias("source_value"),
+            F.when(F.col("_ours"), F.col(f"_bv{i}")).otherwise(F.col(f"_av{i}")).alias("target_value"),
+        )
+        for i, c in enumerate(others)
+    ]
+    both = F.col("_ours") & F.col("_theirs")
+    pairs = left.join(right, reduce(and_, same), "left").select(
+        *[F.col(f"_ak{i}").alias(k) for i, k in enumerate(keys)],
+        F.inline(F.array(*cells)),
+        F.col("_ours").alias("in_source"),
+        F.col("_theirs").alias("in_target"),
+        F.when(both, F.col("_s") * F.col("_copies")).when(F.col("_ours"), F.col("_s")).otherwise(F.col("_t")).alias("_n"),
     )
-    return expand_copies(pairs, "_n")
+    differs = ~F.col("in_source") | ~F.col("in_target") | ~F.col("source_value").eqNullSafe(F.col("target_value"))
+    return expand_copies(pairs.where(differs), "_n")
 
 
 def first_differences(source: DataFrame, target: DataFrame, n: int = 20, mode: str = "text") -> DataFrame:
