@@ -64,6 +64,19 @@ def test_cell_diff_reads_and_moves_all_rows_once(spark, tmp_path):
     assert "ReusedExchange" in final
 
 
+def test_cell_diff_with_null_keys_moves_all_rows_once(spark, tmp_path):
+    # made-up trips: every fifth has no zone, one in a hundred another fare in the copy
+    ridden = spark.range(1000).selectExpr("id AS vendor", "IF(id % 5 = 0, NULL, id % 9) AS zone", "id * 0.5D AS fare", "'N' AS flag")
+    ridden.write.parquet(f"{tmp_path}/lake")
+    ridden.selectExpr("vendor", "zone", "IF(vendor % 100 = 0, -1D, fare) AS fare", "flag").write.parquet(f"{tmp_path}/copy")
+    lake, copy = spark.read.parquet(f"{tmp_path}/lake"), spark.read.parquet(f"{tmp_path}/copy")
+    diffs = checks.column_differences(lake, copy, ["vendor", "zone"], "source", null_keys=True)
+    assert spark_bag(diffs) == {(i, None, "fare", str(i * 0.5), "-1.0", True, True): 1 for i in range(0, 1000, 100)}
+    final = _plan(diffs).split("== Initial Plan ==")[0]
+    assert final.count("FileScan parquet") == 2
+    assert "ReusedExchange" in final
+
+
 rows = st.lists(
     st.tuples(st.one_of(st.none(), st.integers(0, 3)), st.sampled_from(["a", "b", None])),
     max_size=12,
