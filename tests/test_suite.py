@@ -107,6 +107,28 @@ def test_suite_resumes_without_duplicates(spark, tables):
     assert _results(final.results) == EXPECTED
 
 
+def test_restart_runs_only_unwritten_pairs(spark, tables, monkeypatch):
+    run_dir, build, built = tempfile.mkdtemp(prefix="suite-run-"), suite.build_group, []
+    resolver = suite.TableResolver(spark, tables)
+
+    def stop(case_id):
+        raise RuntimeError(case_id)
+
+    def stopped(spark, cases, *rest, **options):
+        return stop("C15") if cases[0]["test_case_id"] == "C15" else build(spark, cases, *rest, **options)
+
+    def recorded(spark, cases, *rest, **options):
+        built.extend(c["test_case_id"] for c in cases)
+        return build(spark, cases, *rest, **options)
+
+    monkeypatch.setattr(suite, "build_group", stopped)
+    with pytest.raises(RuntimeError):
+        suite.run_suite(spark, sheet(spark), resolver, run_dir, on_case_done=stop)
+    monkeypatch.setattr(suite, "build_group", recorded)
+    assert _results(suite.run_suite(spark, sheet(spark), resolver, run_dir).results) == EXPECTED
+    assert built == ["C15"]
+
+
 def test_report_keeps_every_case(spark, tables):
     cases = sheet(spark)
     run = suite.run_suite(spark, cases, suite.TableResolver(spark, tables), tempfile.mkdtemp(prefix="suite-run-"))

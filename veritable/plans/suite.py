Suite: a restart runs only the cases whose results are not written yet

Symptom: suite_resume_after_stop computed most of its cases twice, before the stop and again after the restart.
Evidence: 28,531,863 rows read and 89 table scans for a result of 47 rows; the largest pair was read and shuffled in full in both runs. All cases of a pair are written by one job, but they were marked as finished one by one, so a stop at the first left the others unmarked although their rows were complete.
Fix: all cases of a pair are marked as soon as its job has written their rows, and only then is each reported as finished. Pairs that have not been written still run after the restart.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1786 -> 735 s, shuffle 11.05 -> 4.31 GB, spill 0.00 -> 0.00 GB, read 4.35 -> 1.65 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 8963 -> 3684 s, shuffle 63.46 -> 24.39 GB, spill 24.19 -> 12.10 GB, read 26.34 -> 9.90 GB, longest task 48 -> 34 s, peak JVM execution memory of a task 916 -> 915 MB; with hot keys, at 1 GB of input CPU 1739 -> 748 s, shuffle 10.99 -> 4.30 GB, spill 0.00 -> 0.00 GB, read 4.32 -> 1.64 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -460,9 +460,12 @@ def run_suite(
         finally:
             if pair is not None:
                 pair.release()
+        # All rows of the pair are complete by now, so a stop at one of its cases
+        # must not leave the others to be computed again.
         for case in todo:
             write_marker(spark, _marker(run_dir, case["test_case_id"]))
-            if on_case_done is not None:
+        if on_case_done is not None:
+            for case in todo:
                 on_case_done(case["test_case_id"])
 
     def _write_pair(frame: DataFrame, details: dict, key: tuple) -> None:
