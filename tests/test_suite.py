@@ -150,6 +150,30 @@ def test_failing_cases_keep_details(spark, tables):
     assert not os.path.exists(f"{run_dir}/details/test_case_id=C2")
 
 
+def test_keyed_checks_use_the_compared_rows(spark, tables):
+    cases = [r.asDict() for r in suite.active_cases(sheet(spark)).where("exclude_columns = 'drop_me'").collect()]
+    _, _, pair = suite.build_group(spark, cases, suite.TableResolver(spark, tables), ["a", "b"], persist=True)
+    counts, _ = pair.key_counts(("k",))
+    try:
+        assert "sum(_s" in counts._jdf.queryExecution().analyzed().toString()
+        assert {tuple(r) for r in counts.collect()} == {("1", 1, 1), ("2", 2, 1), ("3", 0, 1), (None, 1, 0)}
+    finally:
+        pair.release()
+
+
+def test_keys_summed_from_rows_equal_keys_read(spark):
+    from veritable.operators import checks
+
+    a = spark.createDataFrame([(1, -0.0, "x"), (1, 0.0, "x"), (1, 0.0, "x"), (None, None, None), (None, float("nan"), "")],
+                              "id int, v double, w string")
+    b = spark.createDataFrame([(1, 0.0, "x"), (1, 0.0, "y"), (None, None, None), (None, None, None)], "ID long, V double, W string")
+    for target in (b, b.where("false"), b.select("V", "ID", "W")):
+        rows = checks.row_counts(*checks.align_pair(a, target))
+        for keys in (["ID"], ["id", "v"], ["w"]):
+            read, summed = checks.key_counts(a, target, keys)[0], checks.key_counts(a, target, keys, rows)[0]
+            assert sorted(map(str, read.collect())) == sorted(map(str, summed.collect()))
+
+
 def test_file_sources_and_builders(spark, tables):
     from veritable.operators.schema import schema_json
 

@@ -214,13 +214,22 @@ def align_keys(source: DataFrame, target: DataFrame, keys: list[str]) -> tuple[D
 # ---------------------------------------------------------- keyed counting
 
 
-def key_counts(source: DataFrame, target: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str]]:
+def key_counts(
+    source: DataFrame, target: DataFrame, keys: list[str], rows: DataFrame | None = None
+) -> tuple[DataFrame, list[str]]:
     """Per key value (NULL equal to NULL): occurrences ``s`` in source and ``t`` in target.
 
     One shuffle on the key; duplicates of a hot key collapse in the map-side
-    partial aggregate before they reach the network.
+    partial aggregate before they reach the network.  A caller that keeps the
+    :func:`row_counts` of the pair, aligned as text, can give them as ``rows``:
+    keys that stand at the same place on both sides are then summed from these,
+    and neither side is read again.
     """
     s, t, names = align_keys(source, target, keys)
+    places = [[side.columns.index(resolve(side, k)) for k in keys] for side in (source, target)]
+    if rows is not None and places[0] == places[1]:
+        kept = rows.groupBy(*[col(resolve(source, k)).alias(n) for n, k in zip(names, keys)])
+        return kept.agg(F.sum("_s").alias("s"), F.sum("_t").alias("t")), names
     tagged = s.withColumn("_side", F.lit(0)).unionByName(t.withColumn("_side", F.lit(1)))
     counts = tagged.groupBy(*names).agg(
         F.count_if(F.col("_side") == 0).alias("s"),

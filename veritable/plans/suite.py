@@ -211,10 +211,11 @@ class _Pair:
     counts: dict = field(default_factory=dict)
     profiles: dict = field(default_factory=dict)
     cached: list = field(default_factory=list)
+    rows: DataFrame | None = None  # kept by a whole-row comparison
 
     def key_counts(self, keys: tuple[str, ...]) -> tuple[DataFrame, list[str]]:
         if keys not in self.counts:
-            counts, names = checks.key_counts(self.source, self.target, list(keys))
+            counts, names = checks.key_counts(self.source, self.target, list(keys), self.rows)
             if self.persist:
                 counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
                 self.cached.append(counts)
@@ -222,7 +223,7 @@ class _Pair:
         return self.counts[keys]
 
     def release(self) -> None:
-        for df in self.cached:
+        for df in reversed(self.cached):  # key counts before the rows they come from
             df.unpersist()
         self.cached.clear()
 
@@ -282,6 +283,7 @@ def _case_summary(case: dict, pair: _Pair, labels: Labels) -> checks.CheckResult
     if vtype == "data_compare":
         result = checks.data_compare(s, t, labels, key_text, persist=pair.persist)
         pair.cached.extend(result.cached)
+        pair.rows = result.cached[0] if result.cached else None
         return result
     if vtype == "schema_check":
         return checks.schema_check(s, t, labels, key_text)
@@ -354,7 +356,8 @@ def build_group(
     case's failing-row details.
 
     Row rules (null, name, range and date checks) of all cases share one scan
-    of the target; keyed checks share one key aggregate per key list.
+    of the target; keyed checks share one key aggregate per key list, summed
+    from the rows that a whole-row comparison has counted where these are kept.
     """
     first = cases[0]
     parts, details, rules = [], {}, []
@@ -364,7 +367,7 @@ def build_group(
     except (AnalysisException, KeyError, ValueError):
         pair = None
     labels = Labels(first["source"], first["target"], first["source_type"], first["target_type"])
-    for case in cases:
+    for case in sorted(cases, key=lambda c: c["validation_Type"] != "data_compare"):
         vtype = case["validation_Type"]
         result = None
         if pair is not None and vtype in KNOWN_CHECKS:
