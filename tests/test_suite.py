@@ -150,6 +150,31 @@ def test_failing_cases_keep_details(spark, tables):
     assert not os.path.exists(f"{run_dir}/details/test_case_id=C2")
 
 
+def test_keyed_checks_of_a_pair_read_it_once(spark, tables):
+    sheet_of_keyed = spark.createDataFrame(
+        [case("K1", "count_check"), case("K2", "duplicate"), case("K3", "records_present_only_target"),
+         case("K4", "records_present_only_in_source"), case("K5", "duplicate")],
+        SCHEMA,
+    )
+    cases = [r.asDict() for r in suite.active_cases(sheet_of_keyed).collect()]
+    frame, _, _ = suite.build_group(spark, cases, suite.TableResolver(spark, tables), ["a", "b"])
+    assert frame._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 2  # each side
+    assert _results(frame) == {("K1", "k"): (4, 3, 1, "FAIL"), ("K2", "k"): (None, 3, 0, "PASS"), ("K3", "k"): (4, 3, 1, "FAIL"),
+                               ("K4", "k"): (4, 3, 2, "FAIL"), ("K5", "k"): (None, 3, 0, "PASS")}
+
+
+def test_keyed_checks_without_a_key_on_both_sides(spark, tables):
+    cases = spark.createDataFrame(
+        [case("K1", "count_check", key="drop_me"), case("K2", "duplicate", key="drop_me"), case("K3", "count_check", key=None),
+         case("K4", "records_present_only_target", key="drop_me"), case("K5", "records_present_only_in_source", key=None)],
+        SCHEMA,
+    )
+    run = suite.run_suite(spark, cases, suite.TableResolver(spark, tables), tempfile.mkdtemp(prefix="suite-run-"))
+    error = (None, None, None, "ERROR")
+    assert _results(run.results) == {("K1", "drop_me"): (4, 3, 1, "FAIL"), ("K2", "drop_me"): error, ("K3", None): (4, 3, 1, "FAIL"),
+                                     ("K4", "drop_me"): error, ("K5", None): error}
+
+
 def test_keyed_checks_use_the_compared_rows(spark, tables):
     cases = [r.asDict() for r in suite.active_cases(sheet(spark)).where("exclude_columns = 'drop_me'").collect()]
     _, _, pair = suite.build_group(spark, cases, suite.TableResolver(spark, tables), ["a", "b"], persist=True)

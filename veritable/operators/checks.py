@@ -545,33 +545,62 @@ def fused_rules(target: DataFrame, items: list[tuple[str, str, str, Column]], la
         F.count(F.lit(1)).alias("rows"),
         *[F.count_if(cond).alias(f"f{i}") for i, (_, _, _, cond) in enumerate(items)],
     )
-    stacked = agg.select(
-        "rows",
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(case_id).alias("case_id"),
-                        F.lit(vtype).alias("vtype"),
-                        F.lit(label).cast("string").alias("label"),
-                        F.col(f"f{i}").alias("failed"),
-                    )
-                    for i, (case_id, vtype, label, _) in enumerate(items)
-                ]
-            )
-        ),
-    )
-    failed = F.col("failed").cast("bigint")
-    return stacked.select(
-        F.col("case_id").alias("test_case_id"),
-        F.col("vtype").alias("validation_type"),
+    return _stacked(agg, [(*item[:3], None, "rows", f"f{i}") for i, item in enumerate(items)], labels)
+
+
+#: Of each check that a key profile answers: the source rows and the failed count.
+PROFILED = {
+    "count_check": ("source_rows", "count_failed"),
+    "duplicate": (None, "duplicate_failed"),
+    "records_present_only_target": ("source_rows", "only_in_target_failed"),
+    "records_present_only_in_source": ("source_rows", "only_in_source_failed"),
+}
+
+
+def fused_keyed(profile: DataFrame, items: list[tuple[str, str, str]], labels: Labels) -> DataFrame:
+    """Many keyed checks from one key profile (see :func:`key_profile`).
+
+    Read check by check, the profile would lose the columns each doesn't need,
+    and Spark would count the keys again for every such variant.  ``items`` holds
+    (case id, check name, column label).  Returns summary rows with a leading
+    ``test_case_id`` column.
+    """
+    rows = []
+    for case_id, vtype, label in items:
+        source_rows, failed = PROFILED[vtype]
+        rows.append((case_id, vtype, label, source_rows, "target_rows", failed))
+    return _stacked(profile, rows, labels)
+
+
+def _stacked(agg: DataFrame, items: list[tuple], labels: Labels) -> DataFrame:
+    """A summary row per item from an aggregate of one row.  ``items`` holds (case
+    id, check name, column label) and the columns of ``agg`` with the source's
+    rows (or None), the target's and the failed ones."""
+
+    def count(name: str | None) -> Column:
+        return (F.lit(None) if name is None else F.col(name)).cast("bigint")
+
+    rows = [
+        F.struct(
+            F.lit(case_id).alias("test_case_id"),
+            F.lit(vtype).alias("validation_type"),
+            count(source_rows).alias("number_of_source_records"),
+            count(target_rows).alias("number_of_target_records"),
+            count(failed).alias("number_of_failed_records"),
+            F.lit(label).cast("string").alias("column"),
+        )
+        for case_id, vtype, label, source_rows, target_rows, failed in items
+    ]
+    return agg.select(F.inline(F.array(*rows))).select(
+        "test_case_id",
+        "validation_type",
         F.lit(labels.source).alias("source"),
         F.lit(labels.target).alias("target"),
-        F.lit(None).cast("bigint").alias("number_of_source_records"),
-        F.col("rows").cast("bigint").alias("number_of_target_records"),
-        failed.alias("number_of_failed_records"),
-        F.col("label").alias("column"),
-        _status(failed).alias("status"),
+        "number_of_source_records",
+        "number_of_target_records",
+        "number_of_failed_records",
+        "column",
+        _status(F.col("number_of_failed_records")).alias("status"),
         F.lit(labels.source_type).alias("source_type"),
         F.lit(labels.target_type).alias("target_type"),
     )

@@ -247,32 +247,20 @@ class _Pair:
 
 
 def _case_summary(case: dict, pair: _Pair, labels: Labels) -> checks.CheckResult:
-    """Summary and details of a keyed, uniqueness, whole-row or schema case
-    (row rules are fused separately, see :func:`_rule_items`)."""
+    """Summary and details of a case that shares no aggregate with others (for
+    those that do see :func:`_rule_items` and :func:`_profile_keys`)."""
     vtype = case["validation_Type"]
     key_text = case["key_col_list"]
     keys = split_list(key_text)
     s, t = pair.source, pair.target
     if vtype == "count_check":
-        if keys and _has_columns(s, t, keys):
-            prof = pair.profile(tuple(keys))
-            return checks.CheckResult(
-                checks.summarize(prof, vtype, labels, key_text, "source_rows", "target_rows", "count_failed")
-            )
         return checks.count_check(s, t, labels, key_text)
     if vtype in KEYED_CHECKS:
         if not keys:
             raise _CaseError("key list required")
-        if vtype == "duplicate" and not _has_columns(s, t, keys):
+        if vtype == "duplicate":
             return checks.duplicate_check(t, keys, labels, key_text)  # the source plays no part
-        prof = pair.profile(tuple(keys))
-        failed, src = {
-            "duplicate": ("duplicate_failed", None),
-            "records_present_only_target": ("only_in_target_failed", "source_rows"),
-            "records_present_only_in_source": ("only_in_source_failed", "source_rows"),
-        }[vtype]
-        summary = checks.summarize(prof, vtype, labels, key_text, src, "target_rows", failed)
-        return checks.CheckResult(summary, pair.keyed_details(vtype, tuple(keys)))
+        raise _CaseError("keys must be columns of both sides")
     if vtype == "uniqueness_check":
         cols = split_list(case["unique_col_list"])
         if not cols:
@@ -308,6 +296,14 @@ def _has_columns(source: DataFrame, target: DataFrame, names: list[str]) -> bool
     return wanted <= {c.lower() for c in source.columns} and wanted <= {c.lower() for c in target.columns}
 
 
+def _profile_keys(case: dict, pair: _Pair) -> tuple[str, ...]:
+    """The keys by whose profile a case is answered; none if it needs no profile
+    or a side lacks a key."""
+    keys = split_list(case["key_col_list"])
+    answered = case["validation_Type"] in checks.PROFILED and _has_columns(pair.source, pair.target, keys)
+    return tuple(keys) if answered else ()
+
+
 def _error_column(case: dict) -> str | None:
     if case["validation_Type"] in RULE_CHECKS:
         return case["dq_column"]
@@ -360,7 +356,7 @@ def build_group(
     from the rows that a whole-row comparison has counted where these are kept.
     """
     first = cases[0]
-    parts, details, rules = [], {}, []
+    parts, details, rules, keyed = [], {}, [], {}
     try:
         source, target = bind_pair(first, resolver, table_names)
         pair = _Pair(source, target, persist)
@@ -380,6 +376,11 @@ def build_group(
                         failing = failing | cond
                     details[case["test_case_id"]] = pair.target.where(failing)
                     continue
+                if keys := _profile_keys(case, pair):
+                    pair.profile(keys)
+                    keyed.setdefault(keys, []).append((case["test_case_id"], vtype, case["key_col_list"]))
+                    details[case["test_case_id"]] = pair.keyed_details(vtype, keys) if vtype in KEYED_CHECKS else None
+                    continue
                 result = _case_summary(case, pair, labels)
             except (_CaseError, AnalysisException, KeyError, ValueError):
                 result = None
@@ -389,6 +390,8 @@ def build_group(
             summary = result.summary
             details[case["test_case_id"]] = result.details
         parts.append(_with_case_id(summary, case["test_case_id"]))
+    for keys, items in keyed.items():
+        parts.append(checks.fused_keyed(pair.profile(keys), items, labels))
     if rules:
         parts.append(checks.fused_rules(pair.target, rules, labels))
     out = parts[0]
